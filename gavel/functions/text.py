@@ -24,6 +24,8 @@ NOT_TITLE_CHAR = "[^a-z ]"
 
 # An integer as typed: optional sign, then ASCII digits.
 SIGNED_INTEGER = "^[+-]?[0-9]+$"
+# White space around a typed value: space, tab, line breaks, form feed, vertical tab.
+EDGE_SPACE = "^[ \\t\\n\\r\\f\\x0B]+|[ \\t\\n\\r\\f\\x0B]+$"
 
 
 def _col(c) -> Column:
@@ -82,7 +84,7 @@ def parse_whole_dollars(price) -> Column:
     Surrounding white space is trimmed; an optional sign and ASCII digits are
     accepted when the value fits a 64-bit integer.
     """
-    trimmed = F.trim(_col(price))
+    trimmed = F.regexp_replace(_col(price), EDGE_SPACE, "")
     return F.when(trimmed.rlike(SIGNED_INTEGER), trimmed.try_cast("long"))
 
 

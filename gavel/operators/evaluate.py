@@ -31,6 +31,22 @@ def fold_of_rank(rank, size, k: int):
     return F.when(rank < big, F.floor(rank / (q + 1))).otherwise(m + F.floor((rank - big) / q)).cast("int")
 
 
+def _check_class_sizes(ranked: DataFrame, within: list[str], label: str, k: int) -> None:
+    """Fail unless every class (within every group) has at least k rows.
+
+    Runs on the checkpointed ranking, so it costs a scan of the ranks only.
+    """
+    sizes = ranked.groupBy(*within, label).agg(F.max("_class_rows").alias("n"))
+    per_group = sizes.groupBy(*within).agg(
+        F.sum(F.when(F.col(label), F.col("n")).otherwise(0)).alias("n_true"),
+        F.sum(F.when(~F.col(label), F.col("n")).otherwise(0)).alias("n_false"),
+    )
+    short = per_group.where((F.col("n_true") < k) | (F.col("n_false") < k)).limit(1).collect()
+    if short or (not within and not per_group.limit(1).collect()):
+        detail = short[0].asDict() if short else {"n_true": 0, "n_false": 0}
+        raise TooFewRows(f"a class has fewer than k={k} rows: {detail}")
+
+
 def stratified_folds(
     df: DataFrame,
     k: int = 10,
@@ -47,21 +63,8 @@ def stratified_folds(
     if k < 2:
         raise ValueError("k must be at least 2")
     group = [*within, label]
-    sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("n"))
-    if within:
-        per_group = sizes.groupBy(*within).agg(
-            F.sum(F.when(F.col(label), F.col("n")).otherwise(0)).alias("pos_n"),
-            F.sum(F.when(~F.col(label), F.col("n")).otherwise(0)).alias("neg_n"),
-        )
-        short = per_group.where((F.col("pos_n") < k) | (F.col("neg_n") < k)).limit(1).collect()
-        if short:
-            raise TooFewRows(f"a class has fewer than {k} rows in group {short[0].asDict()}")
-    else:
-        counts = {r[label]: r["n"] for r in sizes.collect()}
-        for cls in (True, False):
-            if counts.get(cls, 0) < k:
-                raise TooFewRows(f"class {label}={cls} has {counts.get(cls, 0)} rows, fewer than k={k}")
     ranked = rank_within(df, group, list(order), rank_col="_rank", size_col="_class_rows")
+    _check_class_sizes(ranked, list(within), label, k)
     return ranked.withColumn("fold", fold_of_rank(F.col("_rank"), F.col("_class_rows"), k)).drop(
         "_rank", "_class_rows"
     )

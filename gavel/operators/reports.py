@@ -179,19 +179,24 @@ def select_stored_pages(pages: DataFrame, requests: DataFrame) -> DataFrame:
     it is broadcast only after checking its size.
     """
     wanted = requests.select("search_term", "page_number").distinct()
-    matched = pages.join(_small(wanted, WATCH_BROADCAST_LIMIT), ["search_term", "page_number"], "left_semi")
+    located = with_file_position(pages)
+    matched = located.join(_small(wanted, WATCH_BROADCAST_LIMIT), ["search_term", "page_number"], "left_semi")
     return drop_copies(matched).select("page_id", "search_term", "page_number", "fetched_at", "html")
 
 
-def drop_copies(pages: DataFrame, copy_limit: int = 1_000_000) -> DataFrame:
+def with_file_position(scan: DataFrame) -> DataFrame:
+    """Attach each stored row's file and row number (columns _f, _r) to a file scan."""
+    return scan.select("*", F.col("_metadata.file_path").alias("_f"), F.col("_metadata.row_index").alias("_r"))
+
+
+def drop_copies(located: DataFrame, copy_limit: int = 1_000_000) -> DataFrame:
     """Keep one row per page_id without shuffling page markup.
 
-    Copies are recognised by file position: for page_ids stored more than
-    once, the first (file, row) is kept. That keep-list is broadcast when it
-    is small (copies are rare); otherwise the rows are deduplicated with a
-    shuffle.
+    ``located`` carries file positions (:func:`with_file_position`). For
+    page_ids stored more than once, the first (file, row) is kept. That
+    keep-list is broadcast when it is small (copies are rare); otherwise the
+    rows are deduplicated with a shuffle.
     """
-    located = pages.select("*", F.col("_metadata.file_path").alias("_f"), F.col("_metadata.row_index").alias("_r"))
     copies = (
         located.groupBy("page_id")
         .agg(F.count(F.lit(1)).alias("_n"), F.min(F.struct("_f", "_r")).alias("_keep"))
@@ -199,7 +204,7 @@ def drop_copies(pages: DataFrame, copy_limit: int = 1_000_000) -> DataFrame:
         .select("page_id", "_keep")
     )
     if copies.count() > copy_limit:
-        return pages.dropDuplicates(["page_id"])
+        return located.dropDuplicates(["page_id"]).drop("_f", "_r")
     kept = located.join(F.broadcast(copies), "page_id", "left").where(
         F.col("_keep").isNull() | ((F.col("_keep._f") == F.col("_f")) & (F.col("_keep._r") == F.col("_r")))
     )
