@@ -119,7 +119,7 @@ def classifier(**params) -> GBTClassifier:
 
     Accepts MLlib parameter names or the familiar aliases in PARAM_ALIASES.
     """
-    settings = {**SALE_MODEL_SETTINGS, "seed": SEED, "maxBins": MAX_BINS, "cacheNodeIds": True}
+    settings = {**SALE_MODEL_SETTINGS, "seed": SEED, "maxBins": MAX_BINS}
     for name, value in params.items():
         settings[PARAM_ALIASES.get(name, name)] = value
     return GBTClassifier(featuresCol="features", labelCol="label", **settings)
@@ -186,6 +186,15 @@ def top_features(importances: DataFrame, k: int = 10) -> DataFrame:
 _MARKER = "_committed"
 
 
+def _new_version(store: str) -> tuple[str, str]:
+    version = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+    return version, f"{store.rstrip('/')}/{version}"
+
+
+def _commit(spark: SparkSession, path: str, version: str) -> None:
+    spark.createDataFrame([(version,)], "value string").coalesce(1).write.text(f"{path}/{_MARKER}")
+
+
 def save_bundle(model: PipelineModel, store: str) -> str:
     """Store the bundle as the newest version of ``store`` and return its path.
 
@@ -194,13 +203,25 @@ def save_bundle(model: PipelineModel, store: str) -> str:
     version replaces earlier ones for every reader.
     """
     spark = SparkSession.getActiveSession()
-    version = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
-    path = f"{store.rstrip('/')}/{version}"
+    version, path = _new_version(store)
     model.write().save(path)
-    spark.createDataFrame([(version,)], "value string").coalesce(1).write.text(f"{path}/{_MARKER}")
+    _commit(spark, path, version)
     return path
 
 
+def save_table_version(df: DataFrame, store: str) -> str:
+    """Write ``df`` as the newest committed version of a table store."""
+    version, path = _new_version(store)
+    df.write.mode("errorifexists").parquet(f"{path}/data")
+    _commit(df.sparkSession, path, version)
+    return f"{path}/data"
+
+
+def latest_table(spark: SparkSession, store: str) -> DataFrame:
+    """The newest committed version of a table store (BundleNotFound if none)."""
+    return spark.read.parquet(latest_bundle_path(spark, store) + "/data")
+
+
 def latest_bundle_path(spark: SparkSession, store: str) -> str:
     """Path of the newest committed bundle of ``store``."""
     try:

@@ -179,3 +179,38 @@ WHERE ad_title IS NULL OR length(ad_title) = 0 OR price IS NULL
    OR NOT regexp_full_match(regexp_replace(price, '^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+$', '', 'g'), '[+-]?[0-9]+')
    OR TRY_CAST(regexp_replace(price, '^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+$', '', 'g') AS BIGINT) IS NULL
 """
+
+
+def scoring_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feature arrays of valid submitted ads from the training lexicon, on the raw title."""
+    lex = collect_lexicon(lexicon(spark, tables_dir))
+    return feature_ops.scoring_features(read_score_requests(spark, tables_dir), lex, normalize=False)
+
+
+def scoring_features_normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feature arrays of valid submitted ads with the title normalised before matching."""
+    lex = collect_lexicon(lexicon(spark, tables_dir))
+    return feature_ops.scoring_features(read_score_requests(spark, tables_dir), lex, normalize=True)
+
+
+_EDGE = "'^[ \\t\\n\\r\\f\\x0B]+|[ \\t\\n\\r\\f\\x0B]+$'"
+
+
+def _scoring_sql(title: str) -> str:
+    return with_ctes(PAGES_SQL, CLEAN_SQL, TERMS_SQL, lexicon_sql(*TRAIN_BAND)) + f""",
+trimmed AS (SELECT request_id, ad_title, regexp_replace(price, {_EDGE}, '', 'g') AS p FROM score_requests),
+valid AS (
+  SELECT request_id, ad_title, CAST(p AS BIGINT) AS price FROM trimmed
+  WHERE ad_title IS NOT NULL AND length(ad_title) > 0 AND regexp_full_match(p, '[+-]?[0-9]+')
+    AND TRY_CAST(p AS BIGINT) IS NOT NULL
+)
+SELECT request_id,
+       list_concat([CAST(CAST(price AS FLOAT) AS DOUBLE)],
+         coalesce((SELECT list(CASE WHEN contains({title}, term) THEN 1.0 ELSE 0.0 END ORDER BY term_index)
+                   FROM lexicon), [])) AS features
+FROM valid v
+"""
+
+
+SCORING_FEATURES_SQL = _scoring_sql("v.ad_title")
+SCORING_FEATURES_NORMALIZED_SQL = _scoring_sql("regexp_replace(lower(v.ad_title), '[^a-z ]', '', 'g')")
