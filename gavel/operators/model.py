@@ -130,6 +130,16 @@ def labelled(clean: DataFrame) -> DataFrame:
     return clean.withColumn("label", F.col("sold_ind").cast("double"))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a training table at least one partition per core.
+
+    Every boosting round aggregates split statistics over all partitions, so
+    a table stored in a few large files would leave cores idle in each round.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def train_classifier(features: DataFrame, **params):
     """Fit the classifier on assembled rows (``features`` array<double>, ``label``)."""
     data = features.withColumn("features", array_to_vector("features"))
@@ -139,7 +149,7 @@ def train_classifier(features: DataFrame, **params):
 def fit_sale_model(clean: DataFrame, tf_min: float = 0.04, tf_max: float = 0.8, **params) -> PipelineModel:
     """Learn the lexicon and fit the classifier on cleaned listings."""
     pipeline = Pipeline(stages=[TitleVectorizer(tfMin=tf_min, tfMax=tf_max), classifier(**params)])
-    return pipeline.fit(labelled(clean))
+    return pipeline.fit(spread(labelled(clean)))
 
 
 def bundle_lexicon(model: PipelineModel) -> list[str]:
@@ -276,7 +286,7 @@ def out_of_fold_scores(
     folded = folds if folds is not None else stratified_folds(clean, k=k)
     vectorizer = TitleVectorizerModel(lexicon=list(terms))
     data = vectorizer.transform(labelled(folded)).select("page_id", "pos", "fold", "label", "features")
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    data = spread(data).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         models = fit_on_folds(data, k, parallelism, **params)
         parts = [

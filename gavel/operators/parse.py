@@ -25,7 +25,8 @@ def with_fields(pages: DataFrame) -> DataFrame:
     """
     html = F.col("html")
     return (
-        pages.withColumn("titles", extract_titles(html))
+        pages.withColumn("has_html", html.isNotNull())
+        .withColumn("titles", extract_titles(html))
         .withColumn("bids", extract_bids(html))
         .withColumn("prices", extract_prices(html))
         .withColumn("n_titles", F.when(html.isNotNull(), F.size("titles")))
@@ -124,11 +125,39 @@ def parse_listings(pages: DataFrame, on_mismatch: str = "skip", dedup_copies: bo
     return listings
 
 
+def page_fields(pages: DataFrame) -> DataFrame:
+    """Match lists and counts per stored row, without the markup itself.
+
+    Persist this when several outputs come from one parse: the regular
+    expressions then run over every page once.
+    """
+    return with_fields(pages).drop("html")
+
+
+def listings_from_fields(fields: DataFrame) -> DataFrame:
+    """Listings of the aligned pages of a :func:`page_fields` table (copies not removed)."""
+    return (
+        fields.where(F.col("aligned"))
+        .select(*PAGE_KEY, F.posexplode(_zip_fields()).alias("pos", "f"))
+        .select(
+            *PAGE_KEY,
+            F.col("pos").cast("int").alias("pos"),
+            F.col("f.t").alias("ad_title"),
+            F.col("f.b").alias("n_bids"),
+            F.col("f.p").alias("price"),
+        )
+    )
+
+
 def quarantined_pages(pages: DataFrame) -> DataFrame:
     """Pages set aside by parsing: no markup, or fields that do not line up."""
+    return quarantine_from_fields(with_fields(pages))
+
+
+def quarantine_from_fields(fields: DataFrame) -> DataFrame:
+    """The quarantine rows of a :func:`with_fields` or :func:`page_fields` table."""
     return (
-        with_fields(pages)
-        .where(~F.col("aligned"))
+        fields.where(~F.col("aligned"))
         .select(
             "page_id",
             "search_term",
@@ -137,7 +166,7 @@ def quarantined_pages(pages: DataFrame) -> DataFrame:
             "n_titles",
             "n_bids",
             "n_prices",
-            F.when(F.col("html").isNull(), F.lit("null_html")).otherwise(F.lit("misaligned")).alias("reason"),
+            F.when(~F.col("has_html"), F.lit("null_html")).otherwise(F.lit("misaligned")).alias("reason"),
         )
         .dropDuplicates(["page_id"])
     )

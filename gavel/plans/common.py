@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gavel.operators import clean as clean_ops
 from gavel.operators import lexicon as lexicon_ops
 from gavel.operators import parse
+from gavel.session import ensure_checkpoint_dir
 from gavel.sources.tables import read_result_pages
 
 TRAIN_BAND = (0.04, 0.8)
@@ -27,6 +28,16 @@ def cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_ops.clean_listings(parse.parse_listings(pages(spark, tables_dir), dedup_copies=False))
 
 
+def cleaned_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned listings written once to the checkpoint folder.
+
+    For jobs that read the cleaned listings more than once (learn the
+    lexicon, then use it): one parse instead of one per read.
+    """
+    ensure_checkpoint_dir(spark)
+    return cleaned(spark, tables_dir).checkpoint(eager=True)
+
+
 def lexicon(spark: SparkSession, tables_dir: str, band=TRAIN_BAND) -> DataFrame:
     return lexicon_ops.select_lexicon(cleaned(spark, tables_dir), *band)
 

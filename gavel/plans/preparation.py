@@ -8,6 +8,7 @@ compares the two.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,10 +24,10 @@ from gavel.plans.common import (
     TERMS_SQL,
     TRAIN_BAND,
     cleaned,
+    cleaned_once,
     lexicon,
     lexicon_sql,
     pages,
-    terms,
     with_ctes,
 )
 from gavel.session import new_run_dir
@@ -109,10 +110,14 @@ def ingest_result_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder, so a rerun after a stop starts from nothing and cannot leave
     partial or doubled rows, then returns the written listings.
     """
-    stored = pages(spark, tables_dir)
     out_dir = new_run_dir(spark, "ingest_result_pages", tables_dir)
-    raw = parse.parse_listings(stored, dedup_copies=False)
-    listings_path, _ = write_listings(raw, parse.quarantined_pages(stored), out_dir)
+    fields = parse.page_fields(pages(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        listings_path, _ = write_listings(
+            parse.listings_from_fields(fields), parse.quarantine_from_fields(fields), out_dir
+        )
+    finally:
+        fields.unpersist()
     return read_listings(spark, listings_path)
 
 
@@ -306,7 +311,8 @@ WHERE term_count >= CAST(0.04 AS DOUBLE) * n AND term_count <= CAST(0.8 AS DOUBL
 
 def term_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per cleaned listing and lexicon word: does the title contain the word."""
-    return feature_ops.term_indicators(cleaned(spark, tables_dir), terms(spark, tables_dir))
+    clean = cleaned_once(spark, tables_dir)
+    return feature_ops.term_indicators(clean, lexicon_ops.collect_lexicon(lexicon_ops.select_lexicon(clean, *TRAIN_BAND)))
 
 
 TERM_INDICATORS_SQL = with_ctes(PAGES_SQL, CLEAN_SQL, TERMS_SQL, lexicon_sql(*TRAIN_BAND)) + """
@@ -316,7 +322,8 @@ SELECT page_id, pos, term, contains(ad_title, term) AS present FROM clean, lexic
 
 def vectorize_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Price, label and the lexicon's presence flags of each cleaned listing."""
-    return feature_ops.vectorize_titles(cleaned(spark, tables_dir), terms(spark, tables_dir))
+    clean = cleaned_once(spark, tables_dir)
+    return feature_ops.vectorize_titles(clean, lexicon_ops.collect_lexicon(lexicon_ops.select_lexicon(clean, *TRAIN_BAND)))
 
 
 VECTORIZED_SQL = with_ctes(PAGES_SQL, CLEAN_SQL, TERMS_SQL, lexicon_sql(*TRAIN_BAND)) + """
@@ -328,12 +335,14 @@ FROM clean c
 
 def wide_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Price, label and one boolean column has_<word> per lexicon word."""
-    return feature_ops.wide_feature_table(cleaned(spark, tables_dir), terms(spark, tables_dir))
+    clean = cleaned_once(spark, tables_dir)
+    return feature_ops.wide_feature_table(clean, lexicon_ops.collect_lexicon(lexicon_ops.select_lexicon(clean, *TRAIN_BAND)))
 
 
 def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training rows: a double feature array (price, then flags) and a 0/1 label."""
-    return feature_ops.assemble_features(cleaned(spark, tables_dir), terms(spark, tables_dir))
+    clean = cleaned_once(spark, tables_dir)
+    return feature_ops.assemble_features(clean, lexicon_ops.collect_lexicon(lexicon_ops.select_lexicon(clean, *TRAIN_BAND)))
 
 
 ASSEMBLED_SQL = with_ctes(PAGES_SQL, CLEAN_SQL, TERMS_SQL, lexicon_sql(*TRAIN_BAND)) + """

@@ -6,8 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gavel.operators import features as feature_ops
 from gavel.operators import reports
-from gavel.plans.common import CLEAN_SQL, PAGES_SQL, TERMS_SQL, TRAIN_BAND, cleaned, lexicon, lexicon_sql, pages, with_ctes
-from gavel.operators.lexicon import collect_lexicon
+from gavel.operators.lexicon import collect_lexicon, select_lexicon
+from gavel.plans.common import (
+    CLEAN_SQL,
+    PAGES_SQL,
+    TERMS_SQL,
+    TRAIN_BAND,
+    cleaned,
+    cleaned_once,
+    lexicon,
+    lexicon_sql,
+    pages,
+    with_ctes,
+)
 from gavel.session import new_run_dir
 from gavel.sources.tables import read_score_requests, read_watch_terms
 
@@ -74,8 +85,9 @@ FROM clean GROUP BY search_term
 
 def term_sale_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per lexicon word: listings whose title contains it and their sale share."""
-    lex = lexicon(spark, tables_dir)
-    return reports.term_sale_rates(cleaned(spark, tables_dir), lex, collect_lexicon(lex))
+    clean = cleaned_once(spark, tables_dir)
+    lex = select_lexicon(clean, *TRAIN_BAND).checkpoint(eager=True)
+    return reports.term_sale_rates(clean, lex, collect_lexicon(lex))
 
 
 def top_selling_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
