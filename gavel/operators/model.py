@@ -47,6 +47,11 @@ PARAM_ALIASES = {
 }
 
 
+def _session() -> SparkSession:
+    """The session of the calling thread (worker threads have no active one of their own)."""
+    return SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
+
+
 class BundleNotFound(FileNotFoundError):
     """No trained bundle is stored at the given place."""
 
@@ -130,14 +135,26 @@ def labelled(clean: DataFrame) -> DataFrame:
     return clean.withColumn("label", F.col("sold_ind").cast("double"))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a training table at least one partition per core.
+ROWS_PER_PARTITION = 2_000
+
 
-    Every boosting round aggregates split statistics over all partitions, so
-    a table stored in a few large files would leave cores idle in each round.
+def spread(df: DataFrame, concurrent_fits: int = 1) -> DataFrame:
+    """Size a training table's partitions to its rows and to the fits sharing the cores.
+
+    Every boosting round is a few Spark jobs over all partitions: a large
+    table in a few files would leave cores idle, while a small table in many
+    partitions, or many concurrent fits each spread over every core, pay task
+    overhead in each of the 150 rounds.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    share = max(1, cores // max(1, concurrent_fits))
+    target = max(1, min(share, -(-df.count() // ROWS_PER_PARTITION)))
+    current = df.rdd.getNumPartitions()
+    if current < target:
+        return df.repartition(target)
+    if current > target:
+        return df.coalesce(target)
+    return df
 
 
 def train_classifier(features: DataFrame, **params):
@@ -146,10 +163,16 @@ def train_classifier(features: DataFrame, **params):
     return classifier(**params).fit(data)
 
 
-def fit_sale_model(clean: DataFrame, tf_min: float = 0.04, tf_max: float = 0.8, **params) -> PipelineModel:
-    """Learn the lexicon and fit the classifier on cleaned listings."""
+def fit_sale_model(
+    clean: DataFrame, tf_min: float = 0.04, tf_max: float = 0.8, concurrent_fits: int = 1, **params
+) -> PipelineModel:
+    """Learn the lexicon and fit the classifier on cleaned listings.
+
+    ``concurrent_fits`` tells how many fits share the cluster at once, which
+    decides how widely this one spreads its rows.
+    """
     pipeline = Pipeline(stages=[TitleVectorizer(tfMin=tf_min, tfMax=tf_max), classifier(**params)])
-    return pipeline.fit(spread(labelled(clean)))
+    return pipeline.fit(spread(labelled(clean), concurrent_fits))
 
 
 def bundle_lexicon(model: PipelineModel) -> list[str]:
@@ -175,7 +198,7 @@ def score_listings(model: PipelineModel, listings: DataFrame, normalize: bool =
 
 def feature_importances(model: PipelineModel) -> DataFrame:
     """Importance of every feature slot, named 'price' or 'has_<word>'."""
-    spark = SparkSession.getActiveSession()
+    spark = _session()
     names = ["price"] + [f"has_{t}" for t in bundle_lexicon(model)]
     values = model.stages[1].featureImportances.toArray().tolist()
     rows = [(i, n, float(values[i]) if i < len(values) else 0.0) for i, n in enumerate(names)]
@@ -212,7 +235,7 @@ def save_bundle(model: PipelineModel, store: str) -> str:
     so loaders never see a half-written bundle and the newest committed
     version replaces earlier ones for every reader.
     """
-    spark = SparkSession.getActiveSession()
+    spark = _session()
     version, path = _new_version(store)
     model.write().save(path)
     _commit(spark, path, version)
@@ -286,7 +309,7 @@ def out_of_fold_scores(
     folded = folds if folds is not None else stratified_folds(clean, k=k)
     vectorizer = TitleVectorizerModel(lexicon=list(terms))
     data = vectorizer.transform(labelled(folded)).select("page_id", "pos", "fold", "label", "features")
-    data = spread(data).persist(StorageLevel.MEMORY_AND_DISK)
+    data = spread(data, min(parallelism, k)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         models = fit_on_folds(data, k, parallelism, **params)
         parts = [

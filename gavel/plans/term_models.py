@@ -1,0 +1,138 @@
+"""One sale model per search term, and scoring each request with its term's model.
+
+Listings are cleaned within each term (dedup does not cross terms). A term
+gets a model when it has at least 10 sold and 10 unsold cleaned listings;
+its lexicon uses the train mode's band of that term's N. The fits are
+independent MLlib jobs submitted from a thread pool, each reading only its
+term's rows of the materialised cleaned table; a hot term's fit is itself
+distributed. Every term's bundle is saved as a committed version, and a
+manifest table maps terms to bundles.
+"""
+
+from __future__ import annotations
+
+import hashlib
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gavel import schemas
+from gavel.operators import clean as clean_ops
+from gavel.operators import model as M
+from gavel.operators import parse
+from gavel.operators.features import rejected_requests, valid_requests
+from gavel.plans.common import TRAIN_BAND, pages
+from gavel.session import model_store, new_run_dir
+from gavel.sources.tables import read_score_requests
+
+MIN_PER_CLASS = 10
+TERM_FIT_PARALLELISM = 16
+
+
+def term_folder(term: str) -> str:
+    """A folder name for any search term (spaces, '+', case and edge spaces kept apart)."""
+    return "term-" + hashlib.sha1(term.encode("utf-8")).hexdigest()[:16]
+
+
+def _manifest_store(spark: SparkSession, tables_dir: str) -> str:
+    return model_store(spark, tables_dir, "term_models_manifest")
+
+
+def clean_within_terms(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    raw = parse.parse_listings(pages(spark, tables_dir), dedup_copies=False)
+    path = out_dir + "/clean_by_term"
+    clean_ops.clean_listings(raw, within=["search_term"]).write.parquet(path)
+    return spark.read.schema(schemas.CLEAN_LISTINGS).parquet(path)
+
+
+def train_term_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit and save one model per qualifying term; returns the manifest.
+
+    Manifest columns: search_term, n_listings, n_sold, n_terms, bundle_path.
+    """
+    out_dir = new_run_dir(spark, "train_term_models", tables_dir)
+    clean = clean_within_terms(spark, tables_dir, out_dir)
+    sizes = clean.groupBy("search_term").agg(
+        F.count(F.lit(1)).alias("n_listings"), F.count_if("sold_ind").alias("n_sold")
+    )
+    eligible = sizes.where(
+        (F.col("n_sold") >= MIN_PER_CLASS) & (F.col("n_listings") - F.col("n_sold") >= MIN_PER_CLASS)
+    ).collect()
+
+    def fit(row):
+        term = row["search_term"]
+        rows = clean.where(F.col("search_term") == F.lit(term))
+        model = M.fit_sale_model(rows, *TRAIN_BAND, concurrent_fits=TERM_FIT_PARALLELISM)
+        path = M.save_bundle(model, model_store(spark, tables_dir, "term_models/" + term_folder(term)))
+        return (term, row["n_listings"], row["n_sold"], len(M.bundle_lexicon(model)), path)
+
+    with ThreadPoolExecutor(max_workers=TERM_FIT_PARALLELISM) as pool:
+        rows = list(pool.map(fit, eligible))
+    manifest = spark.createDataFrame(
+        rows, "search_term string, n_listings bigint, n_sold bigint, n_terms int, bundle_path string"
+    )
+    return spark.read.parquet(M.save_table_version(manifest, _manifest_store(spark, tables_dir)))
+
+
+def term_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest manifest of per-term bundles, training them first when none exists."""
+    try:
+        return M.latest_table(spark, _manifest_store(spark, tables_dir))
+    except M.BundleNotFound:
+        return train_term_models(spark, tables_dir)
+
+
+def feature_importances_by_search_term(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Importance of every feature slot of each term's own model."""
+    manifest = term_models(spark, tables_dir).select("search_term", "bundle_path").collect()
+    rows = []
+    for entry in manifest:
+        model = M.PipelineModel.load(entry["bundle_path"])
+        for r in M.feature_importances(model).collect():
+            rows.append((entry["search_term"], r["feature_index"], r["feature"], r["importance"]))
+    return spark.createDataFrame(rows, "search_term string, feature_index int, feature string, importance double")
+
+
+def score_requests_by_term_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score each valid request with the model of its own search term.
+
+    Valid requests are first written partitioned by term, so each term's
+    model reads only its own partition. Requests without a term, with a term
+    that has no model, or failing validation are reported with the reason.
+    """
+    out_dir = new_run_dir(spark, "score_requests_by_term_model", tables_dir)
+    manifest = term_models(spark, tables_dir).select("search_term", "bundle_path")
+    requests = read_score_requests(spark, tables_dir)
+    modelled = manifest.select("search_term")
+    valid = valid_requests(requests)
+    with_model = valid.join(F.broadcast(modelled), "search_term", "left_semi")
+    unscored = (
+        rejected_requests(requests)
+        .unionByName(
+            valid.where(F.col("search_term").isNull()).select("request_id", F.lit("missing_search_term").alias("reason"))
+        )
+        .unionByName(
+            valid.where(F.col("search_term").isNotNull())
+            .join(F.broadcast(modelled), "search_term", "left_anti")
+            .select("request_id", F.lit("no_model_for_term").alias("reason"))
+        )
+    )
+    unscored.write.parquet(out_dir + "/unscored_requests")
+    by_term = out_dir + "/requests_by_term"
+    with_model.select("request_id", "search_term", "ad_title", F.col("price_value").alias("price")).write.partitionBy(
+        "search_term"
+    ).parquet(by_term)
+    stored = spark.read.schema("request_id long, ad_title string, price long, search_term string").parquet(by_term)
+    parts = []
+    for entry in manifest.collect():
+        model = M.PipelineModel.load(entry["bundle_path"])
+        rows = stored.where(F.col("search_term") == F.lit(entry["search_term"]))
+        parts.append(M.score_listings(model, rows).select("request_id", "search_term", "sold_probability"))
+    if not parts:
+        return spark.createDataFrame([], "request_id long, search_term string, sold_probability double")
+    scores = parts[0]
+    for p in parts[1:]:
+        scores = scores.unionByName(p)
+    scores.write.parquet(out_dir + "/scores")
+    return spark.read.parquet(out_dir + "/scores")

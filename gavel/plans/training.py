@@ -30,7 +30,7 @@ log = logging.getLogger(__name__)
 
 N_FOLDS = 10
 ROC_FOLDS = 3
-FIT_PARALLELISM = 8
+FIT_PARALLELISM = 10
 # Fetch-time boundary of the hold-out evaluation: train before, test from then on.
 HOLDOUT_START = "2026-06-01 00:00:00"
 
