@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 # A title is the text of a single-quoted alt attribute, up to the next quote.
 TITLE_PATTERN = "alt='([^']*)"
 # A bid count is a run of ASCII digits directly followed by " bid" ("1 bid",
-# "3 bids", also "12 bidders"); "1,024 bids" yields "024".
-BIDS_PATTERN = "([0-9]+) bid"
+# "3 bids", also "12 bidders"); "1,024 bids" yields "024". Matching starts
+# only at the first digit of a run and never backtracks into it, which finds
+# the same runs as a plain "([0-9]+) bid" without retrying every long number
+# in the markup digit by digit.
+BIDS_PATTERN = "(?<![0-9])([0-9]++) bid"
 # A price is the run of ASCII digits right after "$</b>"; cents and anything
 # after a thousands separator are cut ("1,250.00" yields "1").
-PRICE_PATTERN = "[$]</b>([0-9]+)"
+PRICE_PATTERN = "\\$</b>([0-9]+)"
 
 # Characters a normalised title keeps: ASCII lower-case letters and the space.
 NOT_TITLE_CHAR = "[^a-z ]"

@@ -109,8 +109,10 @@ def parse_listings(pages: DataFrame, on_mismatch: str = "skip", dedup_copies: bo
             )
         )
     elif on_mismatch == "skip":
-        fields = fields.where(F.col("aligned"))
-        zipped = _zip_fields()
+        # No filter: a predicate on the match counts would be pushed below the
+        # projection and run every regular expression again. A misaligned page
+        # hands the generator a null, which yields no rows.
+        zipped = F.when(F.col("aligned"), _zip_fields())
     else:
         raise ValueError("on_mismatch must be 'skip' or 'error'")
     listings = fields.select(*PAGE_KEY, F.posexplode(zipped).alias("pos", "f")).select(
@@ -137,8 +139,7 @@ def page_fields(pages: DataFrame) -> DataFrame:
 def listings_from_fields(fields: DataFrame) -> DataFrame:
     """Listings of the aligned pages of a :func:`page_fields` table (copies not removed)."""
     return (
-        fields.where(F.col("aligned"))
-        .select(*PAGE_KEY, F.posexplode(_zip_fields()).alias("pos", "f"))
+        fields.select(*PAGE_KEY, F.posexplode(F.when(F.col("aligned"), _zip_fields())).alias("pos", "f"))
         .select(
             *PAGE_KEY,
             F.col("pos").cast("int").alias("pos"),

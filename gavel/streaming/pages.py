@@ -66,23 +66,21 @@ def _run(query_builder, checkpoint: str, available_now: bool = True):
 def ingest_stream(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True):
     """Parse arriving pages into the listings table at ``table``; quarantine the rest.
 
-    Per micro-batch: copies within the batch collapse, page_ids already in the
-    listings or quarantine table are ignored, listings of aligned pages are
-    appended, and misaligned or unreadable pages go to ``table``/quarantine.
+    Streaming deduplication on page_id lets every page through once, across
+    batches and restarts: the state store keeps only the keys seen, so no
+    batch rereads the table. Listings of aligned pages are appended, and
+    misaligned or unreadable pages go to ``table``/quarantine.
     """
     spark = stream.sparkSession
     listings = CommitLogTable(spark, f"{table}/listings", schemas.LISTINGS)
     quarantine = CommitLogTable(spark, f"{table}/quarantine", QUARANTINE)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in listings.committed_batches() and batch_id in quarantine.committed_batches():
-            return
-        seen = listings.read().select("page_id").unionByName(quarantine.read().select("page_id")).distinct()
-        fresh = batch.join(seen, "page_id", "left_anti")
-        quarantine.write_batch(parse.quarantined_pages(fresh), batch_id)
-        listings.write_batch(parse.parse_listings(fresh), batch_id)
+        quarantine.write_batch(parse.quarantined_pages(batch), batch_id)
+        listings.write_batch(parse.parse_listings(batch, dedup_copies=False), batch_id)
 
-    return _run(stream.writeStream.foreachBatch(process), checkpoint, available_now)
+    fresh = stream.dropDuplicates(["page_id"])
+    return _run(fresh.writeStream.foreachBatch(process), checkpoint, available_now)
 
 
 def read_ingested(spark: SparkSession, table: str) -> DataFrame:
