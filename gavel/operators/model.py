@@ -325,3 +325,30 @@ def out_of_fold_scores(
         return out.checkpoint(eager=True)
     finally:
         data.unpersist()
+
+
+def learning_curve(model, held_out: DataFrame) -> DataFrame:
+    """Held-out AUC of the first t trees of a fitted classifier, for every t.
+
+    ``held_out`` holds ``features`` (vector) and ``label``. The margin of the
+    first t trees is a weighted prefix sum of per-tree predictions, and AUC
+    depends only on the order of scores, so every t is scored from one pass.
+    Output: n_trees, auc.
+    """
+    from gavel.operators.evaluate import roc_auc
+
+    scored = held_out.select("features", "label")
+    for i, tree in enumerate(model.trees):
+        scored = tree.copy().setFeaturesCol("features").setPredictionCol(f"_t{i}").transform(scored)
+    weights = list(model.treeWeights)
+    contributions = F.array(*[F.col(f"_t{i}") * F.lit(float(w)) for i, w in enumerate(weights)])
+    margins = F.transform(
+        F.sequence(F.lit(1), F.lit(len(weights))),
+        lambda t: F.aggregate(F.slice(contributions, 1, t), F.lit(0.0), lambda acc, x: acc + x),
+    )
+    per_t = scored.select("label", F.posexplode(margins).alias("t", "margin")).select(
+        (F.col("t") + 1).cast("int").alias("fold"),
+        F.col("label").cast("int").alias("label"),
+        F.col("margin").alias("score"),
+    )
+    return roc_auc(per_t).select(F.col("fold").alias("n_trees"), "auc")

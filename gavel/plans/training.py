@@ -280,28 +280,13 @@ def score_recent_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def boosting_learning_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out AUC on fold 0 of three as trees are added, 1 to 150.
 
-    One model is fitted on folds 1 and 2. The margin of the first t trees is
-    a weighted prefix sum of per-tree predictions, and AUC depends only on
-    the order of scores, so every t is scored from one pass over fold 0.
+    One model with the train mode's settings is fitted on folds 1 and 2 and
+    read at every tree count on fold 0 (see :func:`gavel.operators.model.learning_curve`).
     """
     out_dir = new_run_dir(spark, "boosting_learning_curve", tables_dir)
     clean = _clean_once(spark, tables_dir, out_dir)
     folded = ev.stratified_folds(clean, k=ROC_FOLDS)
     vectorizer = M.TitleVectorizer(tfMin=TRAIN_BAND[0], tfMax=TRAIN_BAND[1]).fit(clean)
     data = vectorizer.transform(M.labelled(folded)).select("fold", "label", "features")
-    gbt = M.classifier().fit(data.where(F.col("fold") != 0))
-    held = data.where(F.col("fold") == 0)
-    for i, tree in enumerate(gbt.trees):
-        held = tree.copy().setFeaturesCol("features").setPredictionCol(f"_t{i}").transform(held)
-    weights = list(gbt.treeWeights)
-    contributions = F.array(*[F.col(f"_t{i}") * F.lit(float(w)) for i, w in enumerate(weights)])
-    n = len(weights)
-    margins = F.transform(
-        F.sequence(F.lit(1), F.lit(n)),
-        lambda t: F.aggregate(F.slice(contributions, 1, t), F.lit(0.0), lambda acc, x: acc + x),
-    )
-    per_t = held.select("label", F.posexplode(margins).alias("t", "margin")).select(
-        (F.col("t") + 1).cast("int").alias("fold"), F.col("label").cast("int").alias("label"), F.col("margin").alias("score")
-    )
-    aucs = ev.roc_auc(per_t)
-    return aucs.select(F.col("fold").alias("n_trees"), "auc")
+    gbt = M.classifier().fit(M.spread(data.where(F.col("fold") != 0)))
+    return M.learning_curve(gbt, data.where(F.col("fold") == 0))

@@ -80,3 +80,15 @@ def test_equal_title_and_price_score_alike(spark, fitted):
     assert got[1] == got[2]
     norm = {r.request_id: r.sold_probability for r in M.score_listings(fitted, rows, normalize=True).collect()}
     assert norm[1] == norm[3]
+
+
+def test_learning_curve_ends_at_the_full_model(spark, clean, fitted):
+    terms = M.bundle_lexicon(fitted)
+    folded = ev.stratified_folds(clean, k=3)
+    data = M.TitleVectorizerModel(lexicon=terms).transform(M.labelled(folded)).select("fold", "label", "features")
+    gbt = M.classifier(maxIter=6).fit(data.where(F.col("fold") != 0))
+    curve = {r.n_trees: r.auc for r in M.learning_curve(gbt, data.where(F.col("fold") == 0)).collect()}
+    assert sorted(curve) == list(range(1, 7))
+    held = gbt.transform(data.where(F.col("fold") == 0))
+    full = M.sold_probability(held, "score").select(F.lit(0).alias("fold"), F.col("label").cast("int").alias("label"), "score")
+    assert curve[6] == pytest.approx(ev.roc_auc(full).collect()[0].auc)
