@@ -238,3 +238,33 @@ def search_term_coverage(watch: DataFrame, pages: DataFrame) -> DataFrame:
         (F.col("n_pages") - F.col("n_stored")).cast("int").alias("n_missing"),
         F.col("n_fetches").cast("long"),
     )
+
+
+def price_band_sale_rates(clean: DataFrame, n_bands: int = 10, accuracy: int = 10_000) -> DataFrame:
+    """Per search term and price band: listings, sales, sale share and price range.
+
+    Bands cut each term's prices at its approximate quantiles (tenths by
+    default); a listing's band is the number of cut points below its price,
+    so bands are ordered by price and equal prices share a band. Quantile
+    sketches merge map-side, and the cut table has one row per term.
+    """
+    probs = [i / n_bands for i in range(1, n_bands)]
+    cuts = clean.groupBy("search_term").agg(F.percentile_approx("price", probs, accuracy).alias("cuts"))
+    banded = clean.join(_small(cuts, WATCH_BROADCAST_LIMIT), "search_term").withColumn(
+        "band", F.size(F.filter("cuts", lambda c: c < F.col("price")))
+    )
+    agg = banded.groupBy("search_term", "band").agg(
+        F.count(F.lit(1)).alias("n_listings"),
+        F.count_if("sold_ind").alias("n_sold"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+    )
+    return agg.select(
+        "search_term",
+        F.col("band").cast("int"),
+        "n_listings",
+        "n_sold",
+        (F.col("n_sold") / F.col("n_listings")).alias("sold_rate"),
+        "min_price",
+        "max_price",
+    )

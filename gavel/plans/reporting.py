@@ -226,3 +226,8 @@ FROM valid v
 
 SCORING_FEATURES_SQL = _scoring_sql("v.ad_title")
 SCORING_FEATURES_NORMALIZED_SQL = _scoring_sql("regexp_replace(lower(v.ad_title), '[^a-z ]', '', 'g')")
+
+
+def price_band_sale_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sale share per search term and tenth of the term's price range: where the price signal lies."""
+    return reports.price_band_sale_rates(cleaned(spark, tables_dir))

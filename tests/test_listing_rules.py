@@ -179,3 +179,20 @@ def test_per_term_dedup_stays_within_the_term(spark):
     )
     assert clean.clean_listings(df).count() == 1
     assert clean.clean_listings(df, within=["search_term"]).count() == 2
+
+
+def test_price_bands_are_ordered_and_cover_every_listing(spark, small_dir):
+    from gavel.operators.reports import price_band_sale_rates
+    from gavel.plans.common import cleaned
+
+    clean_df = cleaned(spark, small_dir)
+    bands = price_band_sale_rates(clean_df).collect()
+    per_term = {}
+    for r in bands:
+        per_term.setdefault(r.search_term, []).append(r)
+        assert 0 <= r.band <= 9 and r.sold_rate == r.n_sold / r.n_listings
+    sizes = {r.search_term: r.n for r in clean_df.groupBy("search_term").agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert {t: sum(r.n_listings for r in rows) for t, rows in per_term.items()} == sizes
+    for rows in per_term.values():
+        rows.sort(key=lambda r: r.band)
+        assert all(a.max_price < b.min_price for a, b in zip(rows, rows[1:]))
