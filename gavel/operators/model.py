@@ -275,16 +275,18 @@ def load_bundle(spark: SparkSession, store: str) -> PipelineModel:
 
 
 def fit_on_folds(
-    folded: DataFrame, k: int, parallelism: int = 4, fold_col: str = "fold", **params
+    folded: DataFrame, k: int, parallelism: int = 4, fold_col: str = "fold", estimator=None, **params
 ) -> list:
     """Fit one classifier per fold on the rows of the other folds.
 
     ``folded`` holds ``features`` (vector), ``label`` and ``fold_col``. Fits
     are independent distributed jobs; a small pool submits several at once so
-    that short boosting stages overlap.
+    that short boosting stages overlap. ``estimator`` replaces the boosted
+    trees by any MLlib classifier that outputs a ``probability`` column.
     """
     def fit(i: int):
-        return classifier(**params).fit(folded.where(F.col(fold_col) != i))
+        learner = estimator.copy() if estimator is not None else classifier(**params)
+        return learner.fit(folded.where(F.col(fold_col) != i))
 
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, k))) as pool:
         return list(pool.map(fit, range(k)))
@@ -296,6 +298,7 @@ def out_of_fold_scores(
     k: int = 10,
     parallelism: int = 4,
     folds: DataFrame | None = None,
+    estimator=None,
     **params,
 ) -> DataFrame:
     """Score every listing with a model fitted on the other k - 1 folds.
@@ -311,7 +314,7 @@ def out_of_fold_scores(
     data = vectorizer.transform(labelled(folded)).select("page_id", "pos", "fold", "label", "features")
     data = spread(data, min(parallelism, k)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        models = fit_on_folds(data, k, parallelism, **params)
+        models = fit_on_folds(data, k, parallelism, estimator=estimator, **params)
         parts = [
             sold_probability(m.transform(data.where(F.col("fold") == i)), "score").select(
                 "page_id", "pos", "fold", "label", "score"

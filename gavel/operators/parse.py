@@ -171,3 +171,13 @@ def quarantine_from_fields(fields: DataFrame) -> DataFrame:
         )
         .dropDuplicates(["page_id"])
     )
+
+
+def union_listings(*batches: DataFrame) -> DataFrame:
+    """Append listing batches, keeping repeats; the key columns carry the order."""
+    if not batches:
+        raise ValueError("no listing batches given")
+    out = batches[0]
+    for batch in batches[1:]:
+        out = out.unionByName(batch)
+    return out

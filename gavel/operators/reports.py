@@ -157,14 +157,26 @@ def rejected_watch_terms(watch: DataFrame) -> DataFrame:
     )
 
 
-def build_search_requests(watch: DataFrame) -> DataFrame:
-    """One fetch request per requestable watch row and page 1..n_pages, with its URL."""
+def build_search_requests(
+    watch: DataFrame,
+    url_prefix: str = REQUEST_URL_PREFIX,
+    url_suffix: str = REQUEST_URL_SUFFIX,
+    n_pages: int | None = None,
+) -> DataFrame:
+    """One fetch request per requestable watch row and page 1..n_pages, with its URL.
+
+    The URL is ``url_prefix + term + url_suffix + page``, the term inserted as
+    typed (a '+' stands for a space). ``n_pages`` requests the same number of
+    pages for every term instead of each row's own count; it must be at least 1.
+    """
+    if n_pages is not None:
+        if n_pages < 1:
+            raise ValueError("n_pages must be at least 1")
+        watch = watch.withColumn("n_pages", F.lit(int(n_pages)))
     pages = requestable(watch).select(
         "term_id", "search_term", F.explode(F.sequence(F.lit(1), F.col("n_pages"))).alias("page_number")
     )
-    url = F.concat(
-        F.lit(REQUEST_URL_PREFIX), F.col("search_term"), F.lit(REQUEST_URL_SUFFIX), F.col("page_number").cast("string")
-    )
+    url = F.concat(F.lit(url_prefix), F.col("search_term"), F.lit(url_suffix), F.col("page_number").cast("string"))
     return pages.select("term_id", "search_term", F.col("page_number").cast("int"), url.alias("url"))
 
 

@@ -196,3 +196,25 @@ def test_price_bands_are_ordered_and_cover_every_listing(spark, small_dir):
     for rows in per_term.values():
         rows.sort(key=lambda r: r.band)
         assert all(a.max_price < b.min_price for a, b in zip(rows, rows[1:]))
+
+
+def test_requests_scan_and_union(spark, small_dir, tmp_path):
+    from gavel.operators import reports
+    from gavel.sources.tables import read_result_pages, read_watch_terms, scan_pages
+
+    watch = read_watch_terms(spark, small_dir)
+    fixed = reports.build_search_requests(watch, "https://example.test/s?q=", "&p=", n_pages=2)
+    assert fixed.count() == 2 * watch.count()
+    assert fixed.where(~F.col("url").startswith("https://example.test/s?q=")).count() == 0
+    with pytest.raises(ValueError):
+        reports.build_search_requests(watch, n_pages=0)
+    # A JSON copy of the stored pages scans back to the same rows.
+    stored = read_result_pages(spark, small_dir)
+    micros = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+    stored.write.option("timestampFormat", micros).json(str(tmp_path / "pages_json"))
+    again = scan_pages(spark, str(tmp_path / "pages_json"), format="json", timestampFormat=micros)
+    assert sorted(again.collect()) == sorted(stored.collect())
+    wanted = scan_pages(spark, str(tmp_path / "pages_json"), "json", reports.build_search_requests(watch))
+    assert wanted.select("page_id").distinct().count() == reports.select_stored_pages(stored, reports.build_search_requests(watch)).count()
+    listings = parse.parse_listings(stored)
+    assert parse.union_listings(listings, listings).count() == 2 * listings.count()

@@ -92,3 +92,11 @@ def test_learning_curve_ends_at_the_full_model(spark, clean, fitted):
     held = gbt.transform(data.where(F.col("fold") == 0))
     full = M.sold_probability(held, "score").select(F.lit(0).alias("fold"), F.col("label").cast("int").alias("label"), "score")
     assert curve[6] == pytest.approx(ev.roc_auc(full).collect()[0].auc)
+
+
+def test_folds_accept_another_classifier(spark, clean, fitted):
+    from pyspark.ml.classification import LogisticRegression
+
+    oof = M.out_of_fold_scores(clean, M.bundle_lexicon(fitted), k=3, parallelism=3, estimator=LogisticRegression(maxIter=20))
+    assert oof.count() == clean.count()
+    assert oof.where((F.col("score") < 0) | (F.col("score") > 1)).count() == 0
