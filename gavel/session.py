@@ -25,7 +25,8 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
 
     Adaptive execution re-plans joins and coalesces small shuffles at run
     time; skew-join splitting guards the one hot search term; timestamps are
-    read and bucketed in UTC; streaming state lives in RocksDB, off the heap.
+    read and bucketed in UTC; streaming state lives in RocksDB, off the heap;
+    Spark removes the lineage checkpoints it wrote once nothing refers to them.
     """
     builder = SparkSession.builder.appName(APP_NAME)
     if master:
@@ -37,6 +38,7 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config(
             "spark.sql.streaming.stateStore.providerClass",
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
