@@ -96,3 +96,39 @@ def test_merge_is_an_upsert_and_idempotent(spark, small_dir):
     key = changed.select("page_id", "pos").collect()[0]
     assert updated.where((F.col("page_id") == key.page_id) & (F.col("pos") == key.pos)).collect()[0].price == "1"
     assert updated.count() == once.count()
+
+
+def test_scoring_stream_scores_each_request_once(spark, small_dir, tmp_path):
+    from gavel.operators import model as M
+    from gavel.operators.features import valid_requests
+    from gavel.sources.tables import read_score_requests
+
+    requests = read_score_requests(spark, small_dir)
+    model = M.fit_sale_model(cleaned(spark, small_dir), 0.04, 0.8, maxIter=5)
+    src = tmp_path / "incoming"
+    ordered = requests.withColumn("_part", F.ntile(2).over(Window.orderBy("requested_at", "request_id")))
+    for part in (1, 2):
+        ordered.where(F.col("_part") == part).drop("_part").coalesce(1).write.parquet(str(tmp_path / f"r{part}"))
+    table, ckpt = str(tmp_path / "table"), str(tmp_path / "ckpt")
+
+    def deliver(part):
+        os.makedirs(src, exist_ok=True)
+        folder = tmp_path / f"r{part}"
+        for name in os.listdir(folder):
+            if name.endswith(".parquet"):
+                os.link(folder / name, src / f"score_requests_{part}_{name}")
+
+    def run():
+        stream = streaming.read_stream(spark, str(src), schemas.SCORE_REQUESTS, "score_requests_*.parquet")
+        streaming.score_stream(stream, model, table, ckpt)
+
+    deliver(1)
+    run()
+    deliver(2)
+    run()
+    got = streaming.read_scores(spark, table)
+    assert got.count() == got.select("request_id").distinct().count() == valid_requests(requests).count()
+    batch = M.score_listings(
+        model, valid_requests(requests).select("request_id", "ad_title", F.col("price_value").alias("price"))
+    ).select("request_id", F.col("sold_probability").alias("expected"))
+    assert got.join(batch, "request_id").where(F.col("sold_probability") != F.col("expected")).count() == 0
