@@ -124,15 +124,13 @@ def score_requests_by_term_model(spark: SparkSession, tables_dir: str) -> DataFr
         "search_term"
     ).parquet(by_term)
     stored = spark.read.schema("request_id long, ad_title string, price long, search_term string").parquet(by_term)
-    parts = []
+    scores_path = out_dir + "/scores"
+    spark.createDataFrame([], "request_id long, search_term string, sold_probability double").write.parquet(scores_path)
+    # One small job per term, each reading only its own partition of requests:
+    # the plan stays the same size however many terms have models.
     for entry in manifest.collect():
         model = M.PipelineModel.load(entry["bundle_path"])
         rows = stored.where(F.col("search_term") == F.lit(entry["search_term"]))
-        parts.append(M.score_listings(model, rows).select("request_id", "search_term", "sold_probability"))
-    if not parts:
-        return spark.createDataFrame([], "request_id long, search_term string, sold_probability double")
-    scores = parts[0]
-    for p in parts[1:]:
-        scores = scores.unionByName(p)
-    scores.write.parquet(out_dir + "/scores")
-    return spark.read.parquet(out_dir + "/scores")
+        scored = M.score_listings(model, rows).select("request_id", "search_term", "sold_probability")
+        scored.write.mode("append").parquet(scores_path)
+    return spark.read.schema("request_id long, search_term string, sold_probability double").parquet(scores_path)
