@@ -42,38 +42,39 @@ def with_fields(pages: DataFrame) -> DataFrame:
     )
 
 
-def check_alignment(pages: DataFrame) -> DataFrame:
+def check_alignment(pages: DataFrame, dedup_copies: bool = True) -> DataFrame:
     """One row per page_id: the three match counts and whether they line up.
 
     Repeated fetch copies of a page are equal, so they are collapsed after the
     counts are taken, shuffling a few numbers per page instead of its markup.
+    Pass ``dedup_copies=False`` for pages already free of copies.
     """
     counted = with_fields(pages).select(
         "page_id", "search_term", "page_number", "n_titles", "n_bids", "n_prices", "aligned"
     )
-    return counted.dropDuplicates(["page_id"])
+    return counted.dropDuplicates(["page_id"]) if dedup_copies else counted
 
 
-def _extract_rows(pages: DataFrame, field, name: str) -> DataFrame:
+def _extract_rows(pages: DataFrame, field, name: str, dedup_copies: bool) -> DataFrame:
     exploded = pages.where(F.col("html").isNotNull()).select(
         "page_id", F.posexplode(field(F.col("html"))).alias("pos", name)
     )
-    return exploded.dropDuplicates(["page_id", "pos"])
+    return exploded.dropDuplicates(["page_id", "pos"]) if dedup_copies else exploded
 
 
-def extracted_titles(pages: DataFrame) -> DataFrame:
+def extracted_titles(pages: DataFrame, dedup_copies: bool = True) -> DataFrame:
     """Every title match of every page: page_id, pos, ad_title."""
-    return _extract_rows(pages, extract_titles, "ad_title")
+    return _extract_rows(pages, extract_titles, "ad_title", dedup_copies)
 
 
-def extracted_bids(pages: DataFrame) -> DataFrame:
+def extracted_bids(pages: DataFrame, dedup_copies: bool = True) -> DataFrame:
     """Every bid-count match of every page: page_id, pos, n_bids."""
-    return _extract_rows(pages, extract_bids, "n_bids")
+    return _extract_rows(pages, extract_bids, "n_bids", dedup_copies)
 
 
-def extracted_prices(pages: DataFrame) -> DataFrame:
+def extracted_prices(pages: DataFrame, dedup_copies: bool = True) -> DataFrame:
     """Every price match of every page: page_id, pos, price."""
-    return _extract_rows(pages, extract_prices, "price")
+    return _extract_rows(pages, extract_prices, "price", dedup_copies)
 
 
 def _zip_fields() -> F.Column:

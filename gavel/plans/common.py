@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gavel.operators import clean as clean_ops
 from gavel.operators import lexicon as lexicon_ops
 from gavel.operators import parse
+from gavel.operators.reports import drop_copies, with_file_position
 from gavel.session import ensure_checkpoint_dir
 from gavel.sources.tables import read_result_pages
 
@@ -18,9 +19,18 @@ def pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_result_pages(spark, tables_dir)
 
 
+def distinct_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored pages with fetch copies removed before parsing.
+
+    Copies are found from a small per-page key table, so neither the markup
+    nor the parsed listings are shuffled to remove them.
+    """
+    return drop_copies(with_file_position(pages(spark, tables_dir)))
+
+
 def listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listings of every aligned page, each page_id once."""
-    return parse.parse_listings(pages(spark, tables_dir))
+    return parse.parse_listings(distinct_pages(spark, tables_dir), dedup_copies=False)
 
 
 def cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:

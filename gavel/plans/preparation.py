@@ -25,7 +25,9 @@ from gavel.plans.common import (
     TRAIN_BAND,
     cleaned,
     cleaned_once,
+    distinct_pages,
     lexicon,
+    listings,
     lexicon_sql,
     pages,
     with_ctes,
@@ -37,17 +39,17 @@ from gavel.session import new_run_dir
 
 def extract_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every single-quoted alt value of every stored page, numbered in page order."""
-    return parse.extracted_titles(pages(spark, tables_dir))
+    return parse.extracted_titles(distinct_pages(spark, tables_dir), dedup_copies=False)
 
 
 def extract_bids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every bid-count digit run of every stored page, numbered in page order."""
-    return parse.extracted_bids(pages(spark, tables_dir))
+    return parse.extracted_bids(distinct_pages(spark, tables_dir), dedup_copies=False)
 
 
 def extract_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every whole-dollar price of every stored page, numbered in page order."""
-    return parse.extracted_prices(pages(spark, tables_dir))
+    return parse.extracted_prices(distinct_pages(spark, tables_dir), dedup_copies=False)
 
 
 def _extract_sql(field: str, name: str) -> str:
@@ -64,7 +66,7 @@ EXTRACTED_PRICES_SQL = _extract_sql("prices", "price")
 
 def check_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per stored page: the three match counts and whether they line up."""
-    return parse.check_alignment(pages(spark, tables_dir))
+    return parse.check_alignment(distinct_pages(spark, tables_dir), dedup_copies=False)
 
 
 ALIGNMENT_SQL = with_ctes(PAGES_SQL) + """
@@ -139,7 +141,7 @@ def parse_listings_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _listings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parse.parse_listings(pages(spark, tables_dir))
+    return listings(spark, tables_dir)
 
 
 def normalize_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
