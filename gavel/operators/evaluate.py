@@ -314,3 +314,24 @@ def approx_roc_auc(
             "auc"
         ),
     )
+
+
+def fold_summary(scores: DataFrame) -> DataFrame:
+    """Per fold of (fold, label, score) rows: rows, positives and the exact AUC."""
+    sizes = scores.groupBy("fold").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.sum(F.col("label").cast("long")).alias("n_sold")
+    )
+    return sizes.join(roc_auc(scores), "fold").select(F.col("fold").cast("int"), "n_rows", "n_sold", "auc")
+
+
+def calibration(scores: DataFrame, groups: DataFrame, by: str = "search_term") -> DataFrame:
+    """Per group: rows, observed share of label 1, and mean predicted probability.
+
+    ``scores`` holds page_id, pos, label, score; ``groups`` maps page_id, pos to ``by``.
+    """
+    joined = scores.join(groups.select("page_id", "pos", by), ["page_id", "pos"])
+    return joined.groupBy(by).agg(
+        F.count(F.lit(1)).alias("n_listings"),
+        F.avg("label").alias("observed_rate"),
+        F.avg("score").alias("mean_score"),
+    )

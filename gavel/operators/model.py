@@ -355,3 +355,20 @@ def learning_curve(model, held_out: DataFrame) -> DataFrame:
         F.col("margin").alias("score"),
     )
     return roc_auc(per_t).select(F.col("fold").alias("n_trees"), "auc")
+
+
+def holdout_evaluation(model: PipelineModel, train_clean: DataFrame, test_clean: DataFrame) -> DataFrame:
+    """One row: n_train, n_test, n_test_sold and the test side's AUC under ``model``.
+
+    Test listings are scored with the model's own (training) lexicon.
+    """
+    from gavel.operators.evaluate import roc_auc
+
+    scored = score_listings(model, test_clean).select(
+        F.lit(0).alias("fold"), F.col("sold_ind").cast("int").alias("label"), F.col("sold_probability").alias("score")
+    )
+    auc = roc_auc(scored).select(F.first("auc")).scalar()
+    n_train = train_clean.select(F.count(F.lit(1))).scalar()
+    return test_clean.agg(F.count(F.lit(1)).alias("n_test"), F.count_if("sold_ind").alias("n_test_sold")).select(
+        n_train.alias("n_train"), "n_test", "n_test_sold", auc.alias("test_auc")
+    )

@@ -172,23 +172,12 @@ def out_of_fold_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cross_validated_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per fold: rows, sold rows and held-out AUC of the ten-fold cross-validation."""
-    oof = _oof(spark, tables_dir, N_FOLDS)
-    sizes = oof.groupBy("fold").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.sum(F.col("label").cast("long")).alias("n_sold")
-    )
-    return sizes.join(ev.roc_auc(oof), "fold").select(F.col("fold").cast("int"), "n_rows", "n_sold", "auc")
+    return ev.fold_summary(_oof(spark, tables_dir, N_FOLDS))
 
 
 def calibration_by_search_term(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per term: mean out-of-fold probability against the observed share sold."""
-    oof = _oof(spark, tables_dir, N_FOLDS)
-    clean = cleaned(spark, tables_dir)
-    joined = oof.join(clean.select("page_id", "pos", "search_term"), ["page_id", "pos"])
-    return joined.groupBy("search_term").agg(
-        F.count(F.lit(1)).alias("n_listings"),
-        F.avg("label").alias("observed_rate"),
-        F.avg("score").alias("mean_score"),
-    )
+    return ev.calibration(_oof(spark, tables_dir, N_FOLDS), cleaned(spark, tables_dir))
 
 
 def cross_validated_roc_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -256,14 +245,7 @@ def time_split_holdout_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     train_pages, test_pages = _time_sides(spark, tables_dir)
     train_clean = clean_ops_listings(parse.parse_listings(train_pages, dedup_copies=False))
     test_clean = clean_ops_listings(parse.parse_listings(test_pages, dedup_copies=False))
-    scored = M.score_listings(model, test_clean).select(
-        F.lit(0).alias("fold"), F.col("sold_ind").cast("int").alias("label"), F.col("sold_probability").alias("score")
-    )
-    auc = ev.roc_auc(scored).select(F.first("auc")).scalar()
-    n_train = train_clean.select(F.count(F.lit(1))).scalar()
-    return test_clean.agg(F.count(F.lit(1)).alias("n_test"), F.count_if("sold_ind").alias("n_test_sold")).select(
-        n_train.alias("n_train"), "n_test", "n_test_sold", auc.alias("test_auc")
-    )
+    return M.holdout_evaluation(model, train_clean, test_clean)
 
 
 def score_recent_listings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -100,3 +100,35 @@ def test_folds_accept_another_classifier(spark, clean, fitted):
     oof = M.out_of_fold_scores(clean, M.bundle_lexicon(fitted), k=3, parallelism=3, estimator=LogisticRegression(maxIter=20))
     assert oof.count() == clean.count()
     assert oof.where((F.col("score") < 0) | (F.col("score") > 1)).count() == 0
+
+
+def test_fold_summary_and_calibration_counts(spark, clean, fitted):
+    oof = M.out_of_fold_scores(clean, M.bundle_lexicon(fitted), k=3, parallelism=3, **FEW_TREES)
+    summary = {r.fold: r for r in ev.fold_summary(oof).collect()}
+    folds = ev.stratified_folds(clean, k=3).groupBy("fold").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("sold_ind").alias("s")
+    )
+    for r in folds.collect():
+        assert (summary[r.fold].n_rows, summary[r.fold].n_sold) == (r.n, r.s)
+        assert 0.0 <= summary[r.fold].auc <= 1.0
+    calib = {r.search_term: r for r in ev.calibration(oof, clean).collect()}
+    exact = clean.groupBy("search_term").agg(F.count(F.lit(1)).alias("n"), F.avg(F.col("sold_ind").cast("double")).alias("rate"))
+    for r in exact.collect():
+        assert calib[r.search_term].n_listings == r.n
+        assert calib[r.search_term].observed_rate == pytest.approx(r.rate)
+        assert 0.0 <= calib[r.search_term].mean_score <= 1.0
+
+
+def test_holdout_evaluation_counts_each_side(spark, small_dir):
+    from gavel.operators.clean import clean_listings
+    from gavel.operators.parse import parse_listings
+    from gavel.sources.tables import read_result_pages
+
+    stored = read_result_pages(spark, small_dir).where(F.col("fetched_at").isNotNull())
+    boundary = F.to_timestamp(F.lit("2026-06-01 00:00:00"))
+    train = clean_listings(parse_listings(stored.where(F.col("fetched_at") < boundary), dedup_copies=False))
+    test = clean_listings(parse_listings(stored.where(F.col("fetched_at") >= boundary), dedup_copies=False))
+    model = M.fit_sale_model(train, 0.04, 0.8, **FEW_TREES)
+    row = M.holdout_evaluation(model, train, test).collect()[0]
+    assert (row.n_train, row.n_test, row.n_test_sold) == (train.count(), test.count(), test.where("sold_ind").count())
+    assert 0.0 <= row.test_auc <= 1.0
