@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavel import schemas
+from gavel.functions.time import utc_instant
 from gavel.operators import merge
 from gavel.operators import parse
 from gavel.plans.common import PAGES_SQL, pages, with_ctes
@@ -100,7 +101,7 @@ def merge_new_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     run = new_run_dir(spark, "merge_new_pages", tables_dir)
     stored = pages(spark, tables_dir)
-    older = stored.where(F.col("fetched_at") < F.to_timestamp(F.lit(MERGE_BOUNDARY)))
+    older = stored.where(F.col("fetched_at") < utc_instant(MERGE_BOUNDARY))
     existing_path = run + "/existing"
     parse.parse_listings(older).write.parquet(existing_path)
     existing = spark.read.schema(schemas.LISTINGS).parquet(existing_path)

@@ -21,6 +21,7 @@ from gavel.operators import model as M
 from gavel.operators import parse
 from gavel.operators.clean import clean_listings as clean_ops_listings
 from gavel.operators.features import rejected_requests, valid_requests
+from gavel.functions.time import utc_instant
 from gavel.plans.common import TRAIN_BAND, cleaned, pages
 from gavel.plans.evaluation import roc_report_tables
 from gavel.session import model_store, new_run_dir
@@ -217,7 +218,7 @@ def score_ad_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _time_sides(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     stored = pages(spark, tables_dir).where(F.col("fetched_at").isNotNull())
-    boundary = F.to_timestamp(F.lit(HOLDOUT_START))
+    boundary = utc_instant(HOLDOUT_START)
     return stored.where(F.col("fetched_at") < boundary), stored.where(F.col("fetched_at") >= boundary)
 
 

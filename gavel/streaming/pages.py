@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from gavel import schemas
 from gavel.functions.text import title_tokens
+from gavel.functions.time import utc_day
 from gavel.operators import clean as clean_ops
 from gavel.operators import parse
 from gavel.operators.features import rejected_requests, valid_requests
@@ -244,7 +245,7 @@ def daily_sales_stream(stream: DataFrame, table: str, checkpoint: str, available
     daily = (
         page_facts_stream(stream)
         .where(F.col("n_listings") > 0)
-        .groupBy(F.to_date("fetched_at").alias("day"), "search_term")
+        .groupBy(utc_day("fetched_at").alias("day"), "search_term")
         .agg(
             F.count(F.lit(1)).alias("n_pages"),
             F.sum("n_listings").alias("n_listings"),
