@@ -280,3 +280,22 @@ def price_band_sale_rates(clean: DataFrame, n_bands: int = 10, accuracy: int = 1
         "min_price",
         "max_price",
     )
+
+
+def near_duplicate_listings(deduped: DataFrame) -> DataFrame:
+    """Per search term: kept listings whose title and price recur with another bid count.
+
+    Dedup keeps listings apart when only the bid count differs, which is how
+    the same auction looks when fetched before and after another bid. This
+    counts, per term of the kept row, how many kept listings share their
+    (normalised title, price) with at least one other kept listing. Group
+    sizes are counted map-side first; the join back is on the group key, and
+    adaptive execution splits a hot group.
+    """
+    sizes = deduped.groupBy("ad_title", "price").agg(F.count(F.lit(1)).alias("_group_rows"))
+    joined = deduped.join(sizes, ["ad_title", "price"])
+    agg = joined.groupBy("search_term").agg(
+        F.count(F.lit(1)).alias("n_listings"),
+        F.count_if(F.col("_group_rows") > 1).alias("n_near_duplicates"),
+    )
+    return agg.withColumn("near_duplicate_share", F.col("n_near_duplicates") / F.col("n_listings"))

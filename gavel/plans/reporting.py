@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gavel.operators import clean as clean_ops
 from gavel.operators import features as feature_ops
+from gavel.operators import parse
 from gavel.operators import reports
 from gavel.operators.lexicon import collect_lexicon, select_lexicon
 from gavel.plans.common import (
@@ -231,3 +233,19 @@ SCORING_FEATURES_NORMALIZED_SQL = _scoring_sql("regexp_replace(lower(v.ad_title)
 def price_band_sale_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sale share per search term and tenth of the term's price range: where the price signal lies."""
     return reports.price_band_sale_rates(cleaned(spark, tables_dir))
+
+
+def near_duplicate_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per term: kept listings that differ from another kept listing only in bid count."""
+    raw = parse.parse_listings(pages(spark, tables_dir), dedup_copies=False)
+    prepared = clean_ops.label_sold(clean_ops.cast_listing_numbers(clean_ops.normalize_titles(raw)))
+    return reports.near_duplicate_listings(clean_ops.dedup_listings(prepared))
+
+
+NEAR_DUPLICATES_SQL = with_ctes(PAGES_SQL, CLEAN_SQL) + """,
+groups AS (SELECT ad_title, price, count(*) AS n FROM deduped GROUP BY ad_title, price)
+SELECT search_term, count(*) AS n_listings, count(*) FILTER (WHERE g.n > 1) AS n_near_duplicates,
+       count(*) FILTER (WHERE g.n > 1) / CAST(count(*) AS DOUBLE) AS near_duplicate_share
+FROM deduped d JOIN groups g USING (ad_title, price)
+GROUP BY search_term
+"""

@@ -35,6 +35,7 @@ CASES = [
     (reporting.sale_rate_by_search_term, reporting.SALE_RATE_SQL),
     (reporting.term_sale_rates, reporting.TERM_SALE_RATES_SQL),
     (reporting.top_selling_terms, reporting.TOP_SELLING_SQL),
+    (reporting.near_duplicate_listings, reporting.NEAR_DUPLICATES_SQL),
     (reporting.build_search_requests, reporting.SEARCH_REQUESTS_SQL),
     (reporting.select_stored_pages, reporting.STORED_PAGES_SQL),
     (reporting.search_term_coverage, reporting.COVERAGE_SQL),
