@@ -27,6 +27,8 @@ from gavel.functions.text import title_tokens
 from gavel.operators.ordering import rank_within
 
 DEFAULT_MAX_TERMS = 20_000
+# Below this lower band edge the kept words are numbered without a single-task window.
+WINDOW_MIN_TF = 1e-3
 
 
 class LexiconTooLarge(ValueError):
@@ -61,11 +63,11 @@ def select_lexicon(clean: DataFrame, tf_min: float = 0.01, tf_max: float = 0.9)
     """
     n_rows = clean.select(F.count(F.lit(1)).cast("double")).scalar()
     kept = term_counts(clean).where(in_band("term_count", n_rows, tf_min, tf_max))
-    if tf_min > 0:
+    if tf_min >= WINDOW_MIN_TF:
         order = Window.orderBy(F.desc("term_count"), F.asc("term"))
         ranked = kept.withColumn("term_index", F.row_number().over(order) - 1)
     else:
-        # No lower bound means no size bound: number the words without a single-task window.
+        # A tiny or zero lower edge leaves the size unbounded: number the words by slices.
         ranked = rank_within(kept, [], [F.desc("term_count"), F.asc("term")], rank_col="term_index")
     return ranked.select(F.col("term_index").cast("int"), "term", "term_count")
 
