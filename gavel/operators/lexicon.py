@@ -130,23 +130,14 @@ _LOSSY_SCHEMA = T.StructType(
 
 def _lossy_partition_counts(epsilon: float):
     def count_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals: dict[str, int] = {}
-        n_tokens = 0
+        totals = pd.Series(dtype="int64")
         for batch in batches:
-            counts = batch["term"].value_counts()
-            n_tokens += int(counts.sum())
-            for term, c in counts.items():
-                totals[term] = totals.get(term, 0) + int(c)
-        floor = epsilon * n_tokens
-        kept = [(t, c) for t, c in totals.items() if c > floor]
-        out = pd.DataFrame(
-            {
-                "term": [t for t, _ in kept] + [None],
-                "term_count": [c for _, c in kept] + [n_tokens],
-                "is_total": [False] * len(kept) + [True],
-            }
-        )
-        yield out.astype({"term_count": "int64"})
+            totals = totals.add(batch["term"].value_counts(), fill_value=0)
+        n_tokens = int(totals.sum())
+        kept = totals[totals > epsilon * n_tokens]
+        words = pd.DataFrame({"term": kept.index.astype(object), "term_count": kept.to_numpy(), "is_total": False})
+        total = pd.DataFrame({"term": [None], "term_count": [n_tokens], "is_total": [True]})
+        yield pd.concat([words, total], ignore_index=True).astype({"term_count": "int64"})
 
     return count_partition
 
