@@ -81,13 +81,13 @@ def _zip_fields() -> F.Column:
     return F.arrays_zip(F.col("titles").alias("t"), F.col("bids").alias("b"), F.col("prices").alias("p"))
 
 
-def parse_listings(pages: DataFrame, on_mismatch: str = "skip", dedup_copies: bool = True) -> DataFrame:
+def parse_listings(pages: DataFrame, on_mismatch: str = "error", dedup_copies: bool = True) -> DataFrame:
     """Pair the i-th title, bid count and price of each page into one listing.
 
-    ``on_mismatch='skip'`` sets misaligned and unreadable pages aside (see
-    :func:`quarantined_pages`); ``'error'`` fails the job on the first such
-    page and names it. The error check sits inside the generator's argument so
-    that column pruning cannot drop it.
+    By default (``on_mismatch='error'``) the job fails on the first misaligned
+    or unreadable page and names it; the check sits inside the generator's
+    argument so that column pruning cannot drop it. ``'skip'`` sets such pages
+    aside instead (see :func:`quarantined_pages`).
 
     With ``dedup_copies`` repeated fetch copies of a page give their listings
     once. Callers that group listings anyway (cleaning) can skip it: copies

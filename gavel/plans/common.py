@@ -30,12 +30,13 @@ def distinct_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listings of every aligned page, each page_id once."""
-    return parse.parse_listings(distinct_pages(spark, tables_dir), dedup_copies=False)
+    return parse.parse_listings(distinct_pages(spark, tables_dir), dedup_copies=False, on_mismatch="skip")
 
 
 def cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned listings. Fetch copies need no separate pass: they fall into their dedup group."""
-    return clean_ops.clean_listings(parse.parse_listings(pages(spark, tables_dir), dedup_copies=False))
+    raw = parse.parse_listings(pages(spark, tables_dir), dedup_copies=False, on_mismatch="skip")
+    return clean_ops.clean_listings(raw)
 
 
 def cleaned_once(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -177,7 +177,7 @@ SELECT page_id, pos, CAST(n_bids AS BIGINT) AS n_bids, CAST(n_bids AS BIGINT) <>
 
 def dedup_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One listing per (normalised title, bid count, price): the smallest key."""
-    raw = parse.parse_listings(pages(spark, tables_dir), dedup_copies=False)
+    raw = parse.parse_listings(pages(spark, tables_dir), dedup_copies=False, on_mismatch="skip")
     prepared = clean_ops.label_sold(clean_ops.cast_listing_numbers(clean_ops.normalize_titles(raw)))
     return clean_ops.dedup_listings(prepared).select("page_id", "pos", "ad_title", "n_bids", "price", "sold_ind")
 
@@ -277,7 +277,7 @@ FROM bands
 
 def lexicon_per_search_term(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A lexicon per search term, from that term's listings deduplicated within it."""
-    raw = parse.parse_listings(pages(spark, tables_dir), dedup_copies=False)
+    raw = parse.parse_listings(pages(spark, tables_dir), dedup_copies=False, on_mismatch="skip")
     per_term = clean_ops.clean_listings(raw, within=["search_term"])
     return lexicon_ops.lexicon_per_group(per_term, "search_term", *TRAIN_BAND)
 
@@ -311,10 +311,14 @@ WHERE term_count >= CAST(0.04 AS DOUBLE) * n AND term_count <= CAST(0.8 AS DOUBL
 # ---------------------------------------------------------------- features
 
 
+def _train_terms(clean: DataFrame) -> list[str]:
+    return lexicon_ops.collect_lexicon(lexicon_ops.select_lexicon(clean, *TRAIN_BAND))
+
+
 def term_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per cleaned listing and lexicon word: does the title contain the word."""
     clean = cleaned_once(spark, tables_dir)
-    return feature_ops.term_indicators(clean, lexicon_ops.collect_lexicon(lexicon_ops.select_lexicon(clean, *TRAIN_BAND)))
+    return feature_ops.term_indicators(clean, _train_terms(clean))
 
 
 TERM_INDICATORS_SQL = with_ctes(PAGES_SQL, CLEAN_SQL, TERMS_SQL, lexicon_sql(*TRAIN_BAND)) + """
@@ -325,7 +329,7 @@ SELECT page_id, pos, term, contains(ad_title, term) AS present FROM clean, lexic
 def vectorize_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Price, label and the lexicon's presence flags of each cleaned listing."""
     clean = cleaned_once(spark, tables_dir)
-    return feature_ops.vectorize_titles(clean, lexicon_ops.collect_lexicon(lexicon_ops.select_lexicon(clean, *TRAIN_BAND)))
+    return feature_ops.vectorize_titles(clean, _train_terms(clean))
 
 
 VECTORIZED_SQL = with_ctes(PAGES_SQL, CLEAN_SQL, TERMS_SQL, lexicon_sql(*TRAIN_BAND)) + """
@@ -338,13 +342,13 @@ FROM clean c
 def wide_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Price, label and one boolean column has_<word> per lexicon word."""
     clean = cleaned_once(spark, tables_dir)
-    return feature_ops.wide_feature_table(clean, lexicon_ops.collect_lexicon(lexicon_ops.select_lexicon(clean, *TRAIN_BAND)))
+    return feature_ops.wide_feature_table(clean, _train_terms(clean))
 
 
 def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training rows: a double feature array (price, then flags) and a 0/1 label."""
     clean = cleaned_once(spark, tables_dir)
-    return feature_ops.assemble_features(clean, lexicon_ops.collect_lexicon(lexicon_ops.select_lexicon(clean, *TRAIN_BAND)))
+    return feature_ops.assemble_features(clean, _train_terms(clean))
 
 
 ASSEMBLED_SQL = with_ctes(PAGES_SQL, CLEAN_SQL, TERMS_SQL, lexicon_sql(*TRAIN_BAND)) + """
@@ -388,7 +392,7 @@ def approx_distinct_titles_by_term(spark: SparkSession, tables_dir: str) -> Data
     Repeated listings do not change a distinct count, so fetch copies need no
     dedup pass, and the sketches merge map-side for the hot term.
     """
-    raw = parse.parse_listings(pages(spark, tables_dir), dedup_copies=False)
+    raw = parse.parse_listings(pages(spark, tables_dir), dedup_copies=False, on_mismatch="skip")
     titles = clean_ops.normalize_titles(raw)
     return titles.groupBy("search_term").agg(
         F.approx_count_distinct("ad_title", rsd=0.004).cast("long").alias("n_distinct_titles")

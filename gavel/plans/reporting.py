@@ -237,7 +237,7 @@ def price_band_sale_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_duplicate_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per term: kept listings that differ from another kept listing only in bid count."""
-    raw = parse.parse_listings(pages(spark, tables_dir), dedup_copies=False)
+    raw = parse.parse_listings(pages(spark, tables_dir), dedup_copies=False, on_mismatch="skip")
     prepared = clean_ops.label_sold(clean_ops.cast_listing_numbers(clean_ops.normalize_titles(raw)))
     return reports.near_duplicate_listings(clean_ops.dedup_listings(prepared))
 

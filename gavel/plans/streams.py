@@ -103,9 +103,9 @@ def merge_new_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = pages(spark, tables_dir)
     older = stored.where(F.col("fetched_at") < utc_instant(MERGE_BOUNDARY))
     existing_path = run + "/existing"
-    parse.parse_listings(older).write.parquet(existing_path)
+    parse.parse_listings(older, on_mismatch="skip").write.parquet(existing_path)
     existing = spark.read.schema(schemas.LISTINGS).parquet(existing_path)
-    batch = parse.parse_listings(stored, dedup_copies=False)
+    batch = parse.parse_listings(stored, dedup_copies=False, on_mismatch="skip")
     merged_path = run + "/merged"
     merge.merge_listings(existing, batch).write.parquet(merged_path)
     return spark.read.schema(schemas.LISTINGS).parquet(merged_path).select(*schemas.LISTING_COLUMNS)

@@ -40,7 +40,7 @@ def _manifest_store(spark: SparkSession, tables_dir: str) -> str:
 
 
 def clean_within_terms(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    raw = parse.parse_listings(pages(spark, tables_dir), dedup_copies=False)
+    raw = parse.parse_listings(pages(spark, tables_dir), dedup_copies=False, on_mismatch="skip")
     path = out_dir + "/clean_by_term"
     clean_ops.clean_listings(raw, within=["search_term"]).write.parquet(path)
     return spark.read.schema(schemas.CLEAN_LISTINGS).parquet(path)

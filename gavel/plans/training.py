@@ -231,7 +231,7 @@ def _holdout_model(spark: SparkSession, tables_dir: str) -> PipelineModel:
         train_pages, _ = _time_sides(spark, tables_dir)
         out_dir = new_run_dir(spark, "holdout_model", tables_dir)
         clean = _materialize(
-            clean_ops_listings(parse.parse_listings(train_pages, dedup_copies=False)),
+            clean_ops_listings(parse.parse_listings(train_pages, dedup_copies=False, on_mismatch="skip")),
             out_dir + "/clean_listings",
             schemas.CLEAN_LISTINGS,
         )
@@ -244,8 +244,8 @@ def time_split_holdout_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train on pages fetched before June 2026, measure AUC on listings fetched from June on."""
     model = _holdout_model(spark, tables_dir)
     train_pages, test_pages = _time_sides(spark, tables_dir)
-    train_clean = clean_ops_listings(parse.parse_listings(train_pages, dedup_copies=False))
-    test_clean = clean_ops_listings(parse.parse_listings(test_pages, dedup_copies=False))
+    train_clean = clean_ops_listings(parse.parse_listings(train_pages, dedup_copies=False, on_mismatch="skip"))
+    test_clean = clean_ops_listings(parse.parse_listings(test_pages, dedup_copies=False, on_mismatch="skip"))
     return M.holdout_evaluation(model, train_clean, test_clean)
 
 
@@ -253,7 +253,7 @@ def score_recent_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score listings fetched from June 2026 on (no dedup) with the earlier pages' model."""
     model = _holdout_model(spark, tables_dir)
     _, test_pages = _time_sides(spark, tables_dir)
-    recent = parse.parse_listings(test_pages).withColumn("price", F.col("price").cast("long"))
+    recent = parse.parse_listings(test_pages, on_mismatch="skip").withColumn("price", F.col("price").cast("long"))
     return M.score_listings(model, recent).select("page_id", "pos", "sold_probability")
 
 

@@ -78,7 +78,7 @@ def ingest_stream(stream: DataFrame, table: str, checkpoint: str, available_now:
 
     def process(batch: DataFrame, batch_id: int) -> None:
         quarantine.write_batch(parse.quarantined_pages(batch), batch_id)
-        listings.write_batch(parse.parse_listings(batch, dedup_copies=False), batch_id)
+        listings.write_batch(parse.parse_listings(batch, dedup_copies=False, on_mismatch="skip"), batch_id)
 
     fresh = stream.dropDuplicates(["page_id"])
     return _run(fresh.writeStream.foreachBatch(process), checkpoint, available_now)
@@ -103,7 +103,7 @@ CLEAN_STATE = T.StructType(
 
 
 def _prepared(stream: DataFrame) -> DataFrame:
-    raw = parse.parse_listings(stream, dedup_copies=False)
+    raw = parse.parse_listings(stream, dedup_copies=False, on_mismatch="skip")
     return clean_ops.cast_listing_numbers(clean_ops.normalize_titles(raw))
 
 

@@ -45,7 +45,8 @@ def test_lexicon_band_of_doubt(spark, clean):
 
 
 def test_distinct_titles_within_two_percent(spark, mid_dir):
-    titles = normalize_titles(parse_listings(pages(spark, mid_dir)))
+    parsed = parse_listings(pages(spark, mid_dir), on_mismatch="skip")
+    titles = normalize_titles(parsed)
     exact = {r.search_term: r.n for r in titles.groupBy("search_term").agg(F.countDistinct("ad_title").alias("n")).collect()}
     got = {r.search_term: r.n_distinct_titles for r in preparation.approx_distinct_titles_by_term(spark, mid_dir).collect()}
     assert set(got) == set(exact)

@@ -34,7 +34,7 @@ def pages_df(spark, rows):
 
 def test_parse_one_listing(spark):
     html = listing_block("BMC SSX 01 Road Bike", "790.00", "30 bids")
-    out = parse.parse_listings(pages_df(spark, [(1, "road+bicycle", 1, html)])).collect()
+    out = parse.parse_listings(pages_df(spark, [(1, "road+bicycle", 1, html)]), on_mismatch="skip").collect()
     assert [(r.ad_title, r.n_bids, r.price, r.pos) for r in out] == [("BMC SSX 01 Road Bike", "30", "790", 0)]
 
 
@@ -43,7 +43,7 @@ def test_missing_bids_fail_the_strict_parse_and_are_quarantined(spark):
     pages = pages_df(spark, [(77, "road+bicycle", 1, html)])
     with pytest.raises(PySparkException, match="page_id=77"):
         parse.parse_listings(pages, on_mismatch="error").collect()
-    assert parse.parse_listings(pages).count() == 0
+    assert parse.parse_listings(pages, on_mismatch="skip").count() == 0
     q = parse.quarantined_pages(pages).collect()
     assert [(r.page_id, r.n_titles, r.n_bids, r.n_prices, r.reason) for r in q] == [(77, 1, 0, 1, "misaligned")]
 
@@ -53,7 +53,7 @@ def test_null_markup_is_quarantined_and_empty_page_is_aligned(spark):
     checks = {r.page_id: r for r in parse.check_alignment(pages).collect()}
     assert (checks[1].n_titles, checks[1].aligned) == (None, False)
     assert (checks[2].n_titles, checks[2].aligned) == (0, True)
-    assert parse.parse_listings(pages).count() == 0
+    assert parse.parse_listings(pages, on_mismatch="skip").count() == 0
 
 
 def test_price_and_bid_patterns(spark):
@@ -71,7 +71,7 @@ def test_price_and_bid_patterns(spark):
 def test_fetch_copies_count_once(spark):
     html = listing_block("Red Bike", "10.00", "2 bids")
     pages = pages_df(spark, [(9, "t", 1, html), (9, "t", 1, html)])
-    assert parse.parse_listings(pages).count() == 1
+    assert parse.parse_listings(pages, on_mismatch="skip").count() == 1
     assert parse.check_alignment(pages).count() == 1
 
 
@@ -216,5 +216,5 @@ def test_requests_scan_and_union(spark, small_dir, tmp_path):
     assert sorted(again.collect()) == sorted(stored.collect())
     wanted = scan_pages(spark, str(tmp_path / "pages_json"), "json", reports.build_search_requests(watch))
     assert wanted.select("page_id").distinct().count() == reports.select_stored_pages(stored, reports.build_search_requests(watch)).count()
-    listings = parse.parse_listings(stored)
+    listings = parse.parse_listings(stored, on_mismatch="skip")
     assert parse.union_listings(listings, listings).count() == 2 * listings.count()

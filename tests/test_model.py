@@ -126,8 +126,8 @@ def test_holdout_evaluation_counts_each_side(spark, small_dir):
 
     stored = read_result_pages(spark, small_dir).where(F.col("fetched_at").isNotNull())
     boundary = F.to_timestamp(F.lit("2026-06-01 00:00:00"))
-    train = clean_listings(parse_listings(stored.where(F.col("fetched_at") < boundary), dedup_copies=False))
-    test = clean_listings(parse_listings(stored.where(F.col("fetched_at") >= boundary), dedup_copies=False))
+    train = clean_listings(parse_listings(stored.where(F.col("fetched_at") < boundary), dedup_copies=False, on_mismatch="skip"))
+    test = clean_listings(parse_listings(stored.where(F.col("fetched_at") >= boundary), dedup_copies=False, on_mismatch="skip"))
     model = M.fit_sale_model(train, 0.04, 0.8, **FEW_TREES)
     row = M.holdout_evaluation(model, train, test).collect()[0]
     assert (row.n_train, row.n_test, row.n_test_sold) == (train.count(), test.count(), test.where("sold_ind").count())

@@ -64,7 +64,7 @@ def test_replayed_batch_writes_nothing(spark, arrival):
 
     root, _, stored = arrival
     sink = CommitLogTable(spark, os.path.join(root, "log"), schemas.LISTINGS)
-    rows = parse.parse_listings(stored)
+    rows = parse.parse_listings(stored, on_mismatch="skip")
     assert sink.write_batch(rows, 0) is True
     assert sink.write_batch(rows, 0) is False
     assert sink.read().count() == rows.count()
@@ -84,12 +84,12 @@ def test_clean_and_word_count_streams_match_batch(spark, small_dir, arrival):
 
 def test_merge_is_an_upsert_and_idempotent(spark, small_dir):
     stored = read_result_pages(spark, small_dir)
-    existing = parse.parse_listings(stored.where(F.col("page_number") <= 3))
-    batch = parse.parse_listings(stored, dedup_copies=False)
+    existing = parse.parse_listings(stored.where(F.col("page_number") <= 3), on_mismatch="skip")
+    batch = parse.parse_listings(stored, dedup_copies=False, on_mismatch="skip")
     once = merge.merge_listings(existing, batch)
     twice = merge.merge_listings(once, batch)
     assert canonical(once.collect()) == canonical(twice.collect())
-    assert canonical(once.collect()) == canonical(parse.parse_listings(stored).collect())
+    assert canonical(once.collect()) == canonical(parse.parse_listings(stored, on_mismatch="skip").collect())
     # A changed row in the batch replaces the stored one; unrelated rows stay.
     changed = batch.orderBy("page_id", "pos").limit(1).withColumn("price", F.lit("1"))
     updated = merge.merge_listings(once, changed)
