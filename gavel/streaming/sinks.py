@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _COMMITS = "_commits"
+# The committed-batch list is broadcast to readers up to this many batches.
+MARKER_BROADCAST_LIMIT = 1_000_000
 
 
 class CommitLogTable:
@@ -67,8 +69,11 @@ class CommitLogTable:
             F.col("batch_id").alias("_batch"),
             F.concat(F.lpad(F.col("batch_id").cast("string"), 20, "0"), F.lit("-"), F.col("attempt")).alias("batch"),
         )
-        if not chosen.limit(1).collect():
+        n_batches = chosen.count()
+        if n_batches == 0:
             return empty
+        if n_batches <= MARKER_BROADCAST_LIMIT:
+            chosen = F.broadcast(chosen)
         schema = T.StructType(self.schema.fields + [T.StructField("batch", T.StringType())])
         data = self.spark.read.schema(schema).parquet(f"{self.path}/data")
-        return data.join(F.broadcast(chosen), "batch").drop("batch")
+        return data.join(chosen, "batch").drop("batch")
