@@ -18,11 +18,13 @@ def plan_text(df, mode="simple") -> str:
 
 
 def test_each_field_pattern_runs_once_per_page(spark, small_dir):
+    spark.catalog.clearCache()  # a cached copy would show its own plan as well
     text = plan_text(cleaned(spark, small_dir))
     assert len(re.findall(r"regexp_extract_all\(html", text)) == 3
 
 
 def test_cleaning_reads_only_the_columns_it_needs(spark, small_dir):
+    spark.catalog.clearCache()
     text = plan_text(cleaned(spark, small_dir))
     schemas_read = re.findall(r"ReadSchema: (struct<[^>]*>)", text)
     assert schemas_read == ["struct<page_id:bigint,search_term:string,html:string>"]
