@@ -18,15 +18,14 @@ from gavel.llm.queries import BYTE_VOCABULARY, MIX_POWERS
 from gavel.llm.tokens import share_tokenizer
 from gavel.session import new_run_dir
 
-# Texts less like every known language than this are rejected.
-MIN_LANGUAGE_SCORE = 0.2
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without letters or unlike any language that labelled documents have."""
+    """Drop documents whose language cannot be told, for they have no text or no letter.
+
+    Short texts score low in any language, so the score rejects nothing.
+    """
     found = identify_languages(docs, fit_languages(docs), keep=tuple(docs.columns))
-    known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
-    return found.where(known).select(docs.columns)
+    return found.where(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
