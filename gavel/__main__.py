@@ -13,10 +13,10 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from gavel.plans import evaluation, preparation, reporting, streams, term_models, training
+from gavel.plans import evaluation, preparation, reporting, streams, training
 from gavel.session import build_session
 
-MODULES = (preparation, reporting, evaluation, training, term_models, streams)
+MODULES = (preparation, reporting, evaluation, training, streams)
 
 
 def jobs() -> dict:
@@ -25,8 +25,10 @@ def jobs() -> dict:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "tables_dir"] and len(params) == 2:
+            signature = inspect.signature(fn)
+            first, rest = list(signature.parameters)[:2], list(signature.parameters.values())[2:]
+            optional = all(p.default is not inspect.Parameter.empty for p in rest)
+            if first == ["spark", "tables_dir"] and optional and signature.return_annotation == "DataFrame":
                 found[name] = fn
     return found
 
@@ -38,6 +40,8 @@ def main(argv: list[str] | None = None) -> None:
         p = sub.add_parser(command, help=help_text)
         p.add_argument("tables_dir")
         p.add_argument("--out")
+        if command == "train":
+            p.add_argument("--search-term", help="train on the pages of this search term only")
     p = sub.add_parser("run", help="run one job by name")
     p.add_argument("job", choices=sorted(jobs()))
     p.add_argument("tables_dir")
@@ -46,8 +50,9 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = build_session()
     if args.command == "train":
-        result = training.train_sale_model(spark, args.tables_dir)
-        training.top_features(spark, args.tables_dir).orderBy("rank").show(truncate=False)
+        result = training.train_sale_model(spark, args.tables_dir, args.search_term)
+        if args.search_term is None:
+            training.top_features(spark, args.tables_dir).orderBy("rank").show(truncate=False)
     elif args.command == "score":
         result = training.score_ad_requests(spark, args.tables_dir)
     else:

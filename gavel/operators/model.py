@@ -135,20 +135,30 @@ def labelled(clean: DataFrame) -> DataFrame:
     return clean.withColumn("label", F.col("sold_ind").cast("double"))
 
 
-ROWS_PER_PARTITION = 2_000
+# A fit's partitions hold at least the first and at most the second number of rows.
+MIN_PARTITION_ROWS = 2_000
+MAX_PARTITION_ROWS = 100_000
+
+
+def training_partitions(n_rows: int, cores: int, concurrent_fits: int = 1) -> int:
+    """How many partitions a training table of ``n_rows`` gets.
+
+    Its size decides. Only while partitions would stay above ``MIN_PARTITION_ROWS``
+    does a fit's share of the cores raise the number; it never lowers it.
+    """
+    share = max(1, cores // max(1, concurrent_fits))
+    return max(1, -(-n_rows // MAX_PARTITION_ROWS), min(share, -(-n_rows // MIN_PARTITION_ROWS)))
 
 
 def spread(df: DataFrame, concurrent_fits: int = 1) -> DataFrame:
-    """Size a training table's partitions to its rows and to the fits sharing the cores.
+    """Size a training table's partitions to its rows.
 
     Every boosting round is a few Spark jobs over all partitions: a large
     table in a few files would leave cores idle, while a small table in many
-    partitions, or many concurrent fits each spread over every core, pay task
-    overhead in each of the 150 rounds.
+    partitions pays task overhead in each of the 150 rounds.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    share = max(1, cores // max(1, concurrent_fits))
-    target = max(1, min(share, -(-df.count() // ROWS_PER_PARTITION)))
+    target = training_partitions(df.count(), cores, concurrent_fits)
     current = df.rdd.getNumPartitions()
     if current < target:
         return df.repartition(target)

@@ -21,9 +21,6 @@ CUT_PRICE_PATTERN = "[$]</b>[0-9]+,[0-9]"
 REQUEST_URL_PREFIX = "https://auctions.example.net/find?q="
 REQUEST_URL_SUFFIX = "&completed=1&auction=1&per_page=200&page="
 
-# A watch list larger than this is joined without a broadcast.
-WATCH_BROADCAST_LIMIT = 100_000
-
 
 def page_facts(pages: DataFrame) -> DataFrame:
     """One row per page_id with its term, copy count, and parse outcome.
@@ -136,6 +133,34 @@ def term_sale_rates(clean: DataFrame, lexicon: DataFrame, terms: Sequence[str])
     )
 
 
+def term_sale_rates_by_group(clean: DataFrame, lexicon: DataFrame, group: str) -> DataFrame:
+    """Per group and word of its lexicon: listings with the word, how many sold, and both sale shares.
+
+    Each listing meets its group's words as one array, so a group with many
+    listings costs a row per listing and word found, counted before the shuffle.
+    """
+    words = lexicon.groupBy(group).agg(F.collect_list("term").alias("words"))
+    hits = clean.join(words, group).select(
+        group, "sold_ind", F.explode(F.filter("words", lambda w: F.col("ad_title").contains(w))).alias("term")
+    )
+    rates = hits.groupBy(group, "term").agg(F.count("*").alias("n_listings"), F.count_if("sold_ind").alias("n_sold"))
+    sizes = clean.groupBy(group).agg(F.count("*").alias("n"), F.count_if("sold_ind").alias("sold"))
+    others = F.col("n") - F.col("n_listings")
+    return (
+        lexicon.join(rates, [group, "term"])
+        .join(sizes, group)
+        .select(
+            group,
+            "term",
+            "term_count",
+            "n_listings",
+            "n_sold",
+            (F.col("n_sold") / F.col("n_listings")).alias("sold_rate"),
+            F.when(others > 0, (F.col("sold") - F.col("n_sold")) / others).alias("other_rate"),
+        )
+    )
+
+
 def top_selling_terms(rates: DataFrame, k: int = 10) -> DataFrame:
     """The k words with the highest sale rate (ties: more listings, then term)."""
     order = [F.desc_nulls_last("sold_rate"), F.desc("n_listings"), F.asc("term")]
@@ -180,47 +205,20 @@ def build_search_requests(
     return pages.select("term_id", "search_term", F.col("page_number").cast("int"), url.alias("url"))
 
 
-def _small(df: DataFrame, limit: int) -> DataFrame:
-    return F.broadcast(df) if df.count() <= limit else df
+def requested_pages(pages: DataFrame, requests: DataFrame) -> DataFrame:
+    """Stored rows of the pages that a request asks for (same term and page number), copies included."""
+    wanted = requests.select("search_term", "page_number").distinct()
+    return pages.join(wanted, ["search_term", "page_number"], "left_semi")
 
 
 def select_stored_pages(pages: DataFrame, requests: DataFrame) -> DataFrame:
     """Stored pages that answer a request (same term and page number), each page_id once.
 
-    The request table is as large as the watch list times its page counts;
-    it is broadcast only after checking its size.
+    The only job whose result holds the markup, so it is also the only one that
+    shuffles it, and only for pages that a request asks for.
     """
-    wanted = requests.select("search_term", "page_number").distinct()
-    located = with_file_position(pages)
-    matched = located.join(_small(wanted, WATCH_BROADCAST_LIMIT), ["search_term", "page_number"], "left_semi")
-    return drop_copies(matched).select("page_id", "search_term", "page_number", "fetched_at", "html")
-
-
-def with_file_position(scan: DataFrame) -> DataFrame:
-    """Attach each stored row's file and row number (columns _f, _r) to a file scan."""
-    return scan.select("*", F.col("_metadata.file_path").alias("_f"), F.col("_metadata.row_index").alias("_r"))
-
-
-def drop_copies(located: DataFrame, copy_limit: int = 1_000_000) -> DataFrame:
-    """Keep one row per page_id without shuffling page markup.
-
-    ``located`` carries file positions (:func:`with_file_position`). For
-    page_ids stored more than once, the first (file, row) is kept. That
-    keep-list is broadcast when it is small (copies are rare); otherwise the
-    rows are deduplicated with a shuffle.
-    """
-    copies = (
-        located.groupBy("page_id")
-        .agg(F.count(F.lit(1)).alias("_n"), F.min(F.struct("_f", "_r")).alias("_keep"))
-        .where(F.col("_n") > 1)
-        .select("page_id", "_keep")
-    )
-    if copies.count() > copy_limit:
-        return located.dropDuplicates(["page_id"]).drop("_f", "_r")
-    kept = located.join(F.broadcast(copies), "page_id", "left").where(
-        F.col("_keep").isNull() | ((F.col("_keep._f") == F.col("_f")) & (F.col("_keep._r") == F.col("_r")))
-    )
-    return kept.drop("_f", "_r", "_keep")
+    matched = requested_pages(pages, requests).dropDuplicates(["page_id"])
+    return matched.select("page_id", "search_term", "page_number", "fetched_at", "html")
 
 
 def search_term_coverage(watch: DataFrame, pages: DataFrame) -> DataFrame:
@@ -236,7 +234,7 @@ def search_term_coverage(watch: DataFrame, pages: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("fetches"))
     )
     wanted = requestable(watch).select("term_id", "search_term", "n_pages")
-    joined = _small(wanted, WATCH_BROADCAST_LIMIT).join(fetched, "search_term", "left")
+    joined = wanted.join(fetched, "search_term", "left")
     in_range = (F.col("page_number") >= 1) & (F.col("page_number") <= F.col("n_pages"))
     agg = joined.groupBy("term_id", "search_term", "n_pages").agg(
         F.count_if(in_range).alias("n_stored"),
@@ -262,7 +260,7 @@ def price_band_sale_rates(clean: DataFrame, n_bands: int = 10, accuracy: int = 1
     """
     probs = [i / n_bands for i in range(1, n_bands)]
     cuts = clean.groupBy("search_term").agg(F.percentile_approx("price", probs, accuracy).alias("cuts"))
-    banded = clean.join(_small(cuts, WATCH_BROADCAST_LIMIT), "search_term").withColumn(
+    banded = clean.join(cuts, "search_term").withColumn(
         "band", F.size(F.filter("cuts", lambda c: c < F.col("price")))
     )
     agg = banded.groupBy("search_term", "band").agg(

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gavel.operators import clean as clean_ops
 from gavel.operators import lexicon as lexicon_ops
 from gavel.operators import parse
-from gavel.operators.reports import drop_copies, with_file_position
 from gavel.session import ensure_checkpoint_dir
 from gavel.sources.tables import read_result_pages
 
@@ -15,30 +15,29 @@ TRAIN_BAND = (0.04, 0.8)
 DEFAULT_BAND = (0.01, 0.9)
 
 
-def pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_result_pages(spark, tables_dir)
-
-
-def distinct_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored pages with fetch copies removed before parsing.
-
-    Copies are found from a small per-page key table, so neither the markup
-    nor the parsed listings are shuffled to remove them.
-    """
-    return drop_copies(with_file_position(pages(spark, tables_dir)))
+def pages(spark: SparkSession, tables_dir: str, search_term: str | None = None) -> DataFrame:
+    """Stored pages of every search term, or of one (compared as an exact string)."""
+    stored = read_result_pages(spark, tables_dir)
+    return stored if search_term is None else stored.where(F.col("search_term") == search_term)
 
 
 def listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listings of every aligned page, each page_id once."""
-    return parse.parse_listings(distinct_pages(spark, tables_dir), dedup_copies=False, on_mismatch="skip")
+    return parse.parse_listings(pages(spark, tables_dir), on_mismatch="skip")
 
 
-def cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cleaned(spark: SparkSession, tables_dir: str, search_term: str | None = None) -> DataFrame:
     """Cleaned listings. Fetch copies need no separate pass: they fall into their dedup group."""
-    raw = parse.parse_listings(pages(spark, tables_dir), dedup_copies=False, on_mismatch="skip")
+    raw = parse.parse_listings(pages(spark, tables_dir, search_term), dedup_copies=False, on_mismatch="skip")
     return clean_ops.clean_listings(raw)
 
 
+def cleaned_within_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned listings of each search term on its own: repeats are removed within the term only."""
+    raw = parse.parse_listings(pages(spark, tables_dir), dedup_copies=False, on_mismatch="skip")
+    return clean_ops.clean_listings(raw, within=["search_term"])
+
+
 def cleaned_once(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned listings written once to the checkpoint folder.
 
@@ -120,3 +119,23 @@ def lexicon_sql(lo: float, hi: float, name: str = "lexicon") -> str:
 
 def with_ctes(*ctes: str) -> str:
     return "WITH " + ",".join(ctes)
+
+
+# Listings cleaned within each search term, and their word counts.
+PER_TERM_SQL = with_ctes(PAGES_SQL) + """,
+prepared AS (
+  SELECT page_id, pos, search_term,
+         regexp_replace(lower(ad_title), '[^a-z ]', '', 'g') AS ad_title,
+         CAST(n_bids AS BIGINT) AS n_bids, CAST(price AS BIGINT) AS price
+  FROM listings
+),
+clean AS (
+  SELECT * FROM prepared
+  QUALIFY row_number() OVER (PARTITION BY search_term, ad_title, n_bids, price ORDER BY page_id, pos) = 1
+),
+sizes AS (SELECT search_term, CAST(count(*) AS DOUBLE) AS n FROM clean GROUP BY search_term),
+counts AS (
+  SELECT search_term, term, count(*) AS term_count
+  FROM (SELECT search_term, unnest(regexp_extract_all(ad_title, '[a-z]+')) AS term FROM clean)
+  GROUP BY search_term, term
+)"""

@@ -21,11 +21,12 @@ from gavel.plans.common import (
     CLEAN_SQL,
     DEFAULT_BAND,
     PAGES_SQL,
+    PER_TERM_SQL,
     TERMS_SQL,
     TRAIN_BAND,
     cleaned,
     cleaned_once,
-    distinct_pages,
+    cleaned_within_terms,
     lexicon,
     listings,
     lexicon_sql,
@@ -39,17 +40,17 @@ from gavel.session import new_run_dir
 
 def extract_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every single-quoted alt value of every stored page, numbered in page order."""
-    return parse.extracted_titles(distinct_pages(spark, tables_dir), dedup_copies=False)
+    return parse.extracted_titles(pages(spark, tables_dir))
 
 
 def extract_bids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every bid-count digit run of every stored page, numbered in page order."""
-    return parse.extracted_bids(distinct_pages(spark, tables_dir), dedup_copies=False)
+    return parse.extracted_bids(pages(spark, tables_dir))
 
 
 def extract_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every whole-dollar price of every stored page, numbered in page order."""
-    return parse.extracted_prices(distinct_pages(spark, tables_dir), dedup_copies=False)
+    return parse.extracted_prices(pages(spark, tables_dir))
 
 
 def _extract_sql(field: str, name: str) -> str:
@@ -277,28 +278,10 @@ FROM bands
 
 def lexicon_per_search_term(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A lexicon per search term, from that term's listings deduplicated within it."""
-    raw = parse.parse_listings(pages(spark, tables_dir), dedup_copies=False, on_mismatch="skip")
-    per_term = clean_ops.clean_listings(raw, within=["search_term"])
-    return lexicon_ops.lexicon_per_group(per_term, "search_term", *TRAIN_BAND)
-
-
-LEXICON_PER_TERM_SQL = with_ctes(PAGES_SQL) + """,
-prepared AS (
-  SELECT page_id, pos, search_term,
-         regexp_replace(lower(ad_title), '[^a-z ]', '', 'g') AS ad_title,
-         CAST(n_bids AS BIGINT) AS n_bids, CAST(price AS BIGINT) AS price
-  FROM listings
-),
-clean AS (
-  SELECT * FROM prepared
-  QUALIFY row_number() OVER (PARTITION BY search_term, ad_title, n_bids, price ORDER BY page_id, pos) = 1
-),
-sizes AS (SELECT search_term, CAST(count(*) AS DOUBLE) AS n FROM clean GROUP BY search_term),
-counts AS (
-  SELECT search_term, term, count(*) AS term_count
-  FROM (SELECT search_term, unnest(regexp_extract_all(ad_title, '[a-z]+')) AS term FROM clean)
-  GROUP BY search_term, term
-)
+    return lexicon_ops.lexicon_per_group(cleaned_within_terms(spark, tables_dir), "search_term", *TRAIN_BAND)
+
+
+LEXICON_PER_TERM_SQL = PER_TERM_SQL + """
 SELECT c.search_term,
        CAST(row_number() OVER (PARTITION BY c.search_term ORDER BY term_count DESC, term) - 1 AS INTEGER)
          AS term_index,

@@ -8,20 +8,22 @@ from gavel.operators import clean as clean_ops
 from gavel.operators import features as feature_ops
 from gavel.operators import parse
 from gavel.operators import reports
-from gavel.operators.lexicon import collect_lexicon, select_lexicon
+from gavel.operators.lexicon import collect_lexicon, lexicon_per_group, select_lexicon
 from gavel.plans.common import (
     CLEAN_SQL,
     PAGES_SQL,
+    PER_TERM_SQL,
     TERMS_SQL,
     TRAIN_BAND,
     cleaned,
     cleaned_once,
+    cleaned_within_terms,
     lexicon,
     lexicon_sql,
     pages,
     with_ctes,
 )
-from gavel.session import new_run_dir
+from gavel.session import ensure_checkpoint_dir, new_run_dir
 from gavel.sources.tables import read_score_requests, read_watch_terms
 
 
@@ -92,6 +94,28 @@ def term_sale_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.term_sale_rates(clean, lex, collect_lexicon(lex))
 
 
+def term_sale_rates_by_search_term(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Within each search term, how often listings with each common title word sell, and those without it."""
+    ensure_checkpoint_dir(spark)
+    clean = cleaned_within_terms(spark, tables_dir).checkpoint(eager=True)
+    words = lexicon_per_group(clean, "search_term", *TRAIN_BAND)
+    return reports.term_sale_rates_by_group(clean, words, "search_term")
+
+
+TERM_SALE_RATES_BY_SEARCH_TERM_SQL = PER_TERM_SQL + """,
+kept AS (
+  SELECT c.search_term, term, term_count FROM counts c JOIN sizes s USING (search_term)
+  WHERE term_count >= CAST(0.04 AS DOUBLE) * n AND term_count <= CAST(0.8 AS DOUBLE) * n
+)
+SELECT k.search_term, term, term_count, count(*) FILTER (WHERE contains(ad_title, term)) AS n_listings,
+       count(*) FILTER (WHERE contains(ad_title, term) AND n_bids <> 0) AS n_sold,
+       avg(CAST(n_bids <> 0 AS DOUBLE)) FILTER (WHERE contains(ad_title, term)) AS sold_rate,
+       avg(CAST(n_bids <> 0 AS DOUBLE)) FILTER (WHERE NOT contains(ad_title, term)) AS other_rate
+FROM kept k JOIN clean c ON c.search_term = k.search_term
+GROUP BY ALL
+"""
+
+
 def top_selling_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten lexicon words whose listings sell most often."""
     return reports.top_selling_terms(term_sale_rates(spark, tables_dir))
@@ -155,6 +179,25 @@ WHERE EXISTS (SELECT 1 FROM watch_terms w
 """
 
 
+def union_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The listings of every page the watch list asks for, appended into one table with all repeats.
+
+    Misaligned and unreadable pages are set aside in the run folder.
+    """
+    requests = reports.build_search_requests(read_watch_terms(spark, tables_dir))
+    asked = reports.requested_pages(pages(spark, tables_dir), requests)
+    run = new_run_dir(spark, "union_listings", tables_dir)
+    parse.quarantined_pages(asked).write.parquet(run + "/quarantined_pages")
+    return parse.parse_listings(asked, on_mismatch="skip").drop("fetched_at")
+
+
+UNION_LISTINGS_SQL = with_ctes(PAGES_SQL) + """
+SELECT page_id, search_term, page_number, pos, ad_title, n_bids, price FROM listings l
+WHERE EXISTS (SELECT 1 FROM watch_terms w
+              WHERE w.search_term = l.search_term AND l.page_number BETWEEN 1 AND w.n_pages)
+"""
+
+
 def search_term_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per requestable watch row: requested, stored and missing pages, and fetch count."""
     return reports.search_term_coverage(read_watch_terms(spark, tables_dir), pages(spark, tables_dir))

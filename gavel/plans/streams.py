@@ -1,12 +1,14 @@
 """Streaming and merge jobs run to completion over the stored tables.
 
 Each job streams the stored Parquet file of its table through the streaming
-operators of :mod:`gavel.streaming.pages` with an available-now trigger, into
-a fresh run folder, and returns the final content of its output table.
+operators of :mod:`gavel.streaming.pages` with an available-now trigger and
+returns the content of its output table. Table and checkpoint stay where they
+are, so the next run takes up only files that have arrived since.
 """
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +16,10 @@ from gavel import schemas
 from gavel.functions.time import utc_instant
 from gavel.operators import merge
 from gavel.operators import parse
+from gavel.operators.model import BundleNotFound, latest_bundle_path, latest_table, save_table_version
 from gavel.plans.common import PAGES_SQL, pages, with_ctes
-from gavel.plans.training import sale_model
-from gavel.session import model_store, new_run_dir
+from gavel.plans.training import bundle_store
+from gavel.session import new_run_dir, stream_dir
 from gavel.streaming import pages as streaming
 
 # Fetch-time boundary of the merge job: the existing table holds older pages.
@@ -29,28 +32,28 @@ def _page_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def incremental_ingest_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest stored pages as a resumable stream into a listings table."""
-    run = new_run_dir(spark, "incremental_ingest_pages", tables_dir)
+    run = stream_dir(spark, "incremental_ingest_pages", tables_dir)
     streaming.ingest_stream(_page_stream(spark, tables_dir), run + "/table", run + "/checkpoint")
     return streaming.read_ingested(spark, run + "/table")
 
 
 def streaming_clean_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep the cleaned, deduplicated listings current as pages stream in."""
-    run = new_run_dir(spark, "streaming_clean_listings", tables_dir)
+    run = stream_dir(spark, "streaming_clean_listings", tables_dir)
     streaming.clean_stream(_page_stream(spark, tables_dir), run + "/table", run + "/checkpoint")
     return streaming.read_clean(spark, run + "/table")
 
 
 def streaming_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running title word counts over the cleaned listings as pages stream in."""
-    run = new_run_dir(spark, "streaming_term_counts", tables_dir)
+    run = stream_dir(spark, "streaming_term_counts", tables_dir)
     streaming.term_count_stream(_page_stream(spark, tables_dir), run + "/table", run + "/checkpoint")
     return streaming.read_term_counts(spark, run + "/table")
 
 
 def streaming_page_quality_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly page, unreadable, misaligned and listing counts by fetch time."""
-    run = new_run_dir(spark, "streaming_page_quality_hourly", tables_dir)
+    run = stream_dir(spark, "streaming_page_quality_hourly", tables_dir)
     streaming.hourly_quality_stream(_page_stream(spark, tables_dir), run + "/table", run + "/checkpoint")
     return streaming.read_hourly_quality(spark, run + "/table")
 
@@ -68,7 +71,7 @@ FROM fields WHERE fetched_at IS NOT NULL GROUP BY 1
 
 def streaming_daily_sale_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily listing and sale counts per search term by fetch day."""
-    run = new_run_dir(spark, "streaming_daily_sale_counts", tables_dir)
+    run = stream_dir(spark, "streaming_daily_sale_counts", tables_dir)
     streaming.daily_sales_stream(_page_stream(spark, tables_dir), run + "/table", run + "/checkpoint")
     return streaming.read_daily_sales(spark, run + "/table")
 
@@ -81,14 +84,19 @@ FROM listings WHERE fetched_at IS NOT NULL GROUP BY 1, 2
 
 
 def streaming_score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score submitted ads as a resumable stream with the saved bundle."""
-    sale_model(spark, tables_dir)
-    from gavel.operators.model import load_bundle
+    """Score submitted ads as a resumable stream with the saved bundle.
 
-    model = load_bundle(spark, model_store(spark, tables_dir))
-    run = new_run_dir(spark, "streaming_score_requests", tables_dir)
+    The first run takes the newest bundle (BundleNotFound when none was trained);
+    later runs keep it, so that all scores of the table come from one model.
+    """
+    run = stream_dir(spark, "streaming_score_requests", tables_dir)
+    try:
+        path = latest_table(spark, run + "/bundle").first()["bundle_path"]
+    except BundleNotFound:
+        path = latest_bundle_path(spark, bundle_store(spark, tables_dir))
+        save_table_version(spark.createDataFrame([(path,)], "bundle_path string"), run + "/bundle")
     stream = streaming.read_stream(spark, tables_dir, schemas.SCORE_REQUESTS, "score_requests.parquet")
-    streaming.score_stream(stream, model, run + "/table", run + "/checkpoint")
+    streaming.score_stream(stream, PipelineModel.load(path), run + "/table", run + "/checkpoint")
     return streaming.read_scores(spark, run + "/table")
 
 

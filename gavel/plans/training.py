@@ -3,12 +3,14 @@
 Training reads all stored pages, sets misaligned pages aside, cleans the
 listings once into a run folder (cutting lineage for the eleven fits that
 reuse them), learns the lexicon, fits and saves the bundle, and only then
-cross-validates. Jobs that need "the trained model" load the newest bundle
-trained from the same tables and train one first when none exists.
+cross-validates. Reports on "the trained model" use the bundle trained on the
+pages stored now and train it first when there is none; scoring uses the newest
+bundle and fails without one.
 """
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
 from pyspark.ml import PipelineModel
@@ -24,7 +26,7 @@ from gavel.operators.features import rejected_requests, valid_requests
 from gavel.functions.time import utc_instant
 from gavel.plans.common import TRAIN_BAND, cleaned, pages
 from gavel.plans.evaluation import roc_report_tables
-from gavel.session import model_store, new_run_dir
+from gavel.session import model_store, new_run_dir, table_state
 from gavel.sources.tables import read_score_requests
 
 log = logging.getLogger(__name__)
@@ -44,9 +46,33 @@ def _materialize(df: DataFrame, path: str, schema=None) -> DataFrame:
     return reader.parquet(path)
 
 
-def _clean_once(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+def _clean_once(spark: SparkSession, tables_dir: str, out_dir: str, search_term: str | None = None) -> DataFrame:
     """Write the cleaned listings once; the many fits read that table."""
-    return _materialize(cleaned(spark, tables_dir), out_dir + "/clean_listings", schemas.CLEAN_LISTINGS)
+    clean = cleaned(spark, tables_dir, search_term)
+    return _materialize(clean, out_dir + "/clean_listings", schemas.CLEAN_LISTINGS)
+
+
+def _term_suffix(search_term: str | None) -> str:
+    return "" if search_term is None else "-" + hashlib.sha1(search_term.encode()).hexdigest()[:12]
+
+
+def bundle_store(spark: SparkSession, tables_dir: str, search_term: str | None = None) -> str:
+    """Where the bundles trained on all listings, or on one search term's, are kept."""
+    return model_store(spark, tables_dir, "sale_model" + _term_suffix(search_term))
+
+
+def _present_store(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """A store for results that hold only for the pages stored now."""
+    return model_store(spark, tables_dir, f"{name}-{table_state(spark, tables_dir + '/result_pages.parquet')}")
+
+
+def _save(spark: SparkSession, tables_dir: str, model: PipelineModel, search_term: str | None = None) -> str:
+    """Store a bundle and note that it was trained on the pages stored now."""
+    path = M.save_bundle(model, bundle_store(spark, tables_dir, search_term))
+    if search_term is None:
+        note = spark.createDataFrame([(path,)], "bundle_path string")
+        M.save_table_version(note, _present_store(spark, tables_dir, "present_bundle"))
+    return path
 
 
 def train_and_save(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> tuple[PipelineModel, str]:
@@ -54,39 +80,42 @@ def train_and_save(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     out_dir = out_dir or new_run_dir(spark, "fit_sale_model", tables_dir)
     clean = _clean_once(spark, tables_dir, out_dir)
     model = M.fit_sale_model(clean, *TRAIN_BAND)
-    return model, M.save_bundle(model, model_store(spark, tables_dir))
+    return model, _save(spark, tables_dir, model)
 
 
 def sale_model(spark: SparkSession, tables_dir: str) -> PipelineModel:
-    """The newest bundle trained from these tables, training one when none exists."""
+    """The model of all listings stored now, trained when no stored bundle is."""
     try:
-        return M.load_bundle(spark, model_store(spark, tables_dir))
+        note = M.latest_table(spark, _present_store(spark, tables_dir, "present_bundle"))
+        return PipelineModel.load(note.first()["bundle_path"])
     except M.BundleNotFound:
-        log.info("no saved sale model for %s yet; training one", tables_dir)
+        log.info("no sale model of the pages now in %s yet; training one", tables_dir)
         return train_and_save(spark, tables_dir)[0]
 
 
-def train_sale_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The train mode over all stored pages.
+def train_sale_model(spark: SparkSession, tables_dir: str, search_term: str | None = None) -> DataFrame:
+    """The train mode over all stored pages, or over those of one search term.
 
     Quarantines misaligned pages, cleans, learns the 4%-80% lexicon, fits the
     150-tree model, saves the bundle, then fits one model per fold of ten
     stratified folds and reports the mean held-out AUC. The ten most important
-    features and the out-of-fold scores are written beside the summary.
+    features and the out-of-fold scores are written beside the summary. A
+    search term's bundle is stored apart from that of all listings.
     Returns one row: n_listings, n_sold, n_terms, cv_auc.
     """
     out_dir = new_run_dir(spark, "train_sale_model", tables_dir)
-    parse.quarantined_pages(pages(spark, tables_dir)).write.parquet(out_dir + "/quarantined_pages")
-    clean = _clean_once(spark, tables_dir, out_dir)
+    parse.quarantined_pages(pages(spark, tables_dir, search_term)).write.parquet(out_dir + "/quarantined_pages")
+    clean = _clean_once(spark, tables_dir, out_dir, search_term)
     model = M.fit_sale_model(clean, *TRAIN_BAND)
-    bundle = M.save_bundle(model, model_store(spark, tables_dir))
+    bundle = _save(spark, tables_dir, model, search_term)
     terms = M.bundle_lexicon(model)
     top = M.top_features(M.feature_importances(model))
     top.write.parquet(out_dir + "/top_features")
     for row in top.orderBy("rank").collect():
         log.info("feature %2d %-24s %.4f", row["rank"], row["feature"], row["importance"])
     oof = M.out_of_fold_scores(clean, terms, k=N_FOLDS, parallelism=FIT_PARALLELISM)
-    oof = spark.read.parquet(M.save_table_version(oof, _oof_store(spark, tables_dir, N_FOLDS)))
+    oof_store = _oof_store(spark, tables_dir, N_FOLDS) + _term_suffix(search_term)
+    oof = spark.read.parquet(M.save_table_version(oof, oof_store))
     aucs = ev.roc_auc(oof)
     summary = clean.agg(
         F.count(F.lit(1)).alias("n_listings"), F.count_if("sold_ind").alias("n_sold")
@@ -101,6 +130,12 @@ def train_sale_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result
 
 
+def train_keyword_model(spark: SparkSession, tables_dir: str, search_term: str = "fountain+pen") -> DataFrame:
+    """The train mode on the pages of one search term: search_term and the summary of :func:`train_sale_model`."""
+    summary = train_sale_model(spark, tables_dir, search_term)
+    return summary.select(F.lit(search_term).alias("search_term"), "*")
+
+
 def train_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the 150-tree classifier on the assembled features; one row per tree.
 
@@ -130,9 +165,9 @@ def save_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Restore the newest bundle (training one first if none exists) and describe it."""
-    model = sale_model(spark, tables_dir)
-    return _bundle_summary(spark, model, M.latest_bundle_path(spark, model_store(spark, tables_dir)))
+    """Restore the newest bundle and describe it; raises BundleNotFound when none was trained."""
+    path = M.latest_bundle_path(spark, bundle_store(spark, tables_dir))
+    return _bundle_summary(spark, PipelineModel.load(path), path)
 
 
 def feature_importances(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,7 +181,7 @@ def top_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _oof_store(spark: SparkSession, tables_dir: str, k: int) -> str:
-    return model_store(spark, tables_dir, f"out_of_fold_scores_k{k}")
+    return _present_store(spark, tables_dir, f"out_of_fold_scores_k{k}")
 
 
 def _oof(spark: SparkSession, tables_dir: str, k: int) -> DataFrame:
@@ -206,11 +241,13 @@ def score_requests_with_bundle(spark: SparkSession, requests: DataFrame, store:
 
 
 def score_ad_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The score mode over every submitted ad: probability of a sale per valid request."""
-    sale_model(spark, tables_dir)
+    """The score mode over every submitted ad: probability of a sale per valid request.
+
+    Uses the newest bundle; raises BundleNotFound when none was trained.
+    """
     out_dir = new_run_dir(spark, "score_ad_requests", tables_dir)
     requests = read_score_requests(spark, tables_dir)
-    return score_requests_with_bundle(spark, requests, model_store(spark, tables_dir), out_dir)
+    return score_requests_with_bundle(spark, requests, bundle_store(spark, tables_dir), out_dir)
 
 
 # ---------------------------------------------------------------- time split
@@ -224,7 +261,7 @@ def _time_sides(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFr
 
 def _holdout_model(spark: SparkSession, tables_dir: str) -> PipelineModel:
     """The model of the training side (pages before the boundary), trained once and kept."""
-    store = model_store(spark, tables_dir, "holdout_model")
+    store = _present_store(spark, tables_dir, "holdout_model")
     try:
         return M.load_bundle(spark, store)
     except M.BundleNotFound:

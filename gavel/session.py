@@ -16,6 +16,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 APP_NAME = "gavel"
 
@@ -86,6 +87,21 @@ def dataset_key(tables_dir: str) -> str:
     return hashlib.sha1(path.encode("utf-8")).hexdigest()[:12]
 
 
+def table_state(spark: SparkSession, path: str) -> str:
+    """A short name for the present content of a stored table: its files' names, sizes and times.
+
+    Results that were stored for one state are not returned for another.
+    """
+    files = spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime")
+    mark = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return hashlib.sha1(str(tuple(files.agg(F.count("*"), F.sum(mark)).first())).encode()).hexdigest()[:12]
+
+
+def stream_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """Where a streaming job keeps its table and checkpoint, so that its next run goes on from there."""
+    return "/".join([shared_dir(spark), "gavel", "streams", dataset_key(tables_dir), job])
+
+
 def new_run_dir(spark: SparkSession, job: str, tables_dir: str | None = None) -> str:
     """A fresh output folder for one run of one job.
 

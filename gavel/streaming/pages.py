@@ -77,8 +77,11 @@ def ingest_stream(stream: DataFrame, table: str, checkpoint: str, available_now:
     quarantine = CommitLogTable(spark, f"{table}/quarantine", QUARANTINE)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        quarantine.write_batch(parse.quarantined_pages(batch), batch_id)
-        listings.write_batch(parse.parse_listings(batch, dedup_copies=False, on_mismatch="skip"), batch_id)
+        # Both outputs come from one parse and one look-up of the page ids.
+        fields = parse.page_fields(batch).persist()
+        quarantine.write_batch(parse.quarantine_from_fields(fields), batch_id)
+        listings.write_batch(parse.listings_from_fields(fields), batch_id)
+        fields.unpersist()
 
     fresh = stream.dropDuplicates(["page_id"])
     return _run(fresh.writeStream.foreachBatch(process), checkpoint, available_now)

@@ -35,15 +35,17 @@ class CommitLogTable:
         except AnalysisException:
             return None
 
-    def committed_batches(self) -> set[int]:
-        markers = self._markers()
-        if markers is None:
-            return set()
-        return {r["batch_id"] for r in markers.select("batch_id").distinct().collect()}
+    def is_committed(self, batch_id: int) -> bool:
+        """Whether a micro-batch has its marker; looks at no other batch's."""
+        try:
+            self.spark.read.schema("batch_id long").json(f"{self.path}/{_COMMITS}/{batch_id:020d}-*")
+            return True
+        except AnalysisException:
+            return False
 
     def write_batch(self, df: DataFrame, batch_id: int) -> bool:
         """Write one micro-batch unless it is already committed. Returns True if written."""
-        if batch_id in self.committed_batches():
+        if self.is_committed(batch_id):
             return False
         attempt = uuid.uuid4().hex[:12]
         df.select(*[f.name for f in self.schema.fields]).write.parquet(self._data_path(batch_id, attempt))

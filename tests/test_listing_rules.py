@@ -33,13 +33,13 @@ def pages_df(spark, rows):
 
 
 def test_parse_one_listing(spark):
-    html = listing_block("BMC SSX 01 Road Bike", "790.00", "30 bids")
+    html = listing_block("Zephyr 88 - Tandem No 4", "615.00", "30 bids")
     out = parse.parse_listings(pages_df(spark, [(1, "road+bicycle", 1, html)]), on_mismatch="skip").collect()
-    assert [(r.ad_title, r.n_bids, r.price, r.pos) for r in out] == [("BMC SSX 01 Road Bike", "30", "790", 0)]
+    assert [(r.ad_title, r.n_bids, r.price, r.pos) for r in out] == [("Zephyr 88 - Tandem No 4", "30", "615", 0)]
 
 
 def test_missing_bids_fail_the_strict_parse_and_are_quarantined(spark):
-    html = listing_block("BMC SSX 01 Road Bike", "790.00", None)
+    html = listing_block("Zephyr 88 - Tandem No 4", "615.00", None)
     pages = pages_df(spark, [(77, "road+bicycle", 1, html)])
     with pytest.raises(PySparkException, match="page_id=77"):
         parse.parse_listings(pages, on_mismatch="error").collect()
@@ -83,8 +83,8 @@ def raw(spark, rows):
 
 
 def test_clean_one_listing(spark):
-    out = clean.clean_listings(raw(spark, [("BMC SSX 01 Road Bike", "30", "790")])).collect()
-    assert [(r.ad_title, r.price, r.sold_ind) for r in out] == [("bmc ssx  road bike", 790, True)]
+    out = clean.clean_listings(raw(spark, [("Zephyr 88 - Tandem No 4", "30", "615")])).collect()
+    assert [(r.ad_title, r.price, r.sold_ind) for r in out] == [("zephyr   tandem no ", 615, True)]
 
 
 def test_normalisation_deletes_rather_than_replaces(spark):
@@ -118,14 +118,14 @@ def cleaned_titles(spark, titles, sold=None):
 
 
 def test_vectorise_with_the_full_band(spark):
-    clean_df = cleaned_titles(spark, ["bmc ssx  road bike"])
+    clean_df = cleaned_titles(spark, ["zephyr   tandem no "])
     lex = lexicon.select_lexicon(clean_df, 0.0, 1.0)
     terms = lexicon.collect_lexicon(lex)
-    assert terms == ["bike", "bmc", "road", "ssx"]
+    assert terms == ["no", "tandem", "zephyr"]
     row = features.vectorize_titles(clean_df, terms).collect()[0]
-    assert row.indicators == [True, True, True, True] and "ad_title" not in row.asDict()
+    assert row.indicators == [True, True, True] and "ad_title" not in row.asDict()
     arrays = features.assemble_features(clean_df, terms).collect()[0]
-    assert arrays.features == [10.0, 1.0, 1.0, 1.0, 1.0] and arrays.label == 1.0
+    assert arrays.features == [10.0, 1.0, 1.0, 1.0] and arrays.label == 1.0
 
 
 def test_band_counts_occurrences_and_matching_is_by_substring(spark):

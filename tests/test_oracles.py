@@ -34,6 +34,8 @@ CASES = [
     (reporting.truncated_price_audit, reporting.TRUNCATED_PRICE_SQL),
     (reporting.sale_rate_by_search_term, reporting.SALE_RATE_SQL),
     (reporting.term_sale_rates, reporting.TERM_SALE_RATES_SQL),
+    (reporting.term_sale_rates_by_search_term, reporting.TERM_SALE_RATES_BY_SEARCH_TERM_SQL),
+    (reporting.union_listings, reporting.UNION_LISTINGS_SQL),
     (reporting.top_selling_terms, reporting.TOP_SELLING_SQL),
     (reporting.near_duplicate_listings, reporting.NEAR_DUPLICATES_SQL),
     (reporting.build_search_requests, reporting.SEARCH_REQUESTS_SQL),

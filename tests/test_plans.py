@@ -4,7 +4,11 @@ import contextlib
 import io
 import re
 
+import pytest
+
 from gavel.operators import ordering
+from gavel.operators.model import training_partitions
+from gavel.plans import preparation
 from gavel.plans.common import cleaned
 from gavel.sources.tables import read_result_pages
 from gavel.operators import parse
@@ -39,6 +43,20 @@ def test_copies_are_removed_without_shuffling_markup(spark, small_dir):
             assert "html" not in line
 
 
+@pytest.mark.parametrize("job", ["extract_titles", "extract_bids", "extract_prices", "normalize_titles", "label_sold"])
+def test_jobs_never_shuffle_markup(spark, small_dir, job):
+    spark.catalog.clearCache()
+    text = plan_text(getattr(preparation, job)(spark, small_dir), "formatted")
+    exchanges = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", text)
+    assert exchanges and not any("html" in columns for columns in exchanges)
+
+
+def test_training_partitions_follow_the_rows():
+    assert training_partitions(5_000_000, cores=4, concurrent_fits=10) == 50
+    assert training_partitions(5_000_000, cores=1000) == 1000
+    assert training_partitions(3_000, cores=8) == 2 and training_partitions(0, cores=8) == 1
+
+
 def test_numbering_uses_no_single_task_window_over_rows(spark, small_dir):
     df = cleaned(spark, small_dir).select("page_id", "pos")
     lines = plan_text(ordering.rank_within(df, [], ["page_id", "pos"], rank_col="row_id")).splitlines()
