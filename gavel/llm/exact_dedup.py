@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavel.llm import fuse_filter
+from gavel.llm.text import id_range
 
 # Distinct texts behind one filter, on average.
 BUCKET_KEYS = 1 << 14
@@ -130,12 +131,7 @@ def exact_duplicate_groups(
     digests = spark.read.parquet(f"{folder}/digests")
     store = SnapshotStore(spark, f"{folder}/store", digests.count() // BUCKET_KEYS + 1)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    edges = digests.select(F.col("id").cast("double").alias("id")).approxQuantile(
-        "id", [i / batches for i in range(1, batches)], 0.01
-    )
-    batch = F.lit(0)
-    for edge in edges:
-        batch = batch + F.coalesce((F.col("id") > edge).cast("int"), F.lit(0))
+    batch = id_range(digests, "id", batches)
     for i in range(batches):
         store.add(digests.where(batch == i), texts)
     return digests.join(store.classes(), "digest").select(

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gavel.llm.text import BLANKS, ascii_lower
+from gavel.llm.text import BLANKS, ascii_lower, id_range
 
 FANOUT = 3
 _HASH = ["h1", "h2"]
@@ -22,9 +22,8 @@ def line_key(line: Column) -> Column:
     return ascii_lower(F.btrim(line, F.lit(BLANKS)))
 
 
-def _hash(line: Column) -> Column:
+def _hash(key: Column) -> Column:
     """128 bits of a line's key: lines with equal hashes are taken as equal."""
-    key = line_key(line)
     return F.struct(F.xxhash64(key).alias("h1"), F.xxhash64(F.lit("line"), key).alias("h2"))
 
 
@@ -101,19 +100,12 @@ def drop_repeated_lines(
     keeps it.
     """
     spark = docs.sparkSession
-    hashes = F.transform(
-        F.filter(text_lines(F.col("text")), lambda line: F.length(line_key(line)) >= min_length), _hash
-    )
-    edges = docs.select(F.col("doc_id").cast("double").alias("doc_id")).approxQuantile(
-        "doc_id", [i / batches for i in range(1, batches)], 0.01
-    )
-    batch = F.lit(0)
-    for edge in edges:
-        batch = batch + (F.col("doc_id") > edge).cast("int")
+    keys = F.transform(text_lines(F.col("text")), line_key)
+    hashes = F.transform(F.filter(keys, lambda key: F.length(key) >= min_length), _hash)
     lines = (
         docs.where(F.col("doc_id").isNotNull())
         .select("doc_id", F.explode(F.array_distinct(hashes)).alias("line"))
-        .select("doc_id", "line.h1", "line.h2", batch.alias("batch"))
+        .select("doc_id", "line.h1", "line.h2", id_range(docs, "doc_id", batches).alias("batch"))
     )
     lines.write.partitionBy("batch").parquet(f"{folder}/lines")
     schema = "doc_id long, h1 long, h2 long, batch int"
@@ -128,12 +120,9 @@ def drop_repeated_lines(
         .agg(F.collect_set(F.struct(*_HASH)).alias("_drops"))
     )
     all_lines = text_lines(F.col("text"))
-    kept = F.when(F.col("_drops").isNull(), all_lines).otherwise(
-        F.filter(
-            all_lines,
-            lambda line: (F.length(line_key(line)) < min_length) | ~F.array_contains(F.col("_drops"), _hash(line)),
-        )
-    )
+    keyed = F.transform(all_lines, lambda line: F.struct(line.alias("line"), line_key(line).alias("key")))
+    stays = lambda x: (F.length(x["key"]) < min_length) | ~F.array_contains(F.col("_drops"), _hash(x["key"]))
+    kept = F.when(F.col("_drops").isNull(), all_lines).otherwise(F.filter(keyed, stays)["line"])
     return (
         docs.join(drops.hint("shuffle_hash"), "doc_id", "left")
         .withColumns({"_kept": kept, "_n_lines": F.size(all_lines).cast("long")})

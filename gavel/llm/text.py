@@ -1,10 +1,10 @@
-"""Column expressions that several document operators share."""
+"""Expressions that several document operators share."""
 
 from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The ASCII white space that separates words and surrounds lines: space, tab to carriage return.
@@ -14,3 +14,16 @@ BLANKS = " \t\n\x0b\x0c\r"
 def ascii_lower(text: Column) -> Column:
     """A-Z lower-cased; other letters stay."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def id_range(rows: DataFrame, id_col: str, ranges: int) -> Column:
+    """The number (from 0) of a row's id range, where ``ranges`` ranges of ascending ids hold about as many rows each.
+
+    Rows without an id fall in range 0.
+    """
+    number = F.lit(0)
+    if ranges > 1:
+        at = F.percentile_approx(id_col, [i / ranges for i in range(1, ranges)], 1000)
+        for edge in rows.agg(at).first()[0] or []:
+            number = number + F.coalesce((F.col(id_col) > edge).cast("int"), F.lit(0))
+    return number
