@@ -24,7 +24,7 @@ from gavel.llm.tokens import encoder, slices_by_bytes
 from gavel.llm.word_packing import pack, unpack
 
 # Bytes of text behind one page.
-PAGE_BYTES = 4 << 20
+PAGE_BYTES = 8 << 20
 _PAGE = "part int, page int, first_id long, n_ids long, doc_ids array<{id}>, n_tokens array<int>, words binary, block_words binary, escapes binary"
 
 

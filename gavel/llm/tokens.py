@@ -11,6 +11,7 @@ equals the library's for the whole text.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -24,8 +25,8 @@ from tokenizers import Tokenizer
 
 # Bytes of distinct pieces handed to the library in one call.
 ENCODE_BYTES = 1 << 20
-# Encoded pieces a worker remembers between batches; about 150 bytes each.
-REMEMBERED_PIECES = 600_000
+# Encoded pieces a worker remembers between batches; about 200 bytes each.
+REMEMBERED_PIECES = 1_000_000
 
 
 def _opens_piece() -> np.ndarray:
@@ -50,12 +51,13 @@ _LETTER = ((_BYTE | 0x20) >= ord("a")) & ((_BYTE | 0x20) <= ord("z"))
 _PUNCTUATION = np.isin(_BYTE, np.frombuffer(b"!\"#$%&'()*+,-./:;=?@[\\]^_`{}~", np.uint8))
 
 
-def _byte_alphabet() -> dict[int, str]:
+def _byte_alphabet() -> np.ndarray:
     """Byte-level BPE's printable stand-ins: bytes outside the printable ranges count up from U+0100."""
     shown = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
     hidden = [b for b in range(256) if b not in shown]
-    table = {b: chr(0x100 + i) for i, b in enumerate(hidden)}
-    del table[ord("\n")]  # joins the pieces
+    table = np.arange(256, dtype="<u4")
+    table[hidden] = 0x100 + np.arange(len(hidden))
+    table[ord("\n")] = ord("\n")  # joins the pieces
     return table
 
 
@@ -81,14 +83,24 @@ class PieceEncoder:
         self.tokenizer.no_padding()
         # Without a normalizer, a word of letters goes to the merges as it is.
         self._plain = self.tokenizer.normalizer is None
-        self._known: dict[str, tuple[int, ...]] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start anew: a number for each piece met, and by that number where its ids lie in one array."""
+        self._known: dict[str, int] = {}
+        self._ids, self._ends = array("I"), array("q", [0])
+
+    def _remember(self, pieces: list[str], coded: list[list[int]]) -> None:
+        self._known.update(zip(pieces, range(len(self._known), len(self._known) + len(pieces))))
+        self._ends.frombytes((len(self._ids) + np.cumsum([len(c) for c in coded], dtype=np.int64)).tobytes())
+        self._ids.extend(chain.from_iterable(coded))
 
     def _words(self, pieces: list[str]) -> None:
         """Encode pieces that are one word of letters, with or without the space before it."""
-        shown = "\n".join(pieces).encode().decode("latin-1").translate(_BYTE_ALPHABET)
+        raw = np.frombuffer("\n".join(pieces).encode(), dtype=np.uint8)
+        shown = _BYTE_ALPHABET[raw].tobytes().decode("utf-32-le").split("\n")
         tokenize = self.tokenizer.model.tokenize
-        for piece, word in zip(pieces, shown.split("\n"), strict=True):
-            self._known[piece] = tuple([t.id for t in tokenize(word)])
+        self._remember(pieces, [[t.id for t in tokenize(word)] for word in shown])
 
     def _others(self, pieces: list[str]) -> None:
         """Encode any pieces, in calls balanced by their size."""
@@ -97,24 +109,26 @@ class PieceEncoder:
             size += len(piece)
             if size >= ENCODE_BYTES or i + 1 == len(pieces):
                 part = pieces[start : i + 1]
-                for p, e in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                    self._known[p] = tuple(e.ids)
+                coded = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
+                self._remember(part, [e.ids for e in coded])
                 start, size = i + 1, 0
 
-    def _encode_distinct(self, pieces: list[str]) -> list[tuple[int, ...]]:
+    def _encode_distinct(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All ids remembered, and where those of each piece start and end among them."""
+        if len(self._known) > REMEMBERED_PIECES:
+            self._forget()
         known = self._known
-        if len(known) > REMEMBERED_PIECES:
-            known.clear()
         words, others = [], []
-        for p in pieces:
-            if p not in known:
-                is_word = self._plain and (p.isalpha() or (p[0] == " " and p[1:].isalpha()))
-                (words if is_word else others).append(p)
+        for p in [p for p in pieces if p not in known]:
+            is_word = self._plain and (p.isalpha() or (p[0] == " " and p[1:].isalpha()))
+            (words if is_word else others).append(p)
         if words:
             self._words(words)
         if others:
             self._others(others)
-        return [known[p] for p in pieces]
+        number = np.fromiter(map(known.__getitem__, pieces), np.int64, len(pieces))
+        ends = np.array(self._ends)
+        return np.array(self._ids, dtype=np.uint32), ends[number], ends[number + 1]
 
     def _pieces(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         """Every piece of every text as a dictionary array, and the number of pieces per text."""
@@ -142,24 +156,21 @@ class PieceEncoder:
         pieces, n_pieces = self._pieces(texts)
         if not len(pieces):
             return np.zeros(0, np.uint32), np.zeros(len(texts), np.int64)
-        coded = self._encode_distinct(pieces.dictionary.to_pylist())
-        sizes = np.fromiter(map(len, coded), np.int64, len(coded))
-        pool = np.fromiter(chain.from_iterable(coded), np.uint32, sizes.sum())
-        first = np.cumsum(sizes) - sizes
+        pool, first, last = self._encode_distinct(pieces.dictionary.to_pylist())
         which = pieces.indices.to_numpy()
-        per_piece = sizes[which]
+        per_piece = (last - first)[which]
         at = np.cumsum(per_piece)
-        ids = pool[np.repeat(first[which] - (at - per_piece), per_piece) + np.arange(at[-1] if len(at) else 0)]
-        return ids, _sums(per_piece, n_pieces)
+        source = np.repeat(first[which] - (at - per_piece), per_piece)
+        source += np.arange(len(source))
+        return pool[source], _sums(per_piece, n_pieces)
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of ids of each text (null: none)."""
         pieces, n_pieces = self._pieces(texts)
         if not len(pieces):
             return np.zeros(len(texts), np.int64)
-        coded = self._encode_distinct(pieces.dictionary.to_pylist())
-        sizes = np.fromiter(map(len, coded), np.int64, len(coded))
-        return _sums(sizes[pieces.indices.to_numpy()], n_pieces)
+        _, first, last = self._encode_distinct(pieces.dictionary.to_pylist())
+        return _sums((last - first)[pieces.indices.to_numpy()], n_pieces)
 
 
 def slices_by_bytes(batch: pa.RecordBatch, text_col: str, limit: int) -> Iterator[pa.RecordBatch]:

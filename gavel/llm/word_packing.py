@@ -24,15 +24,18 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     grid[: len(ids)] = ids
     escapes = grid[grid >= ESCAPE]
     grid = np.minimum(grid, ESCAPE).reshape(n_blocks, BLOCK)
-    column = np.arange(BLOCK, dtype=np.int16)
 
     # The densest selector that can start at each id; behind a block's end everything fits.
     choice = np.full(grid.shape, len(SELECTORS) - 1, dtype=np.int8)
     for s in range(len(SELECTORS) - 2, -1, -1):
         count, width = SELECTORS[s]
-        too_wide = np.where(grid >= (1 << width) - 1, column, np.int16(BLOCK + 60))
-        next_wide = np.minimum.accumulate(too_wide[:, ::-1], axis=1)[:, ::-1]
-        choice[next_wide - column >= count] = s
+        fits = grid < (1 << width) - 1
+        run = 1
+        while run < count:  # from runs of this length to up to twice as long ones
+            step = min(run, count - run)
+            fits[:, :-step] &= fits[:, step:]
+            run += step
+        choice[fits] = s
 
     counts = np.array([c for c, _ in SELECTORS])
     chosen = np.full(grid.shape, -1, dtype=np.int8)
