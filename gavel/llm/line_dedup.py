@@ -86,7 +86,7 @@ class LineIndex:
 
 
 def drop_repeated_lines(
-    docs: DataFrame, folder: str, min_length: int = 40, min_docs: int = 5, batches: int = 4
+    docs: DataFrame, folder: str, min_length: int = 40, min_docs: int = 5, batches: int = 3
 ) -> DataFrame:
     """The rows of ``docs`` with ``text`` rid of repeated lines, and ``_n_lines``, ``_n_dropped``.
 
