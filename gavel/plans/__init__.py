@@ -2,6 +2,6 @@
 
 `preparation` (parsing, cleaning, title words), `reporting` (per-term and
 per-word reports, watch list, requests), `evaluation` (folds and ROC on a
-stand-in score), `training` (train and score modes, cross-validation),
-`term_models` (one model per search term) and `streams` (streaming and merge).
+stand-in score), `training` (train and score modes, cross-validation) and
+`streams` (streaming and merge).
 """
