@@ -76,34 +76,36 @@ def stand_in_scores(clean: DataFrame, k: int = 3) -> DataFrame:
     score = (1000 - price + 500 if the title contains 'new') / 1500; label is
     the sold flag as 0/1; folds as in :func:`stratified_folds`.
     """
-    folded = stratified_folds(clean, k=k)
     bonus = F.when(F.col("ad_title").contains("new"), F.lit(500)).otherwise(F.lit(0))
-    return folded.select(
-        "page_id",
-        "pos",
-        "fold",
-        F.col("sold_ind").cast("int").alias("label"),
-        ((F.lit(1000) - F.col("price") + bonus).cast("double") / F.lit(1500.0)).alias("score"),
-    )
+    score = (F.lit(1000) - F.col("price") + bonus).cast("double") / F.lit(1500.0)
+    # Scored first, so that ranking the rows for their folds moves no titles.
+    folded = stratified_folds(clean.select("page_id", "pos", "sold_ind", score.alias("score")), k=k)
+    return folded.select("page_id", "pos", "fold", F.col("sold_ind").cast("int").alias("label"), "score")
 
 
 def roc_points(scores: DataFrame, by: str = "fold", label: str = "label", score: str = "score") -> DataFrame:
+    """:func:`roc_points_of_counts` for rows that each have a 0/1 label."""
+    y = F.col(label).cast("long")
+    return roc_points_of_counts(
+        scores.select(F.col(by).alias("fold"), F.col(score).alias("score"), y.alias("pos"), (1 - y).alias("neg"))
+    )
+
+
+def roc_points_of_counts(counts: DataFrame) -> DataFrame:
     """One row per (fold, distinct score), highest score first, with running counts.
 
+    ``counts``: fold, score, pos and neg, the rows of each class; scores may repeat.
     Columns: fold, rank (0-based), threshold, pos, neg (rows at this score),
     tp, fp (rows scoring at least this), n_pos, n_neg (fold totals).
     """
-    collapsed = scores.groupBy(by, score).agg(
-        F.sum(F.col(label).cast("long")).alias("pos"),
-        F.sum(1 - F.col(label).cast("long")).alias("neg"),
-    )
+    collapsed = counts.groupBy("fold", "score").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
     totals = running_totals(
-        collapsed, [by], [F.desc(score)], {"pos": F.col("pos"), "neg": F.col("neg")}, rank_col="rank"
+        collapsed, ["fold"], [F.desc("score")], {"pos": F.col("pos"), "neg": F.col("neg")}, rank_col="rank"
     )
     return totals.select(
-        F.col(by).alias("fold"),
+        "fold",
         "rank",
-        F.col(score).alias("threshold"),
+        F.col("score").alias("threshold"),
         "pos",
         "neg",
         F.col("cum_pos").alias("tp"),
@@ -287,21 +289,22 @@ def roc_report(curve: DataFrame, aucs: DataFrame, mean_curve: DataFrame, mean_au
 
 
 def approx_roc_auc(
-    scores: DataFrame, by: str = "fold", label: str = "label", score: str = "score", n_bins: int = 1 << 17
+    scores: DataFrame, by: str = "fold", label: str = "label", score: str = "score", steps: int = 8192
 ) -> DataFrame:
-    """Per fold AUC from scores binned on an even grid between the fold's extremes.
+    """Per fold AUC from scores in bins that widen with the distance from the fold's median.
 
-    Rows collapse to at most ``n_bins`` bins per fold in one partial
-    aggregation, and the exact pair-counting formula then runs over the bins;
-    pairs that share a bin count one half, which bounds the error by the
-    share of pairs falling in one bin. Null for a fold lacking a class.
+    A bin is about ``1 / steps`` of its distance wide, so the bulk of the scores is told
+    apart however far the extremes lie, and a fold has a few hundred thousand bins at
+    most. The exact pair-counting formula then runs over the bins; pairs that share a bin
+    count one half, which bounds the error by the share of pairs falling in one bin.
+    Null for a fold lacking a class.
     """
-    bounds = scores.groupBy(by).agg(F.min(score).alias("_lo"), F.max(score).alias("_hi"))
-    width = F.greatest(F.col("_hi") - F.col("_lo"), F.lit(1e-300))
-    binned = scores.join(F.broadcast(bounds), by).select(
-        by,
-        F.least(F.floor((F.col(score) - F.col("_lo")) / width * n_bins), F.lit(n_bins - 1)).cast("long").alias("bin"),
-        F.col(label).cast("long").alias("y"),
+    medians = scores.groupBy(by).agg(F.percentile_approx(score, 0.5).alias("_median"))
+    away = F.col(score) - F.col("_median")
+    # Scores closer than about 1e-9 count as equal.
+    place = F.signum(away) * F.log1p(F.abs(away) * 1e9) * steps
+    binned = scores.join(F.broadcast(medians), by).select(
+        by, F.floor(place).cast("long").alias("bin"), F.col(label).cast("long").alias("y")
     )
     per_bin = binned.groupBy(by, "bin").agg(F.sum("y").alias("pos"), F.sum(1 - F.col("y")).alias("neg"))
     w = Window.partitionBy(by).orderBy(F.desc("bin")).rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -1,9 +1,9 @@
 """Title features: word presence flags and the numeric feature vector.
 
 Words are chosen as whole tokens but matched as substrings ('mens' is present
-in 'womens'). The lexicon is small by construction (see
-:mod:`gavel.operators.lexicon`), so each word becomes one compiled
-``contains`` expression; all flags of a listing come from one pass over it.
+in 'womens'). The words come as a list or, straight from a lexicon table, as an array
+column (:func:`gavel.operators.lexicon.lexicon_words`); all flags of a listing come
+from one pass over it.
 """
 
 from __future__ import annotations
@@ -16,35 +16,32 @@ from pyspark.sql import functions as F
 from gavel.functions.text import normalize_title, parse_whole_dollars, price_feature
 
 
-def presence_flags(title, terms: Sequence[str]) -> Column:
+def _words(terms: Column | Sequence[str]) -> Column:
+    return terms if isinstance(terms, Column) else F.array(*map(F.lit, terms)).cast("array<string>")
+
+
+def presence_flags(title, terms: Column | Sequence[str]) -> Column:
     """array<boolean>: does the title contain each term, in lexicon order.
 
     A null title contains nothing.
     """
     t = F.coalesce(F.col(title) if isinstance(title, str) else title, F.lit(""))
-    if not terms:
-        return F.array().cast("array<boolean>")
-    return F.array(*[t.contains(F.lit(term)) for term in terms])
+    return F.transform(_words(terms), lambda term: t.contains(term))
 
 
-def feature_array(price, title, terms: Sequence[str]) -> Column:
+def feature_array(price, title, terms: Column | Sequence[str]) -> Column:
     """array<double>: price rounded to single precision, then one 0/1 per term."""
-    t = F.coalesce(F.col(title) if isinstance(title, str) else title, F.lit(""))
-    slots = [price_feature(price)] + [t.contains(F.lit(term)).cast("double") for term in terms]
-    return F.array(*slots)
+    flags = F.transform(presence_flags(title, terms), lambda present: present.cast("double"))
+    return F.concat(F.array(price_feature(price)), flags)
 
 
-def term_indicators(clean: DataFrame, terms: Sequence[str]) -> DataFrame:
+def term_indicators(clean: DataFrame, terms: Column | Sequence[str]) -> DataFrame:
     """One row per listing and lexicon word: page_id, pos, term, present."""
-    pairs = F.array(
-        *[F.struct(F.lit(term).alias("term"), F.col("ad_title").contains(F.lit(term)).alias("present")) for term in terms]
-    )
-    if not terms:
-        pairs = F.array().cast("array<struct<term:string,present:boolean>>")
-    return clean.select("page_id", "pos", F.explode(pairs).alias("p")).select("page_id", "pos", "p.term", "p.present")
+    pairs = clean.select("page_id", "pos", "ad_title", F.explode(_words(terms)).alias("term"))
+    return pairs.select("page_id", "pos", "term", F.col("ad_title").contains(F.col("term")).alias("present"))
 
 
-def vectorize_titles(clean: DataFrame, terms: Sequence[str]) -> DataFrame:
+def vectorize_titles(clean: DataFrame, terms: Column | Sequence[str]) -> DataFrame:
     """Price and label with one presence flag per lexicon word; the title is dropped."""
     return clean.select(
         "page_id", "pos", "price", "sold_ind", presence_flags("ad_title", terms).alias("indicators")
@@ -62,7 +59,7 @@ def wide_feature_table(clean: DataFrame, terms: Sequence[str]) -> DataFrame:
     return clean.select("page_id", "pos", "price", "sold_ind", *flags)
 
 
-def assemble_features(clean: DataFrame, terms: Sequence[str]) -> DataFrame:
+def assemble_features(clean: DataFrame, terms: Column | Sequence[str]) -> DataFrame:
     """Training rows: features (price, then flags, as doubles) and a 0/1 label."""
     return clean.select(
         "page_id",
@@ -101,7 +98,7 @@ def rejected_requests(requests: DataFrame) -> DataFrame:
     return requests.select("request_id", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def scoring_features(requests: DataFrame, terms: Sequence[str], normalize: bool = False) -> DataFrame:
+def scoring_features(requests: DataFrame, terms: Column | Sequence[str], normalize: bool = False) -> DataFrame:
     """Feature arrays for submitted ads from a frozen lexicon.
 
     By default words are matched against the raw title as typed, so case and

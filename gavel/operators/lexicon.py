@@ -10,25 +10,24 @@ frequency.
 Size bound: the kept words together have at least ``|lexicon| * tf_min * N``
 occurrences, which cannot exceed all tokens, so the lexicon has at most
 ``mean tokens per title / tf_min`` words whatever N is. That bound is what
-allows the lexicon to be collected and compiled into feature expressions;
-:func:`collect_lexicon` still refuses a lexicon above ``max_terms``.
+allows titles to be matched against the lexicon as one array
+(:func:`lexicon_words`). Models and wide tables hold a slot or column per word;
+they collect it, and :func:`collect_lexicon` refuses more than ``max_terms``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from gavel.functions.text import title_tokens
 from gavel.operators.ordering import rank_within
 
 DEFAULT_MAX_TERMS = 20_000
-# Below this lower band edge the kept words are numbered without a single-task window.
-WINDOW_MIN_TF = 1e-3
+# Words that approximate counts follow at once; counts are high by at most 7e-6 of all words.
+TRACKED_WORDS = 350_000
 
 
 class LexiconTooLarge(ValueError):
@@ -62,16 +61,20 @@ def select_lexicon(clean: DataFrame, tf_min: float = 0.01, tf_max: float = 0.9)
     in one query that shares the cleaning shuffle.
     """
     n_rows = clean.select(F.count(F.lit(1)).cast("double")).scalar()
-    kept = term_counts(clean).where(in_band("term_count", n_rows, tf_min, tf_max))
-    if tf_min >= WINDOW_MIN_TF:
-        order = Window.orderBy(F.desc("term_count"), F.asc("term"))
-        ranked = kept.withColumn("term_index", F.row_number().over(order) - 1)
-    else:
-        # A tiny or zero lower edge leaves the size unbounded: number the words by slices.
-        ranked = rank_within(kept, [], [F.desc("term_count"), F.asc("term")], rank_col="term_index")
+    return _numbered(term_counts(clean).where(in_band("term_count", n_rows, tf_min, tf_max)))
+
+
+def _numbered(kept: DataFrame) -> DataFrame:
+    """The kept words with their term_index. No task holds all of them: a band from 0 keeps every word."""
+    ranked = rank_within(kept, [], [F.desc("term_count"), F.asc("term")], rank_col="term_index")
     return ranked.select(F.col("term_index").cast("int"), "term", "term_count")
 
 
+def lexicon_words(lexicon: DataFrame) -> Column:
+    """The lexicon's words in term_index order, as an array for expressions over other tables."""
+    return lexicon.agg(F.array_sort(F.collect_list(F.struct("term_index", "term")))["term"]).scalar()
+
+
 def collect_lexicon(lexicon: DataFrame, max_terms: int = DEFAULT_MAX_TERMS) -> list[str]:
     """The lexicon's words in term_index order, refusing more than ``max_terms``."""
     rows = lexicon.select("term_index", "term").orderBy("term_index").limit(max_terms + 1).collect()
@@ -119,58 +122,31 @@ def lexicon_per_group(
 
 # ---------------------------------------------------------------- approximate counts
 
-_LOSSY_SCHEMA = T.StructType(
-    [
-        T.StructField("term", T.StringType()),
-        T.StructField("term_count", T.LongType()),
-        T.StructField("is_total", T.BooleanType()),
-    ]
-)
-
-
-def _lossy_partition_counts(epsilon: float):
-    def count_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals = pd.Series(dtype="int64")
-        for batch in batches:
-            totals = totals.add(batch["term"].value_counts(), fill_value=0)
-        n_tokens = int(totals.sum())
-        kept = totals[totals > epsilon * n_tokens]
-        words = pd.DataFrame({"term": kept.index.astype(object), "term_count": kept.to_numpy(), "is_total": False})
-        total = pd.DataFrame({"term": [None], "term_count": [n_tokens], "is_total": [True]})
-        yield pd.concat([words, total], ignore_index=True).astype({"term_count": "int64"})
-
-    return count_partition
-
-
-def approx_term_counts(clean: DataFrame, epsilon: float = 5e-6, min_share: float = 1e-3) -> DataFrame:
-    """Word counts that under-count by at most ``epsilon`` times all tokens.
-
-    Every task counts its own words and drops those at or below ``epsilon``
-    times its own token count before the shuffle, so the long tail of rare
-    words never crosses the network. A word loses at most that floor per task,
-    hence at most ``epsilon * T`` overall (T = all tokens). Returned are the
-    words whose estimate reaches ``min_share * T - epsilon * T``, which
-    includes every word whose exact count is at least ``min_share * T``.
+
+def approx_term_counts(clean: DataFrame, min_share: float = 1e-3) -> DataFrame:
+    """Counts of the words that make up at least ``min_share`` of all words, from a sketch.
+
+    Every task keeps one frequent-items sketch of bounded size and only sketches are
+    merged, so the long tail of rare words never crosses the network. A count is high by
+    at most 7e-6 of all words, and exact while there are fewer than ``TRACKED_WORDS``
+    different ones.
     """
     tokens = clean.select(F.explode(title_tokens("ad_title")).alias("term"))
-    partial = tokens.mapInPandas(_lossy_partition_counts(epsilon), _LOSSY_SCHEMA)
-    summed = partial.groupBy("is_total", "term").agg(F.sum("term_count").alias("term_count"))
-    total = summed.where(F.col("is_total")).select(F.sum("term_count").cast("double")).scalar()
-    words = summed.where(~F.col("is_total"))
-    return words.where(F.col("term_count") >= (F.lit(min_share) - F.lit(epsilon)) * total).select(
-        "term", F.col("term_count").cast("long")
+    sketch = tokens.agg(
+        F.expr(f"approx_top_k(term, {TRACKED_WORDS}, {TRACKED_WORDS})").alias("words"), F.count("*").alias("n_tokens")
+    )
+    words = sketch.select("n_tokens", F.inline("words"))
+    return words.where(F.col("count") >= F.lit(min_share) * F.col("n_tokens")).select(
+        F.col("item").alias("term"), F.col("count").alias("term_count")
     )
 
 
-def approx_lexicon(clean: DataFrame, tf_min: float = 0.04, tf_max: float = 0.8, epsilon: float = 5e-6) -> DataFrame:
-    """The band lexicon from lossy word counts.
+def approx_lexicon(clean: DataFrame, tf_min: float = 0.04, tf_max: float = 0.8) -> DataFrame:
+    """The band lexicon from approximate word counts.
 
-    Counts are low by at most ``epsilon * T``; with about ten tokens per title
-    that is well below N / 200, so only words within that distance of a band
-    edge can be decided differently from the exact lexicon.
+    With about ten words per title their error is well below N / 200, so only words
+    within that distance of a band edge can be decided differently from the exact lexicon.
     """
     n_rows = clean.select(F.count(F.lit(1)).cast("double")).scalar()
-    counts = approx_term_counts(clean, epsilon=epsilon, min_share=0.0)
-    kept = counts.where(in_band("term_count", n_rows, tf_min, tf_max))
-    order = Window.orderBy(F.desc("term_count"), F.asc("term"))
-    return kept.select((F.row_number().over(order) - 1).cast("int").alias("term_index"), "term", "term_count")
+    counts = approx_term_counts(clean, min_share=0.0)
+    return _numbered(counts.where(in_band("term_count", n_rows, tf_min, tf_max)))

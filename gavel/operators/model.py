@@ -343,28 +343,27 @@ def out_of_fold_scores(
 def learning_curve(model, held_out: DataFrame) -> DataFrame:
     """Held-out AUC of the first t trees of a fitted classifier, for every t.
 
-    ``held_out`` holds ``features`` (vector) and ``label``. The margin of the
-    first t trees is a weighted prefix sum of per-tree predictions, and AUC
-    depends only on the order of scores, so every t is scored from one pass.
-    Output: n_trees, auc.
+    ``held_out`` holds ``features`` (vector) and ``label``. Rows with equal features
+    score alike, so they are counted by class first. The margin of the first t trees
+    is a running sum of weighted per-tree predictions, and AUC depends only on the
+    order of scores, so every t is scored from one pass. Output: n_trees, auc.
     """
-    from gavel.operators.evaluate import roc_auc
+    from gavel.operators.evaluate import roc_auc_from_points, roc_points_of_counts
 
-    scored = held_out.select("features", "label")
+    y = F.col("label").cast("long")
+    alike = held_out.groupBy(vector_to_array("features").alias("features")).agg(
+        F.sum(y).alias("pos"), F.sum(1 - y).alias("neg")
+    )
+    scored = alike.withColumn("features", array_to_vector("features"))
     for i, tree in enumerate(model.trees):
         scored = tree.copy().setFeaturesCol("features").setPredictionCol(f"_t{i}").transform(scored)
-    weights = list(model.treeWeights)
-    contributions = F.array(*[F.col(f"_t{i}") * F.lit(float(w)) for i, w in enumerate(weights)])
-    margins = F.transform(
-        F.sequence(F.lit(1), F.lit(len(weights))),
-        lambda t: F.aggregate(F.slice(contributions, 1, t), F.lit(0.0), lambda acc, x: acc + x),
-    )
-    per_t = scored.select("label", F.posexplode(margins).alias("t", "margin")).select(
-        (F.col("t") + 1).cast("int").alias("fold"),
-        F.col("label").cast("int").alias("label"),
-        F.col("margin").alias("score"),
+    contributions = F.array(*[F.col(f"_t{i}") * F.lit(float(w)) for i, w in enumerate(model.treeWeights)])
+    # Starts with the margin of no tree.
+    margins = F.aggregate(
+        contributions, F.array(F.lit(0.0)), lambda sums, x: F.concat(sums, F.array(F.element_at(sums, -1) + x))
     )
-    return roc_auc(per_t).select(F.col("fold").alias("n_trees"), "auc")
+    per_t = scored.select("pos", "neg", F.posexplode(margins).alias("fold", "score")).where("fold > 0")
+    return roc_auc_from_points(roc_points_of_counts(per_t)).select(F.col("fold").alias("n_trees"), "auc")
 
 
 def holdout_evaluation(model: PipelineModel, train_clean: DataFrame, test_clean: DataFrame) -> DataFrame:

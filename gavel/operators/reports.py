@@ -7,11 +7,10 @@ exact strings throughout.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gavel.operators.lexicon import lexicon_words
 from gavel.operators.parse import with_fields
 
 # Thousand-separated prices: the digit run after '$</b>' continues with ',' and a digit.
@@ -58,15 +57,10 @@ def page_quality_report(pages: DataFrame) -> DataFrame:
     )
 
 
-def listings_per_term(pages: DataFrame) -> DataFrame:
-    """Per term: the number of listings parsing gives (each page once)."""
-    facts = page_facts(pages).where(F.col("aligned"))
-    return facts.groupBy("search_term").agg(F.sum("n_titles").cast("long").alias("n_raw"))
-
-
-def duplicate_listing_report(pages: DataFrame, clean: DataFrame) -> DataFrame:
-    """Per term: parsed listings, listings kept by cleaning, and the difference."""
-    raw = listings_per_term(pages).where(F.col("n_raw") > 0)
+def duplicate_listing_report(listings: DataFrame, clean: DataFrame) -> DataFrame:
+    """Per term: parsed listings (fetch copies of a page count once), those kept by cleaning, the difference."""
+    raw = listings.select("search_term", "page_id", "pos").distinct()
+    raw = raw.groupBy("search_term").agg(F.count(F.lit(1)).alias("n_raw"))
     kept = clean.groupBy("search_term").agg(F.count(F.lit(1)).alias("n_kept"))
     joined = raw.join(kept, "search_term", "left").fillna(0, ["n_kept"])
     return joined.select(
@@ -108,22 +102,17 @@ def sale_rate_by_search_term(clean: DataFrame) -> DataFrame:
     )
 
 
-def term_sale_rates(clean: DataFrame, lexicon: DataFrame, terms: Sequence[str]) -> DataFrame:
+def term_sale_rates(clean: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Per lexicon word: listings whose title contains it, how many sold, the share.
 
     Only the words present in a title leave the listing, and they are counted
     map-side before the shuffle.
     """
-    if terms:
-        present = F.array_compact(
-            F.array(*[F.when(F.col("ad_title").contains(F.lit(t)), F.lit(t)) for t in terms])
-        )
-    else:
-        present = F.array().cast("array<string>")
+    present = F.filter(lexicon_words(lexicon), lambda term: F.col("ad_title").contains(term))
     hits = clean.select(F.explode(present).alias("term"), "sold_ind")
     rates = hits.groupBy("term").agg(F.count(F.lit(1)).alias("n_listings"), F.count_if("sold_ind").alias("n_sold"))
     words = lexicon.select("term", "term_count")
-    joined = F.broadcast(words).join(rates, "term", "left").fillna(0, ["n_listings", "n_sold"])
+    joined = words.join(rates, "term", "left").fillna(0, ["n_listings", "n_sold"])
     return joined.select(
         "term",
         "term_count",

@@ -52,10 +52,6 @@ def lexicon(spark: SparkSession, tables_dir: str, band=TRAIN_BAND) -> DataFrame:
     return lexicon_ops.select_lexicon(cleaned(spark, tables_dir), *band)
 
 
-def terms(spark: SparkSession, tables_dir: str, band=TRAIN_BAND) -> list[str]:
-    return lexicon_ops.collect_lexicon(lexicon(spark, tables_dir, band))
-
-
 # DuckDB reference SQL shared by the preparation queries: distinct pages, the
 # three match lists, aligned listings, and cleaned listings. The views
 # result_pages, watch_terms and score_requests hold the stored tables.

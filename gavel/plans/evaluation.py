@@ -163,7 +163,7 @@ def mean_roc_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def roc_report_tables(scores: DataFrame, n_grid: int = N_GRID) -> DataFrame:
     """The ROC figure content for any (fold, label, score) table."""
-    points = ev.roc_points(scores).cache()
+    points = ev.roc_points(scores).checkpoint(eager=True)
     curve = ev.roc_curve_from_points(points)
     aucs = ev.roc_auc_from_points(points)
     mean = ev.mean_roc(ev.interpolate_roc(curve, n_grid), n_grid)

@@ -9,7 +9,7 @@ compares the two.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavel import schemas
@@ -294,8 +294,8 @@ WHERE term_count >= CAST(0.04 AS DOUBLE) * n AND term_count <= CAST(0.8 AS DOUBL
 # ---------------------------------------------------------------- features
 
 
-def _train_terms(clean: DataFrame) -> list[str]:
-    return lexicon_ops.collect_lexicon(lexicon_ops.select_lexicon(clean, *TRAIN_BAND))
+def _train_terms(clean: DataFrame) -> Column:
+    return lexicon_ops.lexicon_words(lexicon_ops.select_lexicon(clean, *TRAIN_BAND))
 
 
 def term_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -325,7 +325,8 @@ FROM clean c
 def wide_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Price, label and one boolean column has_<word> per lexicon word."""
     clean = cleaned_once(spark, tables_dir)
-    return feature_ops.wide_feature_table(clean, _train_terms(clean))
+    words = lexicon_ops.collect_lexicon(lexicon_ops.select_lexicon(clean, *TRAIN_BAND))
+    return feature_ops.wide_feature_table(clean, words)
 
 
 def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -360,12 +361,12 @@ SELECT CAST(term_index + 1 AS INTEGER), 'has_' || term FROM lexicon
 
 
 def approx_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Counts of the frequent words, each low by at most 5e-6 of all tokens."""
+    """Counts of the frequent words, each high by at most 7e-6 of all words."""
     return lexicon_ops.approx_term_counts(cleaned(spark, tables_dir))
 
 
 def approx_lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The training lexicon from the lossy word counts."""
+    """The training lexicon from the approximate word counts."""
     return lexicon_ops.approx_lexicon(cleaned(spark, tables_dir), *TRAIN_BAND)
 
 

@@ -8,7 +8,7 @@ from gavel.operators import clean as clean_ops
 from gavel.operators import features as feature_ops
 from gavel.operators import parse
 from gavel.operators import reports
-from gavel.operators.lexicon import collect_lexicon, lexicon_per_group, select_lexicon
+from gavel.operators.lexicon import lexicon_per_group, lexicon_words, select_lexicon
 from gavel.plans.common import (
     CLEAN_SQL,
     PAGES_SQL,
@@ -49,7 +49,10 @@ FROM fields f GROUP BY f.search_term
 
 def duplicate_listing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per term: parsed listings, listings kept after the global dedup, and removed ones."""
-    return reports.duplicate_listing_report(pages(spark, tables_dir), cleaned(spark, tables_dir))
+    ensure_checkpoint_dir(spark)
+    parsed = parse.parse_listings(pages(spark, tables_dir), dedup_copies=False, on_mismatch="skip")
+    parsed = parsed.drop("page_number", "fetched_at").checkpoint(eager=True)
+    return reports.duplicate_listing_report(parsed, clean_ops.clean_listings(parsed))
 
 
 DUPLICATE_REPORT_SQL = with_ctes(PAGES_SQL, CLEAN_SQL) + """
@@ -91,7 +94,7 @@ def term_sale_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per lexicon word: listings whose title contains it and their sale share."""
     clean = cleaned_once(spark, tables_dir)
     lex = select_lexicon(clean, *TRAIN_BAND).checkpoint(eager=True)
-    return reports.term_sale_rates(clean, lex, collect_lexicon(lex))
+    return reports.term_sale_rates(clean, lex)
 
 
 def term_sale_rates_by_search_term(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -240,14 +243,14 @@ WHERE ad_title IS NULL OR length(ad_title) = 0 OR price IS NULL
 
 def scoring_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feature arrays of valid submitted ads from the training lexicon, on the raw title."""
-    lex = collect_lexicon(lexicon(spark, tables_dir))
-    return feature_ops.scoring_features(read_score_requests(spark, tables_dir), lex, normalize=False)
+    words = lexicon_words(lexicon(spark, tables_dir))
+    return feature_ops.scoring_features(read_score_requests(spark, tables_dir), words, normalize=False)
 
 
 def scoring_features_normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feature arrays of valid submitted ads with the title normalised before matching."""
-    lex = collect_lexicon(lexicon(spark, tables_dir))
-    return feature_ops.scoring_features(read_score_requests(spark, tables_dir), lex, normalize=True)
+    words = lexicon_words(lexicon(spark, tables_dir))
+    return feature_ops.scoring_features(read_score_requests(spark, tables_dir), words, normalize=True)
 
 
 _EDGE = "'^[ \\t\\n\\r\\f\\x0B]+|[ \\t\\n\\r\\f\\x0B]+$'"
@@ -275,14 +278,16 @@ SCORING_FEATURES_NORMALIZED_SQL = _scoring_sql("regexp_replace(lower(v.ad_title)
 
 def price_band_sale_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sale share per search term and tenth of the term's price range: where the price signal lies."""
-    return reports.price_band_sale_rates(cleaned(spark, tables_dir))
+    return reports.price_band_sale_rates(cleaned_once(spark, tables_dir))
 
 
 def near_duplicate_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per term: kept listings that differ from another kept listing only in bid count."""
     raw = parse.parse_listings(pages(spark, tables_dir), dedup_copies=False, on_mismatch="skip")
     prepared = clean_ops.label_sold(clean_ops.cast_listing_numbers(clean_ops.normalize_titles(raw)))
-    return reports.near_duplicate_listings(clean_ops.dedup_listings(prepared))
+    ensure_checkpoint_dir(spark)
+    deduped = clean_ops.dedup_listings(prepared).select("search_term", "ad_title", "price")
+    return reports.near_duplicate_listings(deduped.checkpoint(eager=True))
 
 
 NEAR_DUPLICATES_SQL = with_ctes(PAGES_SQL, CLEAN_SQL) + """,

@@ -84,6 +84,15 @@ def test_area_is_the_share_of_ordered_pairs(spark, rows):
     assert ev.approx_roc_auc(df).collect()[0].auc == pytest.approx(pair_share(rows), rel=0.01)
 
 
+def test_one_extreme_score_leaves_the_approximate_area_right(spark):
+    rnd = random.Random(5)
+    scores = [rnd.randint(0, 1500) / 1500 for _ in range(3000)]
+    rows = [(0, s, int(rnd.random() < s)) for s in scores] + [(0, -1e12, 0)]
+    df = spark.createDataFrame(rows, "fold int, score double, label int")
+    exact = ev.roc_auc(df).collect()[0].auc
+    assert ev.approx_roc_auc(df).collect()[0].auc == pytest.approx(exact, rel=1e-3)
+
+
 def read_curve(points, x):
     """The resampling rule written out directly over a list of (fpr, tpr) points."""
     at = [t for f, t in points if f == x]
