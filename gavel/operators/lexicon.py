@@ -11,8 +11,7 @@ Size bound: the kept words together have at least ``|lexicon| * tf_min * N``
 occurrences, which cannot exceed all tokens, so the lexicon has at most
 ``mean tokens per title / tf_min`` words whatever N is. That bound is what
 allows titles to be matched against the lexicon as one array
-(:func:`lexicon_words`). Models and wide tables hold a slot or column per word;
-they collect it, and :func:`collect_lexicon` refuses more than ``max_terms``.
+(:func:`lexicon_words`); :func:`collect_lexicon` refuses more than ``max_terms``.
 """
 
 from __future__ import annotations
@@ -72,7 +71,7 @@ def _numbered(kept: DataFrame) -> DataFrame:
 
 def lexicon_words(lexicon: DataFrame) -> Column:
     """The lexicon's words in term_index order, as an array for expressions over other tables."""
-    return lexicon.agg(F.array_sort(F.collect_list(F.struct("term_index", "term")))["term"]).scalar()
+    return F.array(*map(F.lit, collect_lexicon(lexicon))).cast("array<string>")
 
 
 def collect_lexicon(lexicon: DataFrame, max_terms: int = DEFAULT_MAX_TERMS) -> list[str]:
