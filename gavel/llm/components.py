@@ -8,20 +8,25 @@ from pyspark.sql import functions as F
 from gavel.session import ensure_checkpoint_dir
 
 
+def _all_settled(edges: DataFrame) -> bool:
+    """Whether every id hangs on one id only, and on none that hangs on another."""
+    ends = edges.select(F.col("a").alias("id"), F.lit(1).alias("hangs")).union(edges.select("b", F.lit(0)))
+    places = ends.groupBy("id").agg(F.sum("hangs").alias("n"), F.min("hangs").alias("least"))
+    return not places.agg(F.count_if(F.expr("n > 1 or (n = 1 and least = 0)"))).first()[0]
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Columns id and component (the smallest id reachable) for every id in ``links`` (a, b).
 
     Every round hangs each id's neighbours on its smallest neighbour, first the larger
     ones, then the smaller ones, until all ids hang on the smallest id of their
-    component. The rounds grow with the logarithm of the longest path. Only the sums
-    that tell whether a round changed anything reach the driver. Links with a null end
-    are ignored.
+    component. The rounds grow with the logarithm of the longest path. Only the number of
+    ids that do not hang there yet reaches the driver. Links with a null end are ignored.
     """
     ensure_checkpoint_dir(links.sparkSession)
     edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     edges = edges.where(F.col("a") > F.col("b")).distinct().checkpoint()
-    before = None
-    while True:
+    while not _all_settled(edges):
         # Larger neighbours of each id move to its smallest neighbour, or stay with the id itself.
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("least"))
@@ -31,10 +36,6 @@ def connected_components(links: DataFrame) -> DataFrame:
         least = edges.groupBy("a").agg(F.min("b").alias("least"))
         moved = edges.join(least, "a").where(F.col("b") > F.col("least")).select(F.col("b").alias("a"), "least")
         edges = moved.union(least).distinct().toDF("a", "b").checkpoint()
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            break
-        before = now
     return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).union(
         edges.select("b", "b").distinct()
     )
