@@ -259,36 +259,37 @@ def _time_sides(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFr
     return stored.where(F.col("fetched_at") < boundary), stored.where(F.col("fetched_at") >= boundary)
 
 
-def _holdout_model(spark: SparkSession, tables_dir: str) -> PipelineModel:
-    """The model of the training side (pages before the boundary), trained once and kept."""
+def _cleaned_side(side: DataFrame) -> DataFrame:
+    return clean_ops_listings(parse.parse_listings(side, dedup_copies=False, on_mismatch="skip"))
+
+
+def _holdout_model(spark: SparkSession, tables_dir: str) -> tuple[PipelineModel, DataFrame]:
+    """The model of the pages before the boundary and their cleaned listings, made once and kept."""
     store = _present_store(spark, tables_dir, "holdout_model")
+    listings = store + "_listings"
     try:
-        return M.load_bundle(spark, store)
+        return M.load_bundle(spark, store), M.latest_table(spark, listings)
     except M.BundleNotFound:
         train_pages, _ = _time_sides(spark, tables_dir)
-        out_dir = new_run_dir(spark, "holdout_model", tables_dir)
-        clean = _materialize(
-            clean_ops_listings(parse.parse_listings(train_pages, dedup_copies=False, on_mismatch="skip")),
-            out_dir + "/clean_listings",
-            schemas.CLEAN_LISTINGS,
-        )
+        path = M.save_table_version(_cleaned_side(train_pages), listings)
+        clean = spark.read.schema(schemas.CLEAN_LISTINGS).parquet(path)
         model = M.fit_sale_model(clean, *TRAIN_BAND)
         M.save_bundle(model, store)
-        return model
+        return model, clean
 
 
 def time_split_holdout_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train on pages fetched before June 2026, measure AUC on listings fetched from June on."""
-    model = _holdout_model(spark, tables_dir)
-    train_pages, test_pages = _time_sides(spark, tables_dir)
-    train_clean = clean_ops_listings(parse.parse_listings(train_pages, dedup_copies=False, on_mismatch="skip"))
-    test_clean = clean_ops_listings(parse.parse_listings(test_pages, dedup_copies=False, on_mismatch="skip"))
+    model, train_clean = _holdout_model(spark, tables_dir)
+    _, test_pages = _time_sides(spark, tables_dir)
+    path = new_run_dir(spark, "time_split_holdout_auc", tables_dir) + "/recent_listings"
+    test_clean = _materialize(_cleaned_side(test_pages), path, schemas.CLEAN_LISTINGS)
     return M.holdout_evaluation(model, train_clean, test_clean)
 
 
 def score_recent_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score listings fetched from June 2026 on (no dedup) with the earlier pages' model."""
-    model = _holdout_model(spark, tables_dir)
+    model, _ = _holdout_model(spark, tables_dir)
     _, test_pages = _time_sides(spark, tables_dir)
     recent = parse.parse_listings(test_pages, on_mismatch="skip").withColumn("price", F.col("price").cast("long"))
     return M.score_listings(model, recent).select("page_id", "pos", "sold_probability")

@@ -40,6 +40,8 @@ QUARANTINE = T.StructType(
 )
 
 GROUP_KEY = ["ad_title", "n_bids", "price"]
+# Micro-batches between two compactions of the cleaned table.
+COMPACT_EVERY = 20
 
 
 def read_stream(
@@ -110,21 +112,31 @@ def _prepared(stream: DataFrame) -> DataFrame:
     return clean_ops.cast_listing_numbers(clean_ops.normalize_titles(raw))
 
 
-def clean_stream(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True):
+def _first_of_groups(rows: DataFrame) -> DataFrame:
+    """The listing with the smallest key of every group."""
+    groups = rows.groupBy(*GROUP_KEY).agg(F.min(F.struct("page_id", "pos", "search_term")).alias("k"))
+    return groups.select(*GROUP_KEY, "k.page_id", "k.pos", "k.search_term")
+
+
+def clean_stream(
+    stream: DataFrame, table: str, checkpoint: str, available_now: bool = True, compact_every: int = COMPACT_EVERY
+):
     """Keep, per (normalised title, bid count, price), the listing with the smallest key.
 
     A streaming aggregation holds the current representative of every group;
     each micro-batch upserts the groups it touched. Representatives only ever
     move to a smaller key, so the table's current row of a group is the
-    smallest one written for it.
+    smallest one written for it. Every ``compact_every`` batches the table is
+    compacted to one row a group.
     """
     spark = stream.sparkSession
     sink = CommitLogTable(spark, table, CLEAN_STATE)
-    groups = _prepared(stream).groupBy(*GROUP_KEY).agg(F.min(F.struct("page_id", "pos", "search_term")).alias("k"))
-    updates = groups.select(*GROUP_KEY, "k.page_id", "k.pos", "k.search_term")
+    updates = _first_of_groups(_prepared(stream))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         sink.write_batch(batch, batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            sink.compact(_first_of_groups, batch_id)
 
     return _run(updates.writeStream.outputMode("update").foreachBatch(process), checkpoint, available_now)
 
@@ -132,9 +144,8 @@ def clean_stream(stream: DataFrame, table: str, checkpoint: str, available_now:
 def read_clean(spark: SparkSession, table: str) -> DataFrame:
     """The cleaned listings table: the current representative of every group."""
     rows = CommitLogTable(spark, table, CLEAN_STATE).read()
-    current = rows.groupBy(*GROUP_KEY).agg(F.min(F.struct("page_id", "pos", "search_term")).alias("k"))
-    return current.select(
-        "k.page_id", "k.pos", "k.search_term", "ad_title", "price", (F.col("n_bids") != 0).alias("sold_ind")
+    return _first_of_groups(rows).select(
+        "page_id", "pos", "search_term", "ad_title", "price", (F.col("n_bids") != 0).alias("sold_ind")
     )
 
 

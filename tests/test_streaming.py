@@ -70,6 +70,21 @@ def test_replayed_batch_writes_nothing(spark, arrival):
     assert sink.read().count() == rows.count()
 
 
+def test_cleaned_table_is_compacted_and_goes_on(spark, small_dir, arrival):
+    root, src, _ = arrival
+    table, ckpt = os.path.join(root, "compacted"), os.path.join(root, "ck-compacted")
+    for part in (1, 2, 3):
+        _deliver(root, src, part)
+        streaming.clean_stream(_stream(spark, src), table, ckpt, compact_every=2)
+    rows = streaming.CommitLogTable(spark, table, streaming.CLEAN_STATE).read()
+    # One snapshot of the first two batches, and the third batch after it.
+    assert {r["_batch"] for r in rows.select("_batch").distinct().collect()} == {1, 2}
+    before = rows.where("_batch = 1")
+    assert before.count() == before.select(*streaming.GROUP_KEY).distinct().count()
+    want = cleaned(spark, small_dir).select(*schemas.CLEAN_COLUMNS)
+    assert canonical(streaming.read_clean(spark, table).collect()) == canonical(want.collect())
+
+
 def test_clean_and_word_count_streams_match_batch(spark, small_dir, arrival):
     root, src, _ = arrival
     for part in (1, 2, 3):
