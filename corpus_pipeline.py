@@ -14,7 +14,7 @@ from gavel.llm.line_dedup import drop_repeated_lines
 from gavel.llm.mixing import sample_to_targets
 from gavel.llm.near_dedup import near_duplicate_groups
 from gavel.llm.packing import pack_documents
-from gavel.llm.queries import BYTE_VOCABULARY, MIX_POWERS
+from gavel.llm.queries import BYTE_VOCABULARY, MIX_KEEP, MIX_POWERS
 from gavel.llm.tokens import share_tokenizer
 from gavel.session import new_run_dir
 
@@ -43,7 +43,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Sample documents so that no source, language or topic drowns the others."""
-    return sample_to_targets(docs, MIX_POWERS).where("_sampled").select(docs.columns)
+    return sample_to_targets(docs, MIX_POWERS, keep=MIX_KEEP).where("_sampled").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -27,6 +27,8 @@ BYTE_VOCABULARY = "byte_bpe_50k.json"
 WORD_VOCABULARY = "word_bpe_49k.json"
 # Exponents on the present token shares of each margin: large sources and languages shrink a little.
 MIX_POWERS = {"source": 0.8, "lang": 0.8, "_topic": 1.0}
+# Share of all tokens that a mixed sample holds, whatever the size and the sources of the corpus.
+MIX_KEEP = 0.7
 HOST_RULES = [
     ("com", "/", "allow"),
     ("example.com", "/en/", "block"),
@@ -42,7 +44,7 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def mixture_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's cell, estimated tokens, sampling probability and whether it is drawn."""
-    drawn = sample_to_targets(_table(spark, tables_dir, "documents"), MIX_POWERS)
+    drawn = sample_to_targets(_table(spark, tables_dir, "documents"), MIX_POWERS, keep=MIX_KEEP)
     return drawn.select(
         "doc_id",
         "source",

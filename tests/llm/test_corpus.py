@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from gavel.llm.language import fit_languages, held_out, identify_languages
 from gavel.llm.mixing import sample_to_targets
+from gavel.llm.queries import MIX_KEEP, MIX_POWERS
 from gavel.llm.url_rules import judge_urls
 from gavel.llm.vector_search import top_matches
 
@@ -50,6 +51,19 @@ def test_mixing_meets_the_targets(spark):
     assert sample_to_targets(_mix(spark).limit(0), {"source": 0.5}).count() == 0
 
 
+def test_a_tiny_source_hardly_changes_the_share_kept(spark):
+    docs = _mix(spark, 3000)
+    stray = spark.createDataFrame([(10**6, "one", "stray", "l", 9)], docs.schema)
+    kept = F.sum(F.col("_tokens") * F.col("_probability")) / F.sum("_tokens")
+    for rows in (docs, docs.union(stray)):
+        drawn = corpus_pipeline.mix_sources(spark, rows, "")
+        assert abs(drawn.count() / rows.count() - MIX_KEEP) < 0.05
+        chances = sample_to_targets(rows, MIX_POWERS, keep=MIX_KEEP).cache()
+        assert abs(chances.agg(kept).first()[0] - MIX_KEEP) < 1e-6
+    assert chances.where("source = 'stray'").first()["_probability"] == 1
+    assert sample_to_targets(docs, MIX_POWERS, keep=1.0).agg(F.min("_probability")).first()[0] > 1 - 1e-9
+
+
 def test_vector_search_equals_brute_force(spark):
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=(300, 12)).round(1)
