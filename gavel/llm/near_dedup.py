@@ -7,10 +7,11 @@ places have, by the pigeonhole principle, a chunk with at most one difference, s
 share a key. At the default similarity of 0.75 signatures differ in 16 of 64 places on
 average, and in more than ``MAX_DISTANCE`` with a probability below one in 10,000.
 
-The work within a key stays linear: its members are compared with the smallest id there.
-Members close to it form families; links between the members are then confirmed on the
-full shingle sets, first along those comparisons, and for documents that stay apart from
-the bulk of their family against every close member, in blocks of bounded size.
+The members of a key are compared with the smallest id there; those far from it are
+compared with all members, in blocks of bounded size that return only as many close pairs
+as connect what is close. Documents joined by close pairs form families; links between the
+members are then confirmed on the full shingle sets, first along those pairs, and for
+documents that stay apart from the bulk of their family against every close member.
 """
 
 from __future__ import annotations
@@ -31,8 +32,9 @@ CHUNK = 4
 MAX_DISTANCE = 2 * (POSITIONS // CHUNK) - 1
 # Bytes of text whose shingles are held at once.
 BATCH_BYTES = 4 << 20
-# Documents on either side of a block of comparisons.
+# Documents on either side of a block of comparisons, with their shingles and by signatures alone.
 BLOCK = 256
+SIGNATURE_BLOCK = 4096
 # Ids sent to every task up to this many, about 16 MB; more are matched by a shuffle.
 BROADCAST_IDS = 1_000_000
 _FACTORS = np.random.default_rng(20_240_602).integers(0, 1 << 64, POSITIONS, dtype=np.uint64) | np.uint64(1)
@@ -83,14 +85,35 @@ def _index_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _distances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The pairs whose signatures differ in at most ``MAX_DISTANCE`` places."""
+def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each pair, whether the signatures differ in at most ``MAX_DISTANCE`` places."""
     for batch in batches:
         a, b = (
             np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, POSITIONS) for c in ("sa", "sb")
         )
         close = (a != b).sum(axis=1) <= MAX_DISTANCE
-        yield batch.select(["a", "b"]).filter(pa.array(close))
+        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(close)], ["a", "b", "close"])
+
+
+def _close_in_block(block: pa.Table) -> pa.Table:
+    """Close pairs of a probe and a member, as few as connect all that close pairs of the block connect."""
+    ids, probe = block.column("id").to_numpy(), block.column("probe").to_numpy()
+    signatures = np.frombuffer(b"".join(block.column("signature").to_pylist()), np.uint16).reshape(-1, POSITIONS)
+    distinct, place = np.unique(ids, return_inverse=True)
+    group = np.arange(len(distinct))
+    members, theirs = place[~probe], np.ascontiguousarray(signatures[~probe].T)
+    found_a, found_b = [], []
+    for i in np.flatnonzero(probe):
+        own = group[place[i]]
+        apart = np.flatnonzero(group[members] != own)
+        differ = (theirs[:, apart] != signatures[i][:, None]).sum(axis=0, dtype=np.uint8)
+        near = members[apart[differ <= MAX_DISTANCE]]
+        joined, first = np.unique(group[near], return_index=True)
+        if len(joined):
+            found_a += [ids[i]] * len(joined)
+            found_b += distinct[near[first]].tolist()
+            group[np.isin(group, joined)] = own
+    return pa.table({"a": pa.array(found_a, pa.int64()), "b": pa.array(found_b, pa.int64())})
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,14 +154,49 @@ def _links_in_block(percent: int):
     return links
 
 
-def _close_pairs(sets: DataFrame) -> DataFrame:
-    """Pairs (a, b) of a signature and the smallest id under one of its keys, if they are close."""
+def _in_blocks(members: DataFrame, group: str, size: int) -> DataFrame:
+    """Deal each group's strays and members into blocks (``group``, i, j) where every stray meets every member.
+
+    ``members``: ``group``, id, stray, n_members, n_strays (of the group) and more. A
+    block has up to about ``size`` rows with ``probe``, the strays, and as many without.
+    """
+    blocks = lambda n: F.ceil(F.col(n) / size).cast("int")
+    own = lambda n: F.pmod(F.xxhash64("id"), blocks(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), blocks(n) - 1))
+    as_member = members.withColumns({"probe": F.lit(False), "j": own("n_members")}).withColumn("i", every("n_strays"))
+    as_stray = members.where("stray").withColumns({"probe": F.lit(True), "i": own("n_strays")})
+    dealt = as_member.unionByName(as_stray.withColumn("j", every("n_members")))
+    return dealt.drop("stray", "n_members", "n_strays").groupBy(group, "i", "j")
+
+
+def _close_pairs(sets: DataFrame, folder: str) -> DataFrame:
+    """Close pairs (a, b) of signatures that connect all signatures with a key in common that are close."""
+    spark = sets.sparkSession
     keys = sets.select("id", "signature").mapInArrow(_index_keys, "key long, id long")
-    shared = keys.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("last")).where("a < last")
-    pairs = keys.join(shared, "key").where("id > a").select("a", F.col("id").alias("b")).distinct()
+    member = F.xxhash64("id")
+    same_members = {"n": F.count("*"), "x": F.bit_xor(member), "y": F.sum(F.shiftright(member, 28))}
+    shared = keys.groupBy("key").agg(
+        F.min("id").alias("a"), F.max("id").alias("last"), *(v.alias(k) for k, v in same_members.items())
+    )
+    # Of the keys with the same members one is enough.
+    shared = shared.where("a < last").groupBy("a", "last", *same_members).agg(F.min("key").alias("key"))
+    keys.join(shared.select("key", "a"), "key").write.parquet(f"{folder}/shared_keys")
+    members = spark.read.parquet(f"{folder}/shared_keys")
+
     left = sets.select(F.col("id").alias("a"), F.col("signature").alias("sa"))
     right = sets.select(F.col("id").alias("b"), F.col("signature").alias("sb"))
-    return pairs.join(left, "a").join(right, "b").mapInArrow(_distances, "a long, b long").distinct()
+    pairs = members.where("id > a").select("a", F.col("id").alias("b")).distinct().join(left, "a").join(right, "b")
+    pairs.mapInArrow(_compared, "a long, b long, close boolean").write.parquet(f"{folder}/compared")
+    compared = spark.read.parquet(f"{folder}/compared")
+
+    far = compared.where("not close").select("a", F.col("b").alias("id"), F.lit(True).alias("stray")).distinct()
+    members = members.join(far, ["a", "id"], "left").withColumn("stray", F.col("stray").isNotNull())
+    sizes = members.groupBy("key").agg(F.count("*").alias("n_members"), F.count_if("stray").alias("n_strays"))
+    # A lone stray beside the smallest id has met every member.
+    sizes = sizes.where("n_strays > 0 and n_members > 2")
+    members = members.drop("a").join(sizes, "key").join(sets.select("id", "signature"), "id")
+    more = _in_blocks(members, "key", SIGNATURE_BLOCK).applyInArrow(_close_in_block, "a long, b long")
+    return compared.where("close").select("a", "b").union(more).distinct()
 
 
 def _links_of_strays(members: DataFrame, percent: int) -> DataFrame:
@@ -153,19 +211,9 @@ def _links_of_strays(members: DataFrame, percent: int) -> DataFrame:
     families = parts.groupBy("family").agg(
         F.sum("n").alias("n_members"), F.max_by("part", F.struct("n", "part")).alias("bulk"), F.max("n").alias("n_bulk")
     )
-    families = families.where("n_members > n_bulk")
-    blocks = lambda n: F.ceil(F.col(n) / BLOCK).cast("int")
-    mine = members.join(families, "family").withColumns(
-        {"member_blocks": blocks("n_members"), "stray_blocks": F.ceil((F.col("n_members") - F.col("n_bulk")) / BLOCK).cast("int")}
-    )
-    own = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
-    columns = ["family", "i", "j", "id", "part", "probe", "signature", "shingles"]
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    as_member = mine.withColumns({"probe": F.lit(False), "j": own("member_blocks")}).withColumn("i", every("stray_blocks"))
-    strays = mine.where(F.col("part") != F.col("bulk"))
-    as_stray = strays.withColumns({"probe": F.lit(True), "i": own("stray_blocks")}).withColumn("j", every("member_blocks"))
-    cells = as_member.select(columns).unionByName(as_stray.select(columns))
-    return cells.groupBy("family", "i", "j").applyInArrow(_links_in_block(percent), "a long, b long")
+    families = families.where("n_members > n_bulk").withColumn("n_strays", F.col("n_members") - F.col("n_bulk"))
+    mine = members.join(families, "family").withColumn("stray", F.col("part") != F.col("bulk")).drop("bulk", "n_bulk")
+    return _in_blocks(mine, "family", BLOCK).applyInArrow(_links_in_block(percent), "a long, b long")
 
 
 def near_duplicate_groups(
@@ -193,7 +241,7 @@ def near_duplicate_groups(
     first.join(known, ["id", *same_set]).dropDuplicates(["id", *same_set]).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
 
-    pairs = _close_pairs(sets)
+    pairs = _close_pairs(sets, folder)
     pairs.write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
     families = connected_components(pairs).withColumnRenamed("component", "family")

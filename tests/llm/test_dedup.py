@@ -12,7 +12,7 @@ from gavel.llm import fuse_filter
 from gavel.llm.components import connected_components
 from gavel.llm.exact_dedup import exact_duplicate_groups
 from gavel.llm.line_dedup import drop_repeated_lines
-from gavel.llm.near_dedup import near_duplicate_groups
+from gavel.llm.near_dedup import CHUNK, POSITIONS, _close_pairs, near_duplicate_groups
 
 SCHEMA = "doc_id long, text string, id int, batch string, component long, keeper int"
 
@@ -72,6 +72,21 @@ def test_exact_duplicates(spark, tmp_path, batches):
     assert [tuple(r) for r in got] == want
 
 
+def test_close_signatures_meet_behind_smaller_ids(spark, tmp_path):
+    rng = np.random.default_rng(3)
+    twin = rng.integers(0, 1 << 16, POSITIONS, dtype=np.uint16)
+    rows = [(1000, twin.tobytes()), (1001, twin.tobytes())]
+    # Under every key of the twins stands a smaller id that has nothing else in common with them.
+    for start in range(0, POSITIONS, CHUNK):
+        for left_out in range(CHUNK):
+            other = rng.integers(0, 1 << 16, POSITIONS, dtype=np.uint16)
+            same = [start + k for k in range(CHUNK) if k != left_out]
+            other[same] = twin[same]
+            rows.append((len(rows), other.tobytes()))
+    sets = spark.createDataFrame(rows, "id long, signature binary")
+    assert {frozenset(r) for r in _close_pairs(sets, str(tmp_path)).collect()} == {frozenset((1000, 1001))}
+
+
 def test_near_duplicates(spark, tmp_path):
     got = near_duplicate_groups(_docs(spark), str(tmp_path / "x")).orderBy("doc_id").collect()
     sets = []
