@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gavel.llm.language import UNDETERMINED, fit_languages, identify_languages
+from gavel.llm.language import fit_languages, identify_languages
 from gavel.llm.line_dedup import drop_repeated_lines
 from gavel.llm.mixing import sample_to_targets
 from gavel.llm.near_dedup import near_duplicate_groups
@@ -18,14 +18,25 @@ from gavel.llm.queries import BYTE_VOCABULARY, MIX_KEEP, MIX_POWERS
 from gavel.llm.tokens import share_tokenizer
 from gavel.session import new_run_dir
 
+# Long texts less like every known language than this are rejected; texts with so few letters never are.
+MIN_SCORE = 0.35
+UNSURE_LETTERS = 20
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told, for they have no text or no letter.
+    """Drop documents without a letter, and those unlike every language that labelled documents have.
 
-    Short texts score low in any language, so the score rejects nothing.
+    The fewer letters a text's distinct words have, the lower clean text scores too, so the
+    least score rises with them from 0 at ``UNSURE_LETTERS`` towards ``MIN_SCORE``. Without
+    a labelled text to learn from, all documents with letters stay.
     """
-    found = identify_languages(docs, fit_languages(docs), keep=tuple(docs.columns))
-    return found.where(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
+    words = F.array_distinct(F.regexp_extract_all("text", F.lit(r"(\p{L}+)")))
+    letters = F.length(F.array_join(words, ""))
+    model = fit_languages(docs)
+    if not model.prototypes.any():
+        return docs.where(letters > 0)
+    found = identify_languages(docs, model, keep=tuple(docs.columns))
+    least = MIN_SCORE * (letters - UNSURE_LETTERS) / (letters + 4 * UNSURE_LETTERS)
+    return found.where((letters > 0) & (F.col("score") >= least)).select(docs.columns)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

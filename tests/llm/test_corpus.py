@@ -33,6 +33,23 @@ def test_texts_without_letters_are_undetermined(spark):
     assert {r["lang_pred"] for r in nothing} == {"und"}
 
 
+def test_language_stage_rejects_by_score_and_length(spark, small_dir):
+    docs = spark.read.parquet(os.path.join(small_dir, "documents.parquet")).select("doc_id", "text", "lang")
+    # Made up for the test: random letters as corrupted text, and a short clean one.
+    rng = np.random.default_rng(1)
+    noise = ["".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz    "), 600)) for _ in range(20)]
+    more = [(-1 - i, text, None) for i, text in enumerate([*noise, "The end", "12 ?!", None])]
+    docs = docs.union(spark.createDataFrame(more, docs.schema)).cache()
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.where("doc_id >= 0").count() == 200
+    assert [r["doc_id"] for r in kept.where("doc_id < 0").collect()] == [-21]
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.keep_known_languages(spark, unlabelled, "").count() == 221
+    new = docs.withColumn("lang", F.expr("nullif(lang, 'de')"))
+    german = docs.where("lang = 'de'").select("doc_id")
+    assert corpus_pipeline.keep_known_languages(spark, new, "").join(german, "doc_id").count() < german.count() / 4
+
+
 def _mix(spark, n=600):
     rows = [(i, "word " * (5 + i % 7), None if i % 11 == 0 else "ab"[i % 5 == 0], "lm"[i % 3 == 0], 9) for i in range(n)]
     return spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, tokens int")
