@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from gavel.llm.text import BLANKS, ascii_lower, id_range
 
 FANOUT = 3
+# Documents added to the index at a time, about 100 MB of text.
+BATCH_DOCS = 50_000
 _HASH = ["h1", "h2"]
 
 
@@ -86,7 +88,7 @@ class LineIndex:
 
 
 def drop_repeated_lines(
-    docs: DataFrame, folder: str, min_length: int = 40, min_docs: int = 5, batches: int = 3
+    docs: DataFrame, folder: str, min_length: int = 40, min_docs: int = 5, batches: int | None = None
 ) -> DataFrame:
     """The rows of ``docs`` with ``text`` rid of repeated lines, and ``_n_lines``, ``_n_dropped``.
 
@@ -96,10 +98,12 @@ def drop_repeated_lines(
     all its copies stay. Shorter lines always stay. A null text becomes empty. Rows
     that share a ``doc_id`` count as one document; rows without one neither count nor
     lose lines. The index is built below ``folder``, which must not exist yet, from
-    ``batches`` ranges of ids, newest first, so that the first batch to bring a line
-    keeps it.
+    ``batches`` ranges of ids (by default of about ``BATCH_DOCS`` documents each), newest
+    first, so that the first batch to bring a line keeps it.
     """
     spark = docs.sparkSession
+    if batches is None:
+        batches = max(1, -(-docs.select("doc_id").count() // BATCH_DOCS))
     keys = F.transform(text_lines(F.col("text")), line_key)
     hashes = F.transform(F.filter(keys, lambda key: F.length(key) >= min_length), _hash)
     lines = (

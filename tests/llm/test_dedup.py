@@ -8,7 +8,7 @@ import re
 import numpy as np
 import pytest
 
-from gavel.llm import fuse_filter
+from gavel.llm import fuse_filter, line_dedup
 from gavel.llm.components import connected_components
 from gavel.llm.exact_dedup import exact_duplicate_groups
 from gavel.llm.line_dedup import drop_repeated_lines
@@ -118,6 +118,12 @@ def test_repeated_lines(spark, tmp_path, batches):
     assert keeper and got[0]["keeper"] == 3
 
 
+def test_later_batches_of_lines_meet_merged_runs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(line_dedup, "BATCH_DOCS", len(TEXTS) // 4)
+    drop_repeated_lines(_docs(spark), str(tmp_path / "x"))
+    assert {"level-1-run-3", "level-0-run-4"} <= {run.name for run in (tmp_path / "x" / "index").iterdir()}
+
+
 def test_components(spark):
     chain = [(i, i + 1) for i in range(100, 160)]
     star = [(7, i) for i in range(8, 60)]
