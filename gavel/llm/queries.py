@@ -1,7 +1,7 @@
 """The document operators over a folder of tables: each takes (spark, tables_dir) and returns a DataFrame.
 
 Tables: ``documents`` (doc_id, text, lang, source, n_chars), ``embeddings`` (vec_id,
-embedding) and ``pages`` (page_id, url, html). Tokenizer files are looked up in the
+embedding), ``pages`` (page_id, url, html) and ``benchmark`` (item_id, text). Tokenizer files are looked up in the
 folder that the environment variable TOKENIZER_DIR names.
 """
 
@@ -10,12 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gavel.llm.decontamination import find_benchmark_passages
 from gavel.llm.exact_dedup import exact_duplicate_groups
 from gavel.llm.language import fit_languages, held_out, identify_languages
 from gavel.llm.line_dedup import drop_repeated_lines
 from gavel.llm.mixing import sample_to_targets
 from gavel.llm.near_dedup import near_duplicate_groups
 from gavel.llm.packing import pack_documents
+from gavel.llm.repetitions import collapse_repetitions
+from gavel.llm.resampling import sample_like_target
 from gavel.llm.token_counts import count_tokens
 from gavel.llm.token_files import token_file_index, write_token_files
 from gavel.llm.tokens import share_tokenizer
@@ -118,3 +121,46 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which rule."""
     rules = spark.createDataFrame(HOST_RULES, "host string, path string, verdict string")
     return judge_urls(_table(spark, tables_dir, "pages"), rules)
+
+
+def target_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words are like those of the benchmark items."""
+    docs, target = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark")
+    return sample_like_target(docs, target, new_run_dir(spark, "target_sample", tables_dir))
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document stands in benchmark items, and in which."""
+    found = find_benchmark_passages(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+    n_hit = F.aggregate("_spans", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    return found.select(
+        "doc_id",
+        F.col("_n_words").alias("n_words"),
+        n_hit.alias("n_hit"),
+        F.size("_items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("_items", ",").cast("binary"), 256).alias("items_sha256"),
+        (F.size("_spans") > 0).alias("contaminated"),
+    )
+
+
+def repetition_report(docs: DataFrame) -> DataFrame:
+    """Each document's runs: how many, the one with most repeats, and digests of all runs and of the text without them."""
+    found = collapse_repetitions(docs)
+    # The most repeats first: lengths and periods are compared by cross products, so exactly.
+    most = F.aggregate(
+        "_runs",
+        F.get("_runs", F.lit(0)),
+        lambda best, run: F.when(run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best),
+    )
+    line = lambda run: F.concat_ws(",", run["start"], run["length"], run["period"])
+    runs = F.array_join(F.transform("_runs", lambda run: F.concat(line(run), F.lit("\n"))), "")
+    return found.withColumn("_most", most).select(
+        "doc_id",
+        F.size("_runs").cast("long").alias("n_runs"),
+        "_most.start",
+        "_most.length",
+        "_most.period",
+        F.expr("_most.length * 1000 div _most.period").alias("exponent_milli"),
+        F.sha2(runs.cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("_collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
