@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from gavel.llm.text import BLANKS, ascii_lower, id_range
 
 FANOUT = 3
-# Documents added to the index at a time, about 100 MB of text.
+# Documents that are worth a batch of their own, about 100 MB of text. Every batch meets the whole index, so
+# a large corpus comes in larger batches, not in more than this.
 BATCH_DOCS = 50_000
+MAX_BATCHES = 12
 _HASH = ["h1", "h2"]
 
 
@@ -98,12 +100,12 @@ def drop_repeated_lines(
     all its copies stay. Shorter lines always stay. A null text becomes empty. Rows
     that share a ``doc_id`` count as one document; rows without one neither count nor
     lose lines. The index is built below ``folder``, which must not exist yet, from
-    ``batches`` ranges of ids (by default of about ``BATCH_DOCS`` documents each), newest
+    ``batches`` ranges of ids (by default one for ``BATCH_DOCS`` documents, up to ``MAX_BATCHES``), newest
     first, so that the first batch to bring a line keeps it.
     """
     spark = docs.sparkSession
     if batches is None:
-        batches = max(1, -(-docs.select("doc_id").count() // BATCH_DOCS))
+        batches = min(MAX_BATCHES, max(1, -(-docs.select("doc_id").count() // BATCH_DOCS)))
     keys = F.transform(text_lines(F.col("text")), line_key)
     hashes = F.transform(F.filter(keys, lambda key: F.length(key) >= min_length), _hash)
     lines = (
@@ -128,7 +130,7 @@ def drop_repeated_lines(
     stays = lambda x: (F.length(x["key"]) < min_length) | ~F.array_contains(F.col("_drops"), _hash(x["key"]))
     kept = F.when(F.col("_drops").isNull(), all_lines).otherwise(F.filter(keyed, stays)["line"])
     return (
-        docs.join(drops.hint("shuffle_hash"), "doc_id", "left")
+        docs.join(drops, "doc_id", "left")
         .withColumns({"_kept": kept, "_n_lines": F.size(all_lines).cast("long")})
         .withColumns(
             {"text": F.array_join("_kept", "\n"), "_n_dropped": F.col("_n_lines") - F.size("_kept")}

@@ -31,7 +31,7 @@ POSITIONS = 64
 CHUNK = 4
 MAX_DISTANCE = 2 * (POSITIONS // CHUNK) - 1
 # Bytes of text whose shingles are held at once.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 # Documents on either side of a block of comparisons, with their shingles and by signatures alone.
 BLOCK = 256
 SIGNATURE_BLOCK = 4096
@@ -166,7 +166,8 @@ def _in_blocks(members: DataFrame, group: str, size: int) -> DataFrame:
     as_member = members.withColumns({"probe": F.lit(False), "j": own("n_members")}).withColumn("i", every("n_strays"))
     as_stray = members.where("stray").withColumns({"probe": F.lit(True), "i": own("n_strays")})
     dealt = as_member.unionByName(as_stray.withColumn("j", every("n_members")))
-    return dealt.drop("stray", "n_members", "n_strays").groupBy(group, "i", "j")
+    # Rows arrive dealt by their group alone, which would leave all its blocks to one task.
+    return dealt.drop("stray", "n_members", "n_strays").repartition(group, "i", "j").groupBy(group, "i", "j")
 
 
 def _close_pairs(sets: DataFrame, folder: str) -> DataFrame:

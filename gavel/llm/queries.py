@@ -96,7 +96,12 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents")
     model = fit_languages(docs.where(~held_out(F.col("doc_id"))))
     found = identify_languages(docs, model, keep=("doc_id",))
-    return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+    return found.select(
+        "doc_id",
+        held_out(F.col("doc_id")).alias("held_out"),
+        F.col("_lang_pred").alias("lang_pred"),
+        F.col("_score").alias("score"),
+    )
 
 
 def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,11 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
+from gavel.llm.words import NOT_BLANK
+
 SIZE = 5
+# Bytes of text whose words are hashed at once.
+STRETCH = 1 << 20
 _RANDOM = np.random.default_rng(20_240_601)
 _BYTE_VALUE = _RANDOM.integers(0, 1 << 64, 256, dtype=np.uint64)
 _PLACE_VALUE = _RANDOM.integers(0, 1 << 64, SIZE, dtype=np.uint64) | np.uint64(1)
@@ -35,24 +39,42 @@ def _powers(base: int, size: int) -> np.ndarray:
     return np.cumprod(steps)
 
 
-def _word_hashes(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and first byte of every word in a stretch of bytes.
+def _run_hashes(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, first and end byte of every run of word bytes in a stretch.
 
     The sums of byte values times powers of an odd base give the hash of any run of
     bytes as a difference, taken back to the run's own start by the inverse power.
     """
     word = np.empty(len(raw) + 2, dtype=bool)
     word[0] = word[-1] = False
-    word[1:-1] = (raw != 0x20) & ((raw < 0x09) | (raw > 0x0D))
+    word[1:-1] = NOT_BLANK[raw]
     edges = np.flatnonzero(word[1:] != word[:-1])
     starts, ends = edges[::2], edges[1::2]
     lower = np.arange(256)
     lower[65:91] += 32
-    size = 1 << max(10, len(raw).bit_length())
     total = np.zeros(len(raw) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_VALUE[lower][raw] * _powers(_BASE, size)[: len(raw)], out=total[1:])
-    hashes = (total[ends] - total[starts]) * _powers(_BASE_INVERSE, size)[starts]
-    return mix(hashes + (ends - starts).astype(np.uint64)), starts
+    np.cumsum(_BYTE_VALUE[lower][raw] * _powers(_BASE, STRETCH)[: len(raw)], out=total[1:])
+    return (total[ends] - total[starts]) * _powers(_BASE_INVERSE, STRETCH + 1)[starts], starts, ends
+
+
+def _word_hashes(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and first byte of every word, worked out stretch by stretch; a word may go on in the next one."""
+    hashes, starts, sizes = [], [], []
+    for at in range(0, len(raw), STRETCH):
+        value, start, end = _run_hashes(raw[at : at + STRETCH])
+        size = end - start
+        if at and len(start) and start[0] == 0 and NOT_BLANK[raw[at - 1]]:
+            power = np.array([pow(_BASE, int(sizes[-1][-1]), 1 << 64)], np.uint64)
+            hashes[-1][-1:] += value[:1] * power
+            sizes[-1][-1] += size[0]
+            value, start, size = value[1:], start[1:], size[1:]
+        if len(start):
+            hashes.append(value)
+            starts.append(start + at)
+            sizes.append(size)
+    if not hashes:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    return mix(np.concatenate(hashes) + np.concatenate(sizes).astype(np.uint64)), np.concatenate(starts)
 
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:

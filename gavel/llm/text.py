@@ -21,9 +21,8 @@ def id_range(rows: DataFrame, id_col: str, ranges: int) -> Column:
 
     Rows without an id fall in range 0.
     """
-    number = F.lit(0)
-    if ranges > 1:
-        at = F.percentile_approx(id_col, [i / ranges for i in range(1, ranges)], 1000)
-        for edge in rows.agg(at).first()[0] or []:
-            number = number + F.coalesce((F.col(id_col) > edge).cast("int"), F.lit(0))
-    return number
+    if ranges < 2:
+        return F.lit(0)
+    at = F.percentile_approx(id_col, [i / ranges for i in range(1, ranges)], 10 * max(100, ranges))
+    edges = F.array(*map(F.lit, rows.agg(at).first()[0] or [])).cast("array<long>")
+    return F.when(F.col(id_col).isNull(), 0).otherwise(F.size(F.filter(edges, lambda edge: edge < F.col(id_col))))

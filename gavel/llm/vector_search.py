@@ -2,11 +2,11 @@
 
 Components are the terms. Within a shard of candidates a query's score is a constant
 plus, for every component, its weight times the distance of the candidate from the
-shard's least favourable value, which is never negative. Components are taken in the
-order of the most they can add. Once a query has enough candidates, those that cannot
-reach its weakest result even with all that is left are given up; the components still
-needed to get there are the essential ones, the others are only looked up for
-candidates that stay competitive. Shards return their best candidates, which are merged.
+shard's least favourable value, which is never negative. Components are ordered by the most
+they can add. The full scores of a few promising candidates give a floor for the results,
+and with it the essential components: without them no candidate gets there. All candidates
+are scored on the essential components; the others are only looked up for candidates that
+stay competitive. Shards return their best candidates, which are merged.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 # Candidates and queries that one task compares at a time.
 SHARD_ROWS = 8192
 QUERY_ROWS = 1024
-# Components added to all competitive scores between two looks at the bounds.
+# Components added to the competitive scores between two looks at the bounds.
 STEP = 16
 
 
@@ -35,24 +35,39 @@ def best_in_shard(
 
     ``ids`` ascend. A candidate with the query's own id takes no part.
     """
+    if np.abs(queries).max(axis=0) @ np.abs(vectors).max(axis=0) > 1 << 50:
+        # Doubles would no longer hold every sum exactly.
+        queries, vectors = queries.astype(np.int64), vectors.astype(np.int64)
     low, high = vectors.min(axis=0), vectors.max(axis=0)
     found = []
     for query, query_id in zip(queries, query_ids):
         most = np.abs(query) * (high - low)
         order = np.argsort(-most, kind="stable")
-        # What the components from each step on can still add.
+        worst = np.where(query > 0, low, high)
+        # What the components from each place in the order on can still add.
         rest = np.append(np.cumsum(most[order][::-1])[::-1], 0)
         live = np.flatnonzero(ids != query_id)
-        score = np.full(len(live), np.where(query > 0, query * low, query * high).sum())
-        for start in range(0, len(order), STEP):
-            terms = order[start : start + STEP]
-            worst = np.where(query[terms] > 0, low[terms], high[terms])
-            score = score + (vectors[np.ix_(live, terms)] - worst) @ query[terms]
-            if len(live) > k:
-                # Scores only grow, so the k-th of them is a floor of the final k-th.
-                floor = np.partition(score, len(score) - k)[len(score) - k]
-                competitive = score + rest[min(start + STEP, len(order))] >= floor
+        base = worst @ query
+        score = base + (vectors[np.ix_(live, order[:STEP])] - worst[order[:STEP]]) @ query[order[:STEP]]
+        done, floor = min(STEP, len(order)), None
+        if len(live) > k:
+            # The full scores of the most promising candidates are a floor of the final k-th score.
+            promising = live[np.argpartition(score, len(score) - k)[-k:]]
+            floor = (vectors[promising] @ query).min()
+            # From here on components cannot lift a candidate to the floor by themselves.
+            essential = max(done, int(np.argmax(np.append(base + rest < floor, True))))
+            terms = order[done:essential]
+            score = score + (vectors[np.ix_(live, terms)] - worst[terms]) @ query[terms]
+            done = min(essential, len(order))
+        while done < len(order):
+            if floor is not None:
+                competitive = score + rest[done] >= floor
                 live, score = live[competitive], score[competitive]
+            terms = order[done : done + STEP]
+            score = score + (vectors[np.ix_(live, terms)] - worst[terms]) @ query[terms]
+            done += STEP
+            if len(live) > k:
+                floor = max(floor, np.partition(score, len(score) - k)[len(score) - k])
         top = np.lexsort((ids[live], -score))[:k]
         found.append((np.full(len(top), query_id), ids[live[top]], score[top]))
     return tuple(np.concatenate(x) for x in zip(*found))

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from gavel.llm import language, vector_search
 from gavel.llm.language import fit_languages, held_out, identify_languages
 from gavel.llm.mixing import sample_to_targets
 from gavel.llm.queries import MIX_KEEP, MIX_POWERS
@@ -18,19 +19,31 @@ def test_held_out_languages_are_found(spark, small_dir):
     model = fit_languages(docs.where(~held_out(F.col("doc_id"))))
     tested = docs.where(held_out(F.col("doc_id")) & F.col("lang").isNotNull())
     found = identify_languages(tested, model, keep=("lang",)).collect()
-    assert np.mean([r["lang"] == r["lang_pred"] for r in found]) > 0.95
-    assert all(0 <= r["score"] <= 1 for r in found)
+    assert np.mean([r["lang"] == r["_lang_pred"] for r in found]) > 0.95
+    assert all(0 <= r["_score"] <= 1 for r in found)
 
 
 def test_texts_without_letters_are_undetermined(spark):
     learn = spark.createDataFrame([("the cat sat", "en"), ("le chat noir", "fr"), (None, "de"), ("x", None)], "text string, lang string")
     model = fit_languages(learn)
     assert model.languages == ["en", "fr"]
-    odd = spark.createDataFrame([(1, None), (2, ""), (3, "12 ?!"), (4, "the cat"), (5, "猫" * 9)], "score int, text string")
-    got = identify_languages(odd.withColumnRenamed("score", "n"), model, keep=("n",)).orderBy("n").collect()
-    assert [r["lang_pred"] for r in got[:4]] == ["und", "und", "und", "en"] and got[4]["lang_pred"] in ("en", "fr")
+    odd = spark.createDataFrame([(1, None), (2, ""), (3, "12 ?!"), (4, "the cat"), (5, "猫" * 9), (5, "猫" * 9)], "score int, text string")
+    got = identify_languages(odd, model, keep=("score",)).orderBy("score").collect()
+    assert got[4] == got[5] and [r["_n_trigrams"] > 0 for r in got] == [False] * 3 + [True] * 3
+    assert identify_languages(odd.limit(0), model).count() == 0
+    assert [r["_lang_pred"] for r in got[:4]] == ["und", "und", "und", "en"] and got[4]["_lang_pred"] in ("en", "fr")
     nothing = identify_languages(odd.select("text"), fit_languages(learn.where("lang = 'xx'"))).collect()
-    assert {r["lang_pred"] for r in nothing} == {"und"}
+    assert {r["_lang_pred"] for r in nothing} == {"und"}
+
+
+def test_long_texts_are_bundled_in_pieces(monkeypatch):
+    texts = ["the cat sat on the mat " * 40, "le chat noir", "", "x" * 500]
+    whole, n_whole = language.bundles(texts)
+    monkeypatch.setattr(language, "PIECE", 100)
+    cut, n_cut = language.bundles(texts)
+    assert n_whole.tolist() == n_cut.tolist() and n_cut[2] == 0
+    for a, b in zip(whole, cut):
+        assert a @ b >= 0.999 * np.linalg.norm(a) * np.linalg.norm(b)
 
 
 def test_language_stage_rejects_by_score_and_length(spark, small_dir):
@@ -39,7 +52,7 @@ def test_language_stage_rejects_by_score_and_length(spark, small_dir):
     rng = np.random.default_rng(1)
     noise = ["".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz    "), 600)) for _ in range(20)]
     more = [(-1 - i, text, None) for i, text in enumerate([*noise, "The end", "12 ?!", None])]
-    docs = docs.union(spark.createDataFrame(more, docs.schema)).cache()
+    docs = docs.union(spark.createDataFrame(more, docs.schema)).withColumn("score", F.lit("own")).cache()
     kept = corpus_pipeline.keep_known_languages(spark, docs, "")
     assert kept.where("doc_id >= 0").count() == 200
     assert [r["doc_id"] for r in kept.where("doc_id < 0").collect()] == [-21]
@@ -100,6 +113,23 @@ def test_vector_search_equals_brute_force(spark):
     assert few.count() == 6 and top_matches(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_vector_search_over_shards_and_large_values(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "SHARD_ROWS", 90)
+    monkeypatch.setattr(vector_search, "QUERY_ROWS", 7)
+    rng = np.random.default_rng(9)
+    for scale in (1, 3e5):
+        vectors = np.round(rng.normal(size=(400, 64)) * np.geomspace(1, 0.02, 64) * scale, 3)
+        table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+        whole = np.floor(vectors * 1024).astype(int)
+        want = []
+        for q in range(0, 400, 20):
+            score = whole @ whole[q]
+            order = [i for i in np.lexsort((np.arange(400), -score)) if i != q][:10]
+            want += [(q, rank, i, score[i]) for rank, i in enumerate(order, 1)]
+        got = top_matches(table, F.col("vec_id") % 20 == 0).orderBy("query_id", "rank").collect()
+        assert [tuple(r) for r in got] == want
+
+
 def test_url_rules(spark):
     listed = [("com", "/", "allow"), ("Example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"), ("net", "/es", "block"), ("org", None, "block"), ("org", None, "allow")]
     many = [(f"host{i}.info", "/", "block") for i in range(300)]

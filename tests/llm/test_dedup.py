@@ -4,15 +4,18 @@ import hashlib
 import itertools
 import random
 import re
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from gavel.llm import fuse_filter, line_dedup
+from gavel.llm import fuse_filter, line_dedup, near_dedup, shingles
 from gavel.llm.components import connected_components
 from gavel.llm.exact_dedup import exact_duplicate_groups
 from gavel.llm.line_dedup import drop_repeated_lines
 from gavel.llm.near_dedup import CHUNK, POSITIONS, _close_pairs, near_duplicate_groups
+from gavel.llm.text import id_range
 
 SCHEMA = "doc_id long, text string, id int, batch string, component long, keeper int"
 
@@ -149,3 +152,28 @@ def test_empty_tables(spark, tmp_path):
     assert exact_duplicate_groups(empty, str(tmp_path / "a")).count() == 0
     assert near_duplicate_groups(empty, str(tmp_path / "b")).count() == 0
     assert drop_repeated_lines(empty, str(tmp_path / "c")).count() == 0
+
+
+def test_id_ranges_stay_flat_expressions(spark):
+    ids = spark.range(10_000).union(spark.createDataFrame([(None,)], "id long"))
+    found = ids.select("id", id_range(ids, "id", 2000).alias("range")).orderBy("id").collect()
+    ranges = [r["range"] for r in found]
+    assert ranges[0] == ranges[1] == 0 and ranges[-1] == 1999 and ranges[1:] == sorted(ranges[1:])
+    assert max(Counter(ranges[1:]).values()) <= 15
+
+
+def test_shingles_do_not_depend_on_the_stretches_they_are_hashed_in(monkeypatch):
+    texts = pa.array(["one Two  three\tfour five six sevenseven", None, "", "x" * 100, "a b c d e a b c d e " * 9])
+    whole = shingles.shingle_sets(texts)
+    monkeypatch.setattr(shingles, "STRETCH", 7)
+    assert [s.tolist() for s in shingles.shingle_sets(texts)] == [s.tolist() for s in whole]
+
+
+def test_blocks_of_one_family_are_spread_over_tasks(spark, capsys):
+    members = spark.range(4000).selectExpr("1 as family", "id", "id < 1000 as stray", "4000 as n_members", "1000 as n_strays")
+    members = members.repartition(8, "family")
+    blocks = near_dedup._in_blocks(members, "family", 256).applyInArrow(lambda block: block.select(["id"]), "id long")
+    blocks.explain()
+    # The exchange below the comparison deals by block, not by family.
+    assert "hashpartitioning(family" in (plan := capsys.readouterr().out)
+    assert re.search(r"hashpartitioning\(family#\w+, i#\w+, j#\w+", plan)
