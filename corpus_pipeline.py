@@ -18,25 +18,24 @@ from gavel.llm.queries import BYTE_VOCABULARY, MIX_KEEP, MIX_POWERS
 from gavel.llm.tokens import share_tokenizer
 from gavel.session import new_run_dir
 
-# Long texts less like every known language than this are rejected; texts with so few letters never are.
+# Long texts less like every known language than this are rejected; texts with so few different trigrams never are.
 MIN_SCORE = 0.35
-UNSURE_LETTERS = 20
+UNSURE_TRIGRAMS = 20
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without a letter, and those unlike every language that labelled documents have.
 
-    The fewer letters a text's distinct words have, the lower clean text scores too, so the
-    least score rises with them from 0 at ``UNSURE_LETTERS`` towards ``MIN_SCORE``. Without
+    The fewer different letter trigrams a text has, the lower clean text scores too, so the
+    least score rises with them from 0 at ``UNSURE_TRIGRAMS`` towards ``MIN_SCORE``. Without
     a labelled text to learn from, all documents with letters stay.
     """
-    words = F.array_distinct(F.regexp_extract_all("text", F.lit(r"(\p{L}+)")))
-    letters = F.length(F.array_join(words, ""))
     model = fit_languages(docs)
-    if not model.prototypes.any():
-        return docs.where(letters > 0)
-    found = identify_languages(docs, model, keep=tuple(docs.columns))
-    least = MIN_SCORE * (letters - UNSURE_LETTERS) / (letters + 4 * UNSURE_LETTERS)
-    return found.where((letters > 0) & (F.col("score") >= least)).select(docs.columns)
+    found = identify_languages(docs, model, keep=tuple(docs.columns)).where("_n_trigrams > 0")
+    if model.prototypes.any():
+        least = MIN_SCORE * (F.col("_n_trigrams") - UNSURE_TRIGRAMS) / (F.col("_n_trigrams") + 4 * UNSURE_TRIGRAMS)
+        found = found.where(F.col("_score") >= least)
+    return found.select(docs.columns)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
