@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gavel.llm.phrase_index import PhraseIndex
+from gavel.llm.text import bound_batches
 from gavel.llm.tokens import slices_by_bytes
 from gavel.llm.words import PLAIN, Words, find_words
 
@@ -144,6 +145,7 @@ def find_benchmark_passages(
     an id count as one. Items are searched for in blocks of bounded size, each in a pass
     over the documents.
     """
+    bound_batches(docs.sparkSession)
     texts = docs.select(*keep, F.col(text_col).alias("_text"))
     found = T.StructType.fromDDL("_n_words long, _spans array<struct<start: long, end: long>>, _items array<string>")
     schema = T.StructType(texts.schema.fields + found.fields)

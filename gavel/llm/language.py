@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gavel.llm.text import bound_batches
 from gavel.llm.tokens import slices_by_bytes
 
 DIMENSIONS = 512
@@ -145,6 +146,7 @@ def fit_languages(docs: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> La
     Of more than ``MAX_LANGUAGES`` labels the most frequent are learnt. Rows without a text
     or a label are left out; a table without any gives a model that knows no language.
     """
+    bound_batches(docs.sparkSession)
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[str, np.ndarray] = {}
@@ -189,6 +191,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
                 found = [pa.array(languages, pa.string()), pa.array(score), pa.array(variety, pa.int64())]
                 yield pa.RecordBatch.from_arrays([*rows.columns[:-1], *found], schema.names)
 
+    bound_batches(docs.sparkSession)
     texts = docs.select(*keep, F.col(text_col).alias("_text"))
     schema = texts.drop("_text").schema
     schema = schema.add("_lang_pred", "string").add("_score", "double").add("_n_trigrams", "long")

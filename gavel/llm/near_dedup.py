@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from gavel.llm.components import connected_components
 from gavel.llm.shingles import shingle_sets
+from gavel.llm.text import bound_batches
 from gavel.llm.tokens import slices_by_bytes
 
 POSITIONS = 64
@@ -231,6 +232,7 @@ def near_duplicate_groups(
     which must not exist yet.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     summary = "id long, n_shingles long, set_1 long, set_2 long, signature binary"
     texts.mapInArrow(_summaries, summary).write.parquet(f"{folder}/documents")

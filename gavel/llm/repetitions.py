@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gavel.llm.shingles import mix
+from gavel.llm.text import bound_batches
 from gavel.llm.tokens import slices_by_bytes
 from gavel.llm.words import NOT_BLANK, find_words
 
@@ -132,6 +133,7 @@ def collapse_repetitions(
     each run only the first period. A null or empty text has no words, no runs and an
     empty collapsed text. Rows are judged on their own, so repeated ones get equal results.
     """
+    bound_batches(docs.sparkSession)
     texts = docs.select(*keep, F.col(text_col).alias("_text"))
     found = "_n_words long, _runs array<struct<start: long, length: long, period: long>>, _collapsed string"
     schema = T.StructType(texts.drop("_text").schema.fields + T.StructType.fromDDL(found).fields)

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gavel.llm.ranking import rank_highest
+from gavel.llm.text import bound_batches
 from gavel.llm.tokens import slices_by_bytes
 from gavel.llm.words import PLAIN, find_words
 
@@ -85,6 +86,7 @@ def sample_like_target(
     ``folder``, which must not exist yet.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     gains = bucket_gains(bucket_counts(docs, text_col), bucket_counts(target, target_text_col))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

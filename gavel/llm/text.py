@@ -4,13 +4,29 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The ASCII white space that separates words and surrounds lines: space, tab to carriage return.
 BLANKS = " \t\n\x0b\x0c\r"
 
 
+# The bound on the bytes of a batch for a Python worker: the setting, Spark's default, and what texts need.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+DEFAULT_BATCH = "67108864b"
+TEXT_BATCH = "4194304b"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Lower the session's bound on batches for Python workers, unless it has one of its own.
+
+    Spark and the worker each hold several copies of a batch, so texts in batches of the
+    default size take hundreds of MB a core.
+    """
+    if spark.conf.get(BATCH_SETTING) == DEFAULT_BATCH:
+        spark.conf.set(BATCH_SETTING, TEXT_BATCH)
+
+
 def ascii_lower(text: Column) -> Column:
     """A-Z lower-cased; other letters stay."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
