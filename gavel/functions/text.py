@@ -22,6 +22,14 @@ BIDS_PATTERN = "(?<![0-9])([0-9]++) bid"
 # after a thousands separator are cut ("1,250.00" yields "1").
 PRICE_PATTERN = "\\$</b>([0-9]+)"
 
+# A title and its section: what follows it up to the next "alt='" or the end of the page.
+SECTION_PATTERN = "alt='([^']*)([^a]*+(?:a(?!lt=')[^a]*+)*+)"
+# The same bid counts and prices with their thousands: "1,024 bids" yields "1,024", "1,250.00" yields "1,250".
+WHOLE_BIDS_PATTERN = "(?<![0-9])((?:[0-9]++,)*+[0-9]++) bid"
+WHOLE_PRICE_PATTERN = "\\$</b>([0-9]++(?:,[0-9]++)*+)"
+# The number of the auction that a link leads to.
+LOT_PATTERN = "/lot/([0-9]++)"
+
 # Characters a normalised title keeps: ASCII lower-case letters and the space.
 NOT_TITLE_CHAR = "[^a-z ]"
 
@@ -50,6 +58,17 @@ def extract_prices(html) -> Column:
     return F.regexp_extract_all(_col(html), F.lit(PRICE_PATTERN), 1)
 
 
+def extract_sections(html) -> Column:
+    """What stands between the end of every title of a page and the next one, in page order."""
+    return F.regexp_extract_all(_col(html), F.lit(SECTION_PATTERN), 2)
+
+
+def whole_numbers(html, pattern: str) -> Column:
+    """Every number that a ``WHOLE_`` pattern finds, in page order, as integers without their commas."""
+    found = F.regexp_extract_all(_col(html), F.lit(pattern), 1)
+    return F.transform(found, lambda number: F.replace(number, F.lit(","), F.lit("")).cast("long"))
+
+
 def normalize_title(title) -> Column:
     """Lower-case, then delete every character but ``a-z`` and the space.
 

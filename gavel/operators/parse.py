@@ -12,7 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gavel.functions.text import extract_bids, extract_prices, extract_titles
+from gavel.functions.text import (
+    LOT_PATTERN,
+    WHOLE_BIDS_PATTERN,
+    WHOLE_PRICE_PATTERN,
+    extract_bids,
+    extract_prices,
+    extract_sections,
+    extract_titles,
+    whole_numbers,
+)
 
 PAGE_KEY = ["page_id", "search_term", "page_number", "fetched_at"]
 
@@ -182,3 +191,56 @@ def union_listings(*batches: DataFrame) -> DataFrame:
     for batch in batches[1:]:
         out = out.unionByName(batch)
     return out
+
+
+def page_sections(pages: DataFrame) -> DataFrame:
+    """Every title of every misaligned page with the bid counts and prices of its own section.
+
+    A section runs from the end of a title to the next title or the end of the page.
+    Columns: the page's key, pos, ad_title, bids and prices (as matched).
+    """
+    misaligned = F.when(~F.col("aligned"), F.arrays_zip(F.col("titles").alias("t"), extract_sections("html").alias("s")))
+    sections = with_fields(pages).select(*PAGE_KEY, F.posexplode(misaligned).alias("pos", "f"))
+    fields = {"bids": extract_bids(F.col("f.s")), "prices": extract_prices(F.col("f.s"))}
+    found = sections.select(*PAGE_KEY, F.col("pos").cast("int"), F.col("f.t").alias("ad_title"), *(v.alias(k) for k, v in fields.items()))
+    return found.dropDuplicates(["page_id", "pos"])
+
+
+def _is_listing() -> F.Column:
+    return (F.size("bids") == 1) & (F.size("prices") == 1)
+
+
+def recovered_listings(sections: DataFrame) -> DataFrame:
+    """The sections with exactly one bid count and one price, as listings."""
+    one = [F.get(values, F.lit(0)).alias(name) for name, values in (("n_bids", "bids"), ("price", "prices"))]
+    return sections.where(_is_listing()).select(*PAGE_KEY, "pos", "ad_title", *one)
+
+
+def rejected_sections(sections: DataFrame) -> DataFrame:
+    """The other sections (fixed-price offers, banners, unclear bid counts), with how many of each they hold."""
+    counts = [F.size("bids").alias("n_bids"), F.size("prices").alias("n_prices")]
+    return sections.where(~_is_listing()).select(*PAGE_KEY, "pos", "ad_title", *counts)
+
+
+def whole_listings(pages: DataFrame) -> DataFrame:
+    """Listings of aligned pages with whole integer bid counts and prices, and the auction's lot_id.
+
+    ``1,250.00`` counts 1250 here. ``lot_id`` is the number in the first auction link of
+    the listing's section, null without one. Copies of a page give their listings again.
+    """
+    fields = F.arrays_zip(
+        F.col("titles").alias("t"),
+        whole_numbers("html", WHOLE_BIDS_PATTERN).alias("b"),
+        whole_numbers("html", WHOLE_PRICE_PATTERN).alias("p"),
+        extract_sections("html").alias("s"),
+    )
+    listings = with_fields(pages).select(*PAGE_KEY, F.posexplode(F.when(F.col("aligned"), fields)).alias("pos", "f"))
+    lot = F.regexp_extract("f.s", LOT_PATTERN, 1).try_cast("long")
+    return listings.select(
+        *PAGE_KEY,
+        F.col("pos").cast("int"),
+        F.col("f.t").alias("ad_title"),
+        F.col("f.b").alias("n_bids"),
+        F.col("f.p").alias("price"),
+        lot.alias("lot_id"),
+    )

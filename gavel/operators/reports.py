@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gavel.operators.lexicon import lexicon_words
+from gavel.functions.text import normalize_title, title_tokens
+from gavel.operators.features import feature_names
+from gavel.operators.lexicon import collect_lexicon, lexicon_words
 from gavel.operators.parse import with_fields
 
 # Thousand-separated prices: the digit run after '$</b>' continues with ',' and a digit.
@@ -286,3 +288,65 @@ def near_duplicate_listings(deduped: DataFrame) -> DataFrame:
         F.count_if(F.col("_group_rows") > 1).alias("n_near_duplicates"),
     )
     return agg.withColumn("near_duplicate_share", F.col("n_near_duplicates") / F.col("n_listings"))
+
+
+def selling_word_pairs(clean: DataFrame, lexicon: DataFrame, group: str, min_share: float = 0.01) -> DataFrame:
+    """Per group, how often listings whose title has two of its lexicon's words sell, and against all its listings.
+
+    Only pairs that at least ``min_share`` of the group's listings hold count. A word must
+    stand in the title as a word of its own. Titles with the same words are put together
+    first, so a frequent title is paired once a task.
+    """
+    words = lexicon.groupBy(group).agg(F.collect_list("term").alias("kept"))
+    held = F.array_sort(F.array_intersect(title_tokens("ad_title"), "kept"))
+    alike = clean.join(words, group).groupBy(group, held.alias("words"))
+    alike = alike.agg(F.count("*").alias("n"), F.count_if("sold_ind").alias("sold")).where(F.size("words") > 1)
+    later = lambda i: F.slice("words", i + 2, F.size("words"))
+    pair = lambda a, i: F.transform(later(i), lambda b: F.struct(a.alias("word_a"), b.alias("word_b")))
+    pairs = alike.select(group, "n", "sold", F.explode(F.flatten(F.transform("words", pair))).alias("pair"))
+    counts = pairs.groupBy(group, "pair").agg(F.sum("n").alias("n_listings"), F.sum("sold").alias("n_sold"))
+    sizes = clean.groupBy(group).agg(F.count("*").alias("n"), F.count_if("sold_ind").alias("sold"))
+    rate = F.col("n_sold") / F.col("n_listings")
+    return (
+        counts.join(sizes, group)
+        .where(F.col("n_listings") >= F.lit(float(min_share)) * F.col("n").cast("double"))
+        .select(
+            group,
+            "pair.word_a",
+            "pair.word_b",
+            "n_listings",
+            "n_sold",
+            rate.alias("sold_rate"),
+            F.when(F.col("sold") > 0, rate / (F.col("sold") / F.col("n"))).alias("lift"),
+        )
+    )
+
+
+def training_request_skew(clean: DataFrame, requests: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Mean of every feature over training listings, over requests as typed, and over requests with normalised titles.
+
+    ``requests`` are valid ones with an integer ``price_value``. For a word the mean is the
+    share of titles that contain it. Each side is read once and leaves a few counts a task.
+    """
+    words = F.array(*map(F.lit, collect_lexicon(lexicon))).cast("array<string>")
+    found = lambda title: F.filter(words, lambda word: title.contains(word))
+    exact = lambda price: F.sum(F.col(price).cast("decimal(20,0)")).cast("double")
+
+    def counted(side: DataFrame, price: str, **titles) -> DataFrame:
+        """Per feature (null for the price), its sum under each title's name, and the side's rows."""
+        hits = F.flatten(F.array(*(F.transform(found(t), lambda w: F.struct(w.alias("w"), F.lit(n).alias("t"))) for n, t in titles.items())))
+        per_word = side.select(F.explode(hits).alias("hit")).groupBy("hit.w")
+        per_word = per_word.agg(*(F.count_if(F.col("hit.t") == n).cast("double").alias(n) for n in titles))
+        return per_word.unionByName(side.agg(F.lit(None).cast("string").alias("w"), *(exact(price).alias(n) for n in titles)))
+
+    train = counted(clean, "price", train=F.col("ad_title"))
+    asked = counted(requests, "price_value", request=F.col("ad_title"), normalized=normalize_title("ad_title"))
+    slots = feature_names(lexicon).withColumn("w", F.when(F.col("feature_index") > 0, F.substr("feature", F.lit(5))))
+    rows = {"train": clean.select(F.count("*")).scalar(), "request": requests.select(F.count("*")).scalar()}
+    rows["normalized"] = rows["request"]
+    for side in (train, asked):
+        slots = slots.join(side.withColumnRenamed("w", "_w"), F.expr("w <=> _w"), "left").drop("_w")
+    means = [
+        F.when(n > 0, F.coalesce(name, F.lit(0.0)) / n).alias(f"{name}_mean") for name, n in rows.items()
+    ]
+    return slots.select("feature_index", "feature", *means)

@@ -129,6 +129,40 @@ SELECT page_id, search_term, page_number, fetched_at, pos, ad_title, n_bids, pri
 """
 
 
+def recover_misaligned_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The listings of misaligned pages, each put together from its own section of the page.
+
+    Sections without exactly one bid count and one price are set aside in the run folder.
+    """
+    run = new_run_dir(spark, "recover_misaligned_pages", tables_dir)
+    parse.page_sections(pages(spark, tables_dir)).write.parquet(run + "/sections")
+    sections = spark.read.parquet(run + "/sections")
+    parse.rejected_sections(sections).write.parquet(run + "/quarantined_sections")
+    return parse.recovered_listings(sections)
+
+
+# Cuts pages at "alt='", which gives a title and its section in each piece but the first.
+SECTIONS_SQL = """
+pieces AS (
+  SELECT page_id, search_term, page_number, fetched_at, html, titles, bids, prices,
+         unnest(string_split(html, 'alt=''')[2:]) AS piece, unnest(range(len(titles))) AS i
+  FROM fields WHERE html IS NOT NULL
+),
+sections AS (
+  SELECT *, CAST(i AS INTEGER) AS pos, titles[i + 1] AS ad_title, substr(piece, length(titles[i + 1]) + 1) AS section
+  FROM pieces
+)"""
+
+RECOVERED_LISTINGS_SQL = with_ctes(PAGES_SQL, SECTIONS_SQL) + """,
+found AS (
+  SELECT *, regexp_extract_all(section, '([0-9]+) bid', 1) AS b, regexp_extract_all(section, '[$]</b>([0-9]+)', 1) AS p
+  FROM sections WHERE NOT (len(titles) = len(bids) AND len(bids) = len(prices))
+)
+SELECT page_id, search_term, page_number, fetched_at, pos, ad_title, b[1] AS n_bids, p[1] AS price
+FROM found WHERE len(b) = 1 AND len(p) = 1
+"""
+
+
 def parse_listings_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The page parser that refuses any page whose fields do not line up.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gavel.operators import auctions
 from gavel.operators import clean as clean_ops
 from gavel.operators import features as feature_ops
 from gavel.operators import parse
@@ -23,6 +24,7 @@ from gavel.plans.common import (
     pages,
     with_ctes,
 )
+from gavel.plans.preparation import SECTIONS_SQL
 from gavel.session import ensure_checkpoint_dir, new_run_dir
 from gavel.sources.tables import read_score_requests, read_watch_terms
 
@@ -297,3 +299,108 @@ SELECT search_term, count(*) AS n_listings, count(*) FILTER (WHERE g.n > 1) AS n
 FROM deduped d JOIN groups g USING (ad_title, price)
 GROUP BY search_term
 """
+
+
+def latest_auctions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per auction in its latest known state, told apart by lot number."""
+    return auctions.latest_auctions(parse.whole_listings(pages(spark, tables_dir)))
+
+
+# Aligned listings with whole numbers and lot numbers.
+_WHOLE_SQL = with_ctes(PAGES_SQL, SECTIONS_SQL) + """,
+whole AS (
+  SELECT page_id, search_term, fetched_at, pos, ad_title,
+         CAST(replace(regexp_extract_all(html, '([0-9,]*[0-9]) bid', 1)[i + 1], ',', '') AS BIGINT) AS n_bids,
+         CAST(replace(regexp_extract_all(html, '[$]</b>([0-9]+(?:,[0-9]+)*)', 1)[i + 1], ',', '') AS BIGINT) AS price,
+         TRY_CAST(regexp_extract(section, '/lot/([0-9]+)', 1) AS BIGINT) AS lot_id
+  FROM sections WHERE len(titles) = len(bids) AND len(bids) = len(prices)
+)"""
+
+LATEST_AUCTIONS_SQL = _WHOLE_SQL + """,
+fetches AS (SELECT lot_id, count(DISTINCT page_id) AS n_fetches FROM whole GROUP BY lot_id),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY lot_id ORDER BY fetched_at DESC NULLS LAST, page_id DESC, pos DESC) AS r,
+         min(fetched_at) OVER (PARTITION BY lot_id) AS first_fetched_at,
+         max(fetched_at) OVER (PARTITION BY lot_id) AS last_fetched_at
+  FROM whole WHERE lot_id IS NOT NULL
+)
+SELECT lot_id, search_term, ad_title, n_bids, price, n_bids <> 0 AS sold_ind, n_fetches, first_fetched_at, last_fetched_at
+FROM ranked JOIN fetches USING (lot_id) WHERE r = 1
+"""
+
+
+def last_sales_before_request(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each submitted ad, the last page with sales of its search term that was known when the ad came in."""
+    run = new_run_dir(spark, "last_sales_before_request", tables_dir) + "/page_sales"
+    auctions.page_sales(parse.whole_listings(pages(spark, tables_dir))).write.parquet(run)
+    return auctions.last_sales_before(read_score_requests(spark, tables_dir), spark.read.parquet(run))
+
+
+LAST_SALES_SQL = _WHOLE_SQL + """,
+sales AS (
+  SELECT search_term, page_id, fetched_at, count(*) AS n_sales, min(price) AS min_price, avg(price) AS avg_price,
+         max(price) AS max_price
+  FROM whole WHERE n_bids <> 0 AND fetched_at IS NOT NULL GROUP BY search_term, page_id, fetched_at
+)
+SELECT request_id, page_id, fetched_at, coalesce(n_sales, 0) AS n_sales, min_price, avg_price, max_price
+FROM (SELECT r.request_id, s.*, row_number() OVER (PARTITION BY r.request_id
+                                                   ORDER BY s.fetched_at DESC NULLS LAST, s.page_id DESC) AS place
+      FROM score_requests r LEFT JOIN sales s ON s.search_term = r.search_term AND s.fetched_at < r.requested_at)
+WHERE place = 1
+"""
+
+
+def selling_word_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Within each search term, how often listings with two common title words sell, against all its listings."""
+    ensure_checkpoint_dir(spark)
+    clean = cleaned_within_terms(spark, tables_dir).checkpoint(eager=True)
+    return reports.selling_word_pairs(clean, lexicon_per_group(clean, "search_term", *TRAIN_BAND), "search_term")
+
+
+WORD_PAIRS_SQL = PER_TERM_SQL + """,
+kept AS (
+  SELECT c.search_term, term FROM counts c JOIN sizes s USING (search_term)
+  WHERE term_count >= CAST(0.04 AS DOUBLE) * n AND term_count <= CAST(0.8 AS DOUBLE) * n
+),
+held AS (
+  SELECT DISTINCT t.search_term, page_id, pos, sold, t.term
+  FROM (SELECT search_term, page_id, pos, n_bids <> 0 AS sold,
+               unnest(regexp_extract_all(ad_title, '[a-z]+')) AS term FROM clean) t
+  JOIN kept k ON k.search_term = t.search_term AND k.term = t.term
+),
+pairs AS (
+  SELECT a.search_term, a.term AS word_a, b.term AS word_b, count(*) AS n_listings, count(*) FILTER (WHERE a.sold) AS n_sold
+  FROM held a JOIN held b ON a.search_term = b.search_term AND a.page_id = b.page_id AND a.pos = b.pos AND a.term < b.term
+  GROUP BY a.search_term, a.term, b.term
+),
+all_sold AS (SELECT search_term, avg(CAST(n_bids <> 0 AS DOUBLE)) AS share FROM clean GROUP BY search_term)
+SELECT search_term, word_a, word_b, n_listings, n_sold, n_sold / CAST(n_listings AS DOUBLE) AS sold_rate,
+       CASE WHEN share > 0 THEN n_sold / CAST(n_listings AS DOUBLE) / share END AS lift
+FROM pairs JOIN sizes USING (search_term) JOIN all_sold USING (search_term)
+WHERE n_listings >= CAST(0.01 AS DOUBLE) * n
+"""
+
+
+def training_request_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each feature's mean over what the model learns from and over what it is asked to score."""
+    clean = cleaned_once(spark, tables_dir)
+    words = select_lexicon(clean, *TRAIN_BAND).checkpoint(eager=True)
+    requests = feature_ops.valid_requests(read_score_requests(spark, tables_dir))
+    return reports.training_request_skew(clean, requests, words)
+
+
+REQUEST_SKEW_SQL = with_ctes(PAGES_SQL, CLEAN_SQL, TERMS_SQL, lexicon_sql(*TRAIN_BAND)) + f""",
+trimmed AS (SELECT ad_title, regexp_replace(price, {_EDGE}, '', 'g') AS p FROM score_requests),
+valid AS (
+  SELECT ad_title, regexp_replace(lower(ad_title), '[^a-z ]', '', 'g') AS plain, CAST(p AS BIGINT) AS price FROM trimmed
+  WHERE length(ad_title) > 0 AND regexp_full_match(p, '[+-]?[0-9]+') AND TRY_CAST(p AS BIGINT) IS NOT NULL
+)
+SELECT 0 AS feature_index, 'price' AS feature, (SELECT CAST(sum(price) AS DOUBLE) / count(*) FROM clean) AS train_mean,
+       (SELECT CAST(sum(price) AS DOUBLE) / count(*) FROM valid) AS request_mean,
+       (SELECT CAST(sum(price) AS DOUBLE) / count(*) FROM valid) AS normalized_mean
+UNION ALL
+SELECT term_index + 1, 'has_' || term, (SELECT avg(CAST(contains(ad_title, term) AS DOUBLE)) FROM clean),
+       (SELECT avg(CAST(contains(ad_title, term) AS DOUBLE)) FROM valid),
+       (SELECT avg(CAST(contains(plain, term) AS DOUBLE)) FROM valid)
+FROM lexicon
+"""

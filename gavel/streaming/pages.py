@@ -45,13 +45,21 @@ COMPACT_EVERY = 20
 
 
 def read_stream(
-    spark: SparkSession, source_dir: str, schema: T.StructType, file_glob: str, files_per_trigger: int | None = None
+    spark: SparkSession, source: str, schema: T.StructType, file_glob: str = "*", files_per_trigger: int | None = None
 ) -> DataFrame:
-    """A stream of the Parquet files in ``source_dir`` whose names match ``file_glob``."""
+    """A stream of the Parquet files in the folders that ``source`` names whose names match ``file_glob``."""
     reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(source)
+
+
+def read_table_stream(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A stream of a stored table, whether it is one Parquet file or a folder of them.
+
+    Spark streams a single file only where a pattern finds it, so the last letter becomes one.
+    """
+    return read_stream(spark, f"{path[:-1]}[{path[-1]}]", schema)
 
 
 def _run(query_builder, checkpoint: str, available_now: bool = True):

@@ -13,6 +13,7 @@ CASES = [
     (preparation.extract_prices, preparation.EXTRACTED_PRICES_SQL),
     (preparation.check_alignment, preparation.ALIGNMENT_SQL),
     (preparation.ingest_result_pages, preparation.LISTINGS_SQL),
+    (preparation.recover_misaligned_pages, preparation.RECOVERED_LISTINGS_SQL),
     (preparation.normalize_titles, preparation.NORMALIZED_TITLES_SQL),
     (preparation.cast_listing_numbers, preparation.CAST_NUMBERS_SQL),
     (preparation.label_sold, preparation.SOLD_LABELS_SQL),
@@ -44,6 +45,10 @@ CASES = [
     (reporting.validate_score_requests, reporting.REJECTED_REQUESTS_SQL),
     (reporting.scoring_features, reporting.SCORING_FEATURES_SQL),
     (reporting.scoring_features_normalized, reporting.SCORING_FEATURES_NORMALIZED_SQL),
+    (reporting.latest_auctions, reporting.LATEST_AUCTIONS_SQL),
+    (reporting.last_sales_before_request, reporting.LAST_SALES_SQL),
+    (reporting.selling_word_pairs, reporting.WORD_PAIRS_SQL),
+    (reporting.training_request_skew, reporting.REQUEST_SKEW_SQL),
     (evaluation.stratified_folds, evaluation.FOLDS_SQL),
     (evaluation.stratified_folds_three, evaluation.FOLDS_THREE_SQL),
     (evaluation.roc_curve, evaluation.ROC_CURVE_SQL),
