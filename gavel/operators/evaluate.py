@@ -47,6 +47,13 @@ def _check_class_sizes(ranked: DataFrame, within: list[str], label: str, k: int)
         raise TooFewRows(f"a class has fewer than k={k} rows: {detail}")
 
 
+def require_rows(df: DataFrame, k: int, label: str = "sold_ind") -> None:
+    """Fail unless both classes have at least k rows."""
+    n_true, n_false = df.agg(F.count_if(F.col(label)), F.count_if(~F.col(label))).first()
+    if min(n_true, n_false) < k:
+        raise TooFewRows(f"a class has fewer than k={k} rows: {n_true} with {label}, {n_false} without")
+
+
 def stratified_folds(
     df: DataFrame,
     k: int = 10,

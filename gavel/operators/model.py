@@ -12,6 +12,7 @@ import datetime as _dt
 import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
@@ -206,6 +207,32 @@ def score_listings(model: PipelineModel, listings: DataFrame, normalize: bool =
     return sold_probability(scored).drop("features")
 
 
+def best_asking_prices(model: PipelineModel, requests: DataFrame, tenths: Sequence[int] = range(5, 16)) -> DataFrame:
+    """For each request, the price with the highest expected income among tenths of its own.
+
+    ``requests``: request_id, ad_title and integer price, 1 or more. Prices are rounded down;
+    those below 1 or beyond the 64-bit range are left out. Expected income is price times
+    probability of a sale; of equal ones the lowest price wins. A request's candidates are
+    compared where they are scored, and one row of it is shuffled.
+    """
+    exact = F.col("price").cast("decimal(20,0)")
+    candidates = F.array(*(F.floor(exact * F.lit(t) / 10).cast("decimal(23,0)") for t in tenths))
+    usable = F.filter(candidates, lambda p: (p >= 1) & (p <= (1 << 63) - 1))
+    offers = requests.select(
+        "request_id", "ad_title", F.col("price").alias("asked"), F.explode(F.array_distinct(usable).cast("array<long>")).alias("price")
+    )
+    scored = score_listings(model, offers).withColumnRenamed("sold_probability", "p")
+    best = F.max(F.struct(F.col("price") * F.col("p"), -F.col("price"), "price", "p")).alias("best")
+    own = F.max(F.when(F.col("price") == F.col("asked"), F.col("p"))).alias("asked_probability")
+    return scored.groupBy("request_id", F.col("asked").alias("asked_price")).agg(own, best).select(
+        "request_id",
+        "asked_price",
+        "asked_probability",
+        F.col("best.price").alias("best_price"),
+        F.col("best.p").alias("best_probability"),
+    )
+
+
 def feature_importances(model: PipelineModel) -> DataFrame:
     """Importance of every feature slot, named 'price' or 'has_<word>'."""
     spark = _session()
@@ -366,6 +393,46 @@ def learning_curve(model, held_out: DataFrame) -> DataFrame:
     return roc_auc_from_points(roc_points_of_counts(per_t)).select(F.col("fold").alias("n_trees"), "auc")
 
 
+def rolling_holdout(listings: DataFrame, parallelism: int = 4, **params) -> DataFrame:
+    """For each period, the held-out AUC of a model fitted on all earlier periods.
+
+    ``listings``: ad_title (normalised), price, sold_ind, a number ``period``, and ``first``,
+    whether no earlier period has the same listing. Rows are distinct within a period, so
+    the first appearances before a period are its training side without repeats. One row
+    per period: period, n_train, n_test, n_test_sold and test_auc, which is null where a
+    side lacks sold or unsold listings.
+    """
+    from gavel.operators.evaluate import roc_auc
+
+    sizes = listings.groupBy("period").agg(
+        F.count("*").alias("n_test"), F.count_if("sold_ind").alias("n_test_sold"),
+        F.count_if("first").alias("new"), F.count_if(F.col("first") & F.col("sold_ind")).alias("new_sold"),
+    )
+    n_train = n_train_sold = 0
+    rows, fitted = [], []
+    for r in sizes.orderBy("period").collect():
+        rows.append((r["period"], n_train, r["n_test"], r["n_test_sold"]))
+        if 0 < n_train_sold < n_train and 0 < r["n_test_sold"] < r["n_test"]:
+            fitted.append(r["period"])
+        n_train, n_train_sold = n_train + r["new"], n_train_sold + r["new_sold"]
+
+    def score(period: int) -> DataFrame:
+        train = listings.where(F.col("first") & (F.col("period") < period))
+        model = fit_sale_model(train, concurrent_fits=parallelism, **params)
+        scored = score_listings(model, listings.where(F.col("period") == period))
+        label = F.col("sold_ind").cast("int").alias("label")
+        return scored.select(F.col("period").alias("fold"), label, F.col("sold_probability").alias("score"))
+
+    spark = listings.sparkSession
+    result = spark.createDataFrame(rows, "period int, n_train long, n_test long, n_test_sold long")
+    if not fitted:
+        return result.withColumn("test_auc", F.lit(None).cast("double"))
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        scores = reduce(DataFrame.unionByName, pool.map(score, fitted))
+    aucs = roc_auc(scores.checkpoint(eager=True)).select(F.col("fold").alias("period"), F.col("auc").alias("test_auc"))
+    return result.join(aucs, "period", "left")
+
+
 def holdout_evaluation(model: PipelineModel, train_clean: DataFrame, test_clean: DataFrame) -> DataFrame:
     """One row: n_train, n_test, n_test_sold and the test side's AUC under ``model``.
 

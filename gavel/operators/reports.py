@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gavel.functions.bloom import bloom_filter, may_hold
 from gavel.functions.text import normalize_title, title_tokens
 from gavel.operators.features import feature_names
 from gavel.operators.lexicon import collect_lexicon, lexicon_words
@@ -205,11 +206,15 @@ def requested_pages(pages: DataFrame, requests: DataFrame) -> DataFrame:
 def select_stored_pages(pages: DataFrame, requests: DataFrame) -> DataFrame:
     """Stored pages that answer a request (same term and page number), each page_id once.
 
-    The only job whose result holds the markup, so it is also the only one that
-    shuffles it, and only for pages that a request asks for.
+    The result holds the markup, and few pages have copies. A Bloom filter of the repeated
+    page ids, made from the ids alone, tells the pages that may have one; only their markup
+    is shuffled.
     """
-    matched = requested_pages(pages, requests).dropDuplicates(["page_id"])
-    return matched.select("page_id", "search_term", "page_number", "fetched_at", "html")
+    columns = ["page_id", "search_term", "page_number", "fetched_at", "html"]
+    matched = requested_pages(pages, requests).select(columns)
+    repeated = pages.groupBy("page_id").agg(F.count("*").alias("n")).where("n > 1")
+    may_repeat = may_hold(bloom_filter(repeated, "page_id"), F.col("page_id"))
+    return matched.where(~may_repeat).unionByName(matched.where(may_repeat).dropDuplicates(["page_id"]))
 
 
 def search_term_coverage(watch: DataFrame, pages: DataFrame) -> DataFrame:

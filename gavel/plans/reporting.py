@@ -404,3 +404,35 @@ SELECT term_index + 1, 'has_' || term, (SELECT avg(CAST(contains(ad_title, term)
        (SELECT avg(CAST(contains(plain, term) AS DOUBLE)) FROM valid)
 FROM lexicon
 """
+
+
+def comparable_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each submitted ad, what listings of its search term with a similar title sold for."""
+    run = new_run_dir(spark, "comparable_sales", tables_dir)
+    latest_auctions(spark, tables_dir).where("sold_ind").write.parquet(run + "/sales")
+    requests = feature_ops.valid_requests(read_score_requests(spark, tables_dir)).where("search_term is not null")
+    requests = requests.select("request_id", "search_term", "ad_title", requests["price_value"].alias("asked_price"))
+    return auctions.comparable_sales(requests, spark.read.parquet(run + "/sales"))
+
+
+COMPARABLE_SALES_SQL = _WHOLE_SQL + f""",
+lots AS (
+  SELECT search_term, price, n_bids,
+         list_distinct(regexp_extract_all(regexp_replace(lower(ad_title), '[^a-z ]', '', 'g'), '[a-z]+')) AS words
+  FROM whole WHERE lot_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY lot_id ORDER BY fetched_at DESC NULLS LAST, page_id DESC, pos DESC) = 1
+),
+trimmed AS (SELECT *, regexp_replace(price, {_EDGE}, '', 'g') AS p FROM score_requests),
+ads AS (
+  SELECT request_id, search_term, CAST(p AS BIGINT) AS asked_price,
+         list_distinct(regexp_extract_all(regexp_replace(lower(ad_title), '[^a-z ]', '', 'g'), '[a-z]+')) AS words
+  FROM trimmed
+  WHERE search_term IS NOT NULL AND length(ad_title) > 0 AND regexp_full_match(p, '[+-]?[0-9]+')
+    AND TRY_CAST(p AS BIGINT) IS NOT NULL
+)
+SELECT request_id, asked_price, count(l.price) AS n_sales, count(*) FILTER (WHERE l.price >= asked_price) AS n_at_or_above,
+       min(l.price) AS min_price, median(l.price) AS median_price, max(l.price) AS max_price
+FROM ads a LEFT JOIN lots l ON l.search_term = a.search_term AND n_bids <> 0 AND len(a.words) > 0
+  AND 5 * len(list_intersect(a.words, l.words)) >= 3 * len(list_distinct(list_concat(a.words, l.words)))
+GROUP BY request_id, asked_price
+"""

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
+from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -21,13 +22,15 @@ from gavel import schemas
 from gavel.operators import evaluate as ev
 from gavel.operators import model as M
 from gavel.operators import parse
+from gavel.operators.auctions import latest_auctions
+from gavel.operators.clean import cast_listing_numbers, normalize_titles
 from gavel.operators.clean import clean_listings as clean_ops_listings
 from gavel.operators.features import rejected_requests, valid_requests
-from gavel.functions.time import utc_instant
+from gavel.functions.time import utc_day, utc_instant
 from gavel.plans.common import TRAIN_BAND, cleaned, pages
 from gavel.plans.evaluation import roc_report_tables
-from gavel.session import model_store, new_run_dir, table_state
-from gavel.sources.tables import read_score_requests
+from gavel.session import ensure_checkpoint_dir, model_store, new_run_dir, table_state
+from gavel.sources.tables import read_auction_lots, read_score_requests
 
 log = logging.getLogger(__name__)
 
@@ -106,17 +109,22 @@ def train_sale_model(spark: SparkSession, tables_dir: str, search_term: str | No
     out_dir = new_run_dir(spark, "train_sale_model", tables_dir)
     parse.quarantined_pages(pages(spark, tables_dir, search_term)).write.parquet(out_dir + "/quarantined_pages")
     clean = _clean_once(spark, tables_dir, out_dir, search_term)
+    save = lambda model: _save(spark, tables_dir, model, search_term)
+    return _train(clean, save, _oof_store(spark, tables_dir, N_FOLDS) + _term_suffix(search_term), out_dir)
+
+
+def _train(clean: DataFrame, save: Callable[[PipelineModel], str], oof_store: str, out_dir: str) -> DataFrame:
+    """Fit and save a model of the listings, then cross-validate its settings; one row of the result's figures."""
+    spark = clean.sparkSession
     model = M.fit_sale_model(clean, *TRAIN_BAND)
-    bundle = _save(spark, tables_dir, model, search_term)
+    bundle = save(model)
     terms = M.bundle_lexicon(model)
     top = M.top_features(M.feature_importances(model))
     top.write.parquet(out_dir + "/top_features")
     for row in top.orderBy("rank").collect():
         log.info("feature %2d %-24s %.4f", row["rank"], row["feature"], row["importance"])
     oof = M.out_of_fold_scores(clean, terms, k=N_FOLDS, parallelism=FIT_PARALLELISM)
-    oof_store = _oof_store(spark, tables_dir, N_FOLDS) + _term_suffix(search_term)
-    oof = spark.read.parquet(M.save_table_version(oof, oof_store))
-    aucs = ev.roc_auc(oof)
+    aucs = ev.roc_auc(spark.read.parquet(M.save_table_version(oof, oof_store)))
     summary = clean.agg(
         F.count(F.lit(1)).alias("n_listings"), F.count_if("sold_ind").alias("n_sold")
     ).select(
@@ -130,6 +138,29 @@ def train_sale_model(spark: SparkSession, tables_dir: str, search_term: str | No
     return result
 
 
+def train_asking_price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The train mode on the prices that sellers asked, which is what scoring sees.
+
+    A training row is an auction in its latest state. Auctions without a known asking price
+    are left out and counted in ``n_unpriced``. The bundle is stored apart from that of
+    :func:`train_sale_model`. Fails with fewer than ten sold or ten unsold auctions.
+    """
+    out_dir = new_run_dir(spark, "train_asking_price_model", tables_dir)
+    auctions = latest_auctions(parse.whole_listings(pages(spark, tables_dir)))
+    asked = auctions.join(read_auction_lots(spark, tables_dir).dropDuplicates(["lot_id"]), "lot_id", "left")
+    # Auctions are told apart and ordered by lot number, in place of a page and a position.
+    rows = normalize_titles(asked).select(
+        F.col("lot_id").alias("page_id"), F.lit(0).alias("pos"), "search_term", "ad_title", F.col("asking_price").alias("price"), "sold_ind"
+    )
+    known = _materialize(rows, out_dir + "/auctions", schemas.CLEAN_LISTINGS)
+    priced = known.where(F.col("price").isNotNull())
+    ev.require_rows(priced, N_FOLDS)
+    store = model_store(spark, tables_dir, "asking_price_model")
+    summary = _train(priced, lambda model: M.save_bundle(model, store), store + "_out_of_fold_scores", out_dir)
+    n_unpriced = known.where(F.col("price").isNull()).select(F.count("*")).scalar()
+    return summary.select(n_unpriced.alias("n_unpriced"), "*")
+
+
 def train_keyword_model(spark: SparkSession, tables_dir: str, search_term: str = "fountain+pen") -> DataFrame:
     """The train mode on the pages of one search term: search_term and the summary of :func:`train_sale_model`."""
     summary = train_sale_model(spark, tables_dir, search_term)
@@ -311,3 +342,51 @@ def boosting_learning_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     data = vectorizer.transform(M.labelled(folded)).select("fold", "label", "features")
     gbt = M.classifier().fit(M.spread(data.where(F.col("fold") != 0)))
     return M.learning_curve(gbt, data.where(F.col("fold") == 0))
+
+
+# ---------------------------------------------------------------- asking prices
+
+
+def best_asking_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each submitted ad, the asking price with the highest expected income under the newest bundle.
+
+    Raises BundleNotFound when none was trained.
+    """
+    model = M.load_bundle(spark, bundle_store(spark, tables_dir))
+    valid = valid_requests(read_score_requests(spark, tables_dir)).where(F.col("price_value") >= 1)
+    return M.best_asking_prices(model, valid.select("request_id", "ad_title", F.col("price_value").alias("price")))
+
+
+# ---------------------------------------------------------------- drift over time
+
+
+def weekly_listings(stored: DataFrame) -> DataFrame:
+    """Cleaned listings of each week of fetch time: week_start (a Monday), period (weeks since 1970), first.
+
+    Repeats are removed within the week. ``first`` marks listings that no earlier week has.
+    """
+    period = F.floor((F.unix_date(utc_day("fetched_at")) + 3) / 7).cast("int")
+    raw = parse.parse_listings(stored.where(F.col("fetched_at").isNotNull()), dedup_copies=False, on_mismatch="skip")
+    listing = ["ad_title", "n_bids", "price"]
+    weeks = cast_listing_numbers(normalize_titles(raw)).groupBy(*listing).agg(F.collect_set(period).alias("periods"))
+    rows = weeks.select(*listing, F.array_min("periods").alias("earliest"), F.explode("periods").alias("period"))
+    return rows.select(
+        "ad_title",
+        "price",
+        (F.col("n_bids") != 0).alias("sold_ind"),
+        "period",
+        (F.col("period") == F.col("earliest")).alias("first"),
+    )
+
+
+def weekly_holdout_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each week of fetch time, the AUC of a model trained on all pages of earlier weeks.
+
+    All pages are parsed once. Weeks start on Monday, UTC; pages without a fetch time are left out.
+    """
+    ensure_checkpoint_dir(spark)
+    run = new_run_dir(spark, "weekly_holdout_auc", tables_dir)
+    listings = _materialize(weekly_listings(pages(spark, tables_dir)), run + "/weekly_listings")
+    report = M.rolling_holdout(listings, parallelism=FIT_PARALLELISM)
+    week_start = F.date_from_unix_date(F.col("period") * 7 - 3).alias("week_start")
+    return report.select(week_start, "n_train", "n_test", "n_test_sold", "test_auc")

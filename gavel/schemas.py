@@ -35,6 +35,8 @@ SCORE_REQUESTS = T.StructType(
     ]
 )
 
+AUCTION_LOTS = T.StructType([T.StructField("lot_id", T.LongType()), T.StructField("asking_price", T.LongType())])
+
 # One parsed listing: the pos-th title, bid count and price of an aligned page.
 LISTINGS = T.StructType(
     [

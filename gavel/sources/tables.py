@@ -30,6 +30,11 @@ def read_score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(schemas.SCORE_REQUESTS).parquet(table_path(tables_dir, "score_requests"))
 
 
+def read_auction_lots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The price that the seller of each auction asked when it opened."""
+    return spark.read.schema(schemas.AUCTION_LOTS).parquet(table_path(tables_dir, "auction_lots"))
+
+
 def scan_pages(
     spark: SparkSession, path: str, format: str = "parquet", requests: DataFrame | None = None, **options
 ) -> DataFrame:

@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ("result_pages", "watch_terms", "score_requests")
+TABLES = ("result_pages", "watch_terms", "score_requests", "auction_lots")
 
 
 def duck_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

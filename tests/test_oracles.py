@@ -46,6 +46,7 @@ CASES = [
     (reporting.scoring_features, reporting.SCORING_FEATURES_SQL),
     (reporting.scoring_features_normalized, reporting.SCORING_FEATURES_NORMALIZED_SQL),
     (reporting.latest_auctions, reporting.LATEST_AUCTIONS_SQL),
+    (reporting.comparable_sales, reporting.COMPARABLE_SALES_SQL),
     (reporting.last_sales_before_request, reporting.LAST_SALES_SQL),
     (reporting.selling_word_pairs, reporting.WORD_PAIRS_SQL),
     (reporting.training_request_skew, reporting.REQUEST_SKEW_SQL),

@@ -1,6 +1,7 @@
 """Streams stop and resume without loss or doubles, and end where the batch jobs end."""
 
 import os
+import shutil
 import tempfile
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gavel import schemas
 from gavel.operators import merge, parse
-from gavel.plans import preparation
+from gavel.plans import preparation, streams
 from gavel.plans.common import cleaned
 from gavel.sources.tables import read_result_pages
 from gavel.streaming import pages as streaming
@@ -59,6 +60,48 @@ def test_ingest_resumes_without_loss_or_doubles(spark, small_dir, arrival):
     assert_same(out.select(*schemas.LISTING_COLUMNS), small_dir, preparation.LISTINGS_SQL)
 
 
+def test_jobs_follow_a_folder_of_files(spark, arrival, tmp_path):
+    root, _, _ = arrival
+    tables = tmp_path / "tables"
+    table = tables / "result_pages.parquet"
+    table.mkdir(parents=True)
+    batch = lambda: canonical(preparation.ingest_result_pages(spark, str(tables)).collect())
+    streamed = lambda: canonical(streams.incremental_ingest_pages(spark, str(tables)).collect())
+
+    def put(part, name):
+        folder = os.path.join(root, f"part{part}")
+        [source] = [f for f in os.listdir(folder) if f.endswith(".parquet")]
+        shutil.copy(os.path.join(folder, source), table / name)
+
+    put(1, "a.parquet")
+    first = streamed()
+    assert first == batch() != []
+    # A new file is added to what is there; a replaced one starts the job anew.
+    put(2, "b.parquet")
+    assert streamed() == batch() != first
+    put(3, "a.parquet")
+    assert streamed() == batch()
+    hourly = streams.streaming_page_quality_hourly(spark, str(tables)).agg(F.sum("n_pages")).first()[0]
+    pages = read_result_pages(spark, str(tables)).where("fetched_at is not null").select("page_id").distinct().count()
+    assert hourly == pages
+
+
+def test_merging_rewrites_only_the_parts_it_touches(spark, small_dir, tmp_path):
+    listings = parse.parse_listings(read_result_pages(spark, small_dir), on_mismatch="skip").cache()
+    table = merge.PartedTable(spark, str(tmp_path / "listings"), schemas.LISTINGS, merge.LISTING_KEY, n_parts=8)
+    assert table.read().count() == 0
+    table.merge(listings.where("page_number > 1"))
+    before = table.versions()
+    one_page = listings.where(F.col("page_id") == listings.where("page_number > 1").first()["page_id"])
+    table.merge(one_page.withColumn("price", F.lit("1")))
+    after = table.versions()
+    assert sum(before[p] != after[p] for p in before) == 1 and before.keys() == after.keys()
+    assert table.read().where("price = 1").count() >= one_page.count()
+    for _ in range(2):
+        table.merge(listings)
+        assert canonical(table.read().collect()) == canonical(listings.collect())
+
+
 def test_replayed_batch_writes_nothing(spark, arrival):
     from gavel.streaming.sinks import CommitLogTable
 
