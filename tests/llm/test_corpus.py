@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from gavel.llm import language, vector_search
 from gavel.llm.language import fit_languages, held_out, identify_languages
-from gavel.llm.mixing import sample_to_targets
+from gavel.llm.mixing import sample_to_targets, with_topic_and_tokens
 from gavel.llm.queries import MIX_KEEP, MIX_POWERS
+from gavel.llm.topics import learn_topics
 from gavel.llm.url_rules import judge_urls
 from gavel.llm.vector_search import top_matches
 
@@ -81,6 +82,22 @@ def test_mixing_meets_the_targets(spark):
     assert sample_to_targets(_mix(spark).limit(0), {"source": 0.5}).count() == 0
 
 
+def test_topics_follow_the_words(spark):
+    # Made up for the test: two kinds of texts that share most words, an empty and a missing one.
+    cooking, sailing = "then we stir the soup and the salt with it", "then we turn the boat and the sail with it"
+    rows = [(i, (cooking, sailing)[i % 2] + f" number{i} ") for i in range(60)] + [(60, ""), (61, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    topics = learn_topics(docs, n_topics=2)
+    assert {"soup", "boat"} <= set(topics.markers) and "then" not in topics.markers
+    found = {r["doc_id"]: r["_topic"] for r in with_topic_and_tokens(docs, topics).collect()}
+    assert {found[i] for i in range(0, 60, 2)} != {found[i] for i in range(1, 60, 2)}
+    assert len(set(found.values())) == 2 and found[60] == found[61]
+    assert learn_topics(docs.limit(0)).markers == []
+    flags = np.array([r[0] for r in docs.select(topics.flags()).collect()])
+    distance = ((flags[:, None] - np.array(topics.centres)[None]) ** 2).sum(axis=2)
+    assert distance.argmin(axis=1).tolist() == [found[i] for i in range(62)]
+
+
 def test_a_tiny_source_hardly_changes_the_share_kept(spark):
     docs = _mix(spark, 3000)
     stray = spark.createDataFrame([(10**6, "one", "stray", "l", 9)], docs.schema)

@@ -6,6 +6,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from gavel.llm.packing import choose_windows, pack_documents
@@ -105,6 +106,28 @@ def test_windows_cost_no_more_than_any_other_choice():
         assert cost == best[cuts[-1]] and windows[-1] == cuts[-1]
 
 
+def test_unpadded_windows_are_used_at_best():
+    rng = np.random.default_rng(8)
+    for _ in range(30):
+        cuts = np.cumsum(rng.integers(1, 7, 14))
+        price = rng.integers(0, 3, 14)
+        padding = lambda n: 0 if n in (4, 8) else 12 - n
+        best = {0: 0}
+        for at, p in zip(cuts.tolist(), price.tolist()):
+            best[at] = min(c + padding(at - s) + p for s, c in best.items() if at - s <= 12)
+        windows = choose_windows(cuts, price, 12, whole=(4, 8)).tolist()
+        cost = sum(padding(b - a) for a, b in zip([0, *windows], windows)) + sum(price[cuts.tolist().index(w)] for w in windows)
+        assert cost == best[cuts[-1]]
+
+
+def test_packed_sequences_have_little_padding_and_end_with_sentences(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").coalesce(1)
+    packed = pack_documents(docs, share_tokenizer(spark, BYTES), end_id=0)
+    sizes = [r[0] for r in packed.groupBy("sequence_id").agg(F.sum("length")).select(F.col("sum(length)")).collect()]
+    padding = sum(0 if n & (n - 1) == 0 else 1024 - n for n in sizes)
+    assert max(sizes) <= 1024 and padding < 0.02 * sum(sizes)
+
+
 def test_empty_tables(spark, tmp_path):
     empty = _docs(spark).where("doc_id < 0")
     assert count_tokens(empty, share_tokenizer(spark, WORDS), 5).count() == 0
