@@ -1,13 +1,18 @@
 """Removing lines that many documents repeat, with an index that grows batch by batch.
 
 The index is a set of runs of line hashes, sorted and written once. A new batch is
-anti-joined with the runs to find the lines it brings first, and adds its own run.
+merged with the runs to find the lines that none of them holds, and adds its own run.
 When a level holds ``FANOUT`` runs they are merged into one of the next level, so a
 line is rewritten once a level and a batch meets few runs, however long the history.
+
+All runs are dealt into the same buckets by hash and sorted within them, so Spark joins
+and merges them where they lie: only the lines of the new batch are shuffled.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +23,11 @@ FANOUT = 3
 # a large corpus comes in larger batches, not in more than this.
 BATCH_DOCS = 50_000
 MAX_BATCHES = 12
+# A line with more than this share of all (document, line) pairs is matched by a broadcast; there are at most
+# 10,000 of them, and no other line can fill a task.
+HOT_SHARE = 1e-4
+# Lets Spark rely on the order within buckets that are one file each, as those of runs are.
+_BUCKET_ORDER = "spark.sql.legacy.bucketedTableScan.outputOrdering"
 _HASH = ["h1", "h2"]
 
 
@@ -37,56 +47,80 @@ def text_lines(text: Column) -> Column:
 
 
 class LineIndex:
-    """Runs of (line hash, n_docs, keeper) below a folder of their own.
+    """Runs of (line hash, n_docs, keeper), which are the partitions of one bucketed table at ``folder``.
 
     ``n_docs`` counts the documents of the run's batches that hold the line.
     ``keeper`` is set where the line was new to the index: the largest document id
-    of the batch that brought it.
+    of the batch that brought it. Spark knows the buckets of catalog tables only, so the
+    table stands in the session's catalog until :meth:`close`, which leaves the files.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
-        self.levels: list[list[str]] = [[]]
+        self.table = f"line_index_{uuid.uuid4().hex}"
+        self.levels: list[list[int]] = [[]]
+        self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
         self._written = 0
+        spark.conf.set(_BUCKET_ORDER, "true")
 
-    def runs(self) -> DataFrame | None:
-        """All runs together; a line stands in as many rows as runs that hold it."""
-        paths = [p for level in self.levels for p in level]
-        return self.spark.read.parquet(*paths) if paths else None
+    def close(self) -> None:
+        """Take the table out of the catalog; what was read from it lazily can no longer run."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.table}")
 
-    def _write(self, level: int, run: DataFrame) -> None:
-        path = f"{self.folder}/level-{level}-run-{self._written}"
-        self._written += 1
-        run.repartitionByRange(*_HASH).sortWithinPartitions(*_HASH).write.parquet(path)
+    def runs(self) -> list[int]:
+        """The numbers of all runs; a line stands in each run that holds it, once."""
+        return [run for level in self.levels for run in level]
+
+    def _read(self, *runs: int) -> DataFrame:
+        """Runs in one scan. A union of scans would not do: Spark 4.1 may take its parts for aligned when they are not."""
+        return self.spark.table(self.table).where(F.col("run").isin(*runs)).select(*_HASH, "n_docs", "keeper")
+
+    def _write(self, level: int, rows: DataFrame) -> None:
+        rows = rows.repartition(self.buckets, *_HASH).withColumns({"level": F.lit(level), "run": F.lit(self._written)})
+        writer = rows.write.mode("append").partitionBy("level", "run").bucketBy(self.buckets, *_HASH).sortBy(*_HASH)
+        writer.option("path", self.folder).saveAsTable(self.table)
         while len(self.levels) <= level:
             self.levels.append([])
-        self.levels[level].append(path)
+        self.levels[level].append(self._written)
+        self._written += 1
+
+    def news(self, lines: DataFrame) -> DataFrame:
+        """The run of a new batch: its lines, with a keeper where no run holds the line."""
+        own = lines.groupBy(*_HASH).agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("keeper"))
+        known = []
+        for run in self.runs():
+            known.append(f"_in_{run}")
+            own = own.join(self._read(run).select(*_HASH, F.lit(True).alias(known[-1])), _HASH, "left")
+        if known:
+            own = own.withColumn("keeper", F.when(F.coalesce(*known).isNull(), F.col("keeper")))
+        return own.drop(*known)
 
     def add(self, lines: DataFrame) -> None:
         """Add a batch with one row of (doc_id, h1, h2) for each line of each document.
 
         A document must not spread over batches.
         """
-        own = lines.groupBy(*_HASH).agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("keeper"))
-        runs = self.runs()
-        if runs is not None:
-            known = runs.select(*_HASH)
-            again = own.join(known, _HASH, "left_semi").withColumn("keeper", F.lit(None).cast("long"))
-            own = own.join(known, _HASH, "left_anti").unionByName(again)
-        self._write(0, own)
+        self._write(0, self.news(lines))
         level = 0
         while len(self.levels[level]) >= FANOUT:
             merged, self.levels[level] = self.levels[level], []
-            self._write(level + 1, self._merge(self.spark.read.parquet(*merged)))
+            self._write(level + 1, self._merge(merged))
             level += 1
 
-    @staticmethod
-    def _merge(runs: DataFrame) -> DataFrame:
-        return runs.groupBy(*_HASH).agg(F.sum("n_docs").alias("n_docs"), F.max("keeper").alias("keeper"))
+    def _merge(self, runs: list[int]) -> DataFrame:
+        return self._read(*runs).groupBy(*_HASH).agg(F.sum("n_docs").alias("n_docs"), F.max("keeper").alias("keeper"))
 
     def repeated(self, min_docs: int) -> DataFrame:
-        """Hash and keeper of every line that at least ``min_docs`` documents hold."""
-        return self._merge(self.runs()).where(F.col("n_docs") >= min_docs).select(*_HASH, "keeper")
+        """Hash, keeper and number of documents of every line that at least ``min_docs`` documents hold."""
+        return self._merge(self.runs()).where(F.col("n_docs") >= min_docs)
+
+
+def _with_keepers(lines: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The rows of ``lines`` whose line is repeated, with its keeper; lines that very many documents hold fill no task."""
+    least = lines.select(F.count("*") * HOT_SHARE).scalar()
+    hot = F.broadcast(repeated.where(F.col("n_docs") > least))
+    others = lines.join(hot, _HASH, "left_anti").join(repeated.where(F.col("n_docs") <= least), _HASH)
+    return lines.join(hot, _HASH).unionByName(others)
 
 
 def drop_repeated_lines(
@@ -117,10 +151,14 @@ def drop_repeated_lines(
     schema = "doc_id long, h1 long, h2 long, batch int"
     lines = spark.read.schema(schema).parquet(f"{folder}/lines")
     index = LineIndex(spark, f"{folder}/index")
-    for i in reversed(range(batches)):
-        index.add(lines.where(F.col("batch") == i).select("doc_id", *_HASH).distinct())
+    try:
+        for i in reversed(range(batches)):
+            index.add(lines.where(F.col("batch") == i).select("doc_id", *_HASH).distinct())
+        index.repeated(min_docs).write.parquet(f"{folder}/repeated")
+    finally:
+        index.close()
     drops = (
-        lines.join(index.repeated(min_docs), _HASH)
+        _with_keepers(lines, spark.read.parquet(f"{folder}/repeated"))
         .where(F.col("doc_id") != F.col("keeper"))
         .groupBy("doc_id")
         .agg(F.collect_set(F.struct(*_HASH)).alias("_drops"))

@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from gavel.llm import fuse_filter, line_dedup, near_dedup, shingles
 from gavel.llm.components import connected_components
@@ -124,7 +125,45 @@ def test_repeated_lines(spark, tmp_path, batches):
 def test_later_batches_of_lines_meet_merged_runs(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(line_dedup, "BATCH_DOCS", len(TEXTS) // 4)
     drop_repeated_lines(_docs(spark), str(tmp_path / "x"))
-    assert {"level-1-run-3", "level-0-run-4"} <= {run.name for run in (tmp_path / "x" / "index").iterdir()}
+    assert (tmp_path / "x/index/level=1/run=3").is_dir() and (tmp_path / "x/index/level=0/run=4").is_dir()
+    assert not spark.catalog.listTables("default", "line_index_*")
+
+
+def test_later_batches_meet_runs_where_they_lie(spark, tmp_path, capsys):
+    lines = spark.range(900).selectExpr("id as doc_id", "id % 200 as h1", "id % 2 as h2")
+    index = line_dedup.LineIndex(spark, str(tmp_path / "index"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for low in (600, 300):
+            index.add(lines.where(f"doc_id >= {low} and doc_id < {low + 300}"))
+        index.news(lines.where("doc_id < 300")).explain()
+        joined = capsys.readouterr().out
+        index.repeated(2).explain()
+        merged = capsys.readouterr().out
+        index.add(lines.where("doc_id < 300"))
+        found = {tuple(r) for r in index.repeated(2).collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        index.close()
+    # One shuffle and one sort, both of the new batch; none to merge runs.
+    assert joined.count("SortMergeJoin") == 2 and joined.count("Exchange") == joined.count("Sort [") == 1
+    assert "Exchange" not in merged and "Bucketed: true" in merged
+    holders = {}
+    for i in range(900):
+        holders.setdefault((i % 200, i % 2), []).append(i)
+    assert found == {(*line, len(ids), max(ids)) for line, ids in holders.items() if len(ids) > 1}
+
+
+@pytest.mark.parametrize("share", [0, 0.01, 1])
+def test_lines_held_by_very_many_documents(spark, monkeypatch, share):
+    monkeypatch.setattr(line_dedup, "HOT_SHARE", share)
+    lines = spark.range(1000).selectExpr("id as doc_id", "if(id % 3 = 0, -1, id % 200) as h1", "0L as h2")
+    repeated = lines.groupBy("h1", "h2").agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("keeper")).where("n_docs >= 4")
+    got = {(r["doc_id"], r["h1"], r["keeper"]) for r in line_dedup._with_keepers(lines, repeated).collect()}
+    rows = [(i, -1 if i % 3 == 0 else i % 200) for i in range(1000)]
+    holders = {h: [i for i, g in rows if g == h] for _, h in rows}
+    assert got == {(i, h, max(holders[h])) for i, h in rows if len(holders[h]) >= 4}
 
 
 def test_components(spark):
