@@ -26,8 +26,6 @@ MAX_BATCHES = 12
 # A line with more than this share of all (document, line) pairs is matched by a broadcast; there are at most
 # 10,000 of them, and no other line can fill a task.
 HOT_SHARE = 1e-4
-# Lets Spark rely on the order within buckets that are one file each, as those of runs are.
-_BUCKET_ORDER = "spark.sql.legacy.bucketedTableScan.outputOrdering"
 _HASH = ["h1", "h2"]
 
 
@@ -61,7 +59,6 @@ class LineIndex:
         self.levels: list[list[int]] = [[]]
         self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
         self._written = 0
-        spark.conf.set(_BUCKET_ORDER, "true")
 
     def close(self) -> None:
         """Take the table out of the catalog; what was read from it lazily can no longer run."""
@@ -87,13 +84,12 @@ class LineIndex:
     def news(self, lines: DataFrame) -> DataFrame:
         """The run of a new batch: its lines, with a keeper where no run holds the line."""
         own = lines.groupBy(*_HASH).agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("keeper"))
-        known = []
-        for run in self.runs():
-            known.append(f"_in_{run}")
-            own = own.join(self._read(run).select(*_HASH, F.lit(True).alias(known[-1])), _HASH, "left")
-        if known:
-            own = own.withColumn("keeper", F.when(F.coalesce(*known).isNull(), F.col("keeper")))
-        return own.drop(*known)
+        if not self.runs():
+            return own
+        # Only the run that brought a line has its keeper, so every known line is met once, however many runs hold it.
+        known = self._read(*self.runs()).where(F.col("keeper").isNotNull()).select(*_HASH, F.lit(True).alias("_known"))
+        own = own.join(known, _HASH, "left")
+        return own.withColumn("keeper", F.when(F.col("_known").isNull(), F.col("keeper"))).drop("_known")
 
     def add(self, lines: DataFrame) -> None:
         """Add a batch with one row of (doc_id, h1, h2) for each line of each document.

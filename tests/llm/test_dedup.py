@@ -146,8 +146,8 @@ def test_later_batches_meet_runs_where_they_lie(spark, tmp_path, capsys):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
         index.close()
-    # One shuffle and one sort, both of the new batch; none to merge runs.
-    assert joined.count("SortMergeJoin") == 2 and joined.count("Exchange") == joined.count("Sort [") == 1
+    # Only the new batch is shuffled; runs are joined and merged in their buckets.
+    assert joined.count("SortMergeJoin") == joined.count("Exchange") == 1 and "Bucketed: true" in joined
     assert "Exchange" not in merged and "Bucketed: true" in merged
     holders = {}
     for i in range(900):
