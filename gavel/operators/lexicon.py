@@ -27,6 +27,8 @@ from gavel.operators.ordering import rank_within
 DEFAULT_MAX_TERMS = 20_000
 # Words that approximate counts follow at once; counts are high by at most 7e-6 of all words.
 TRACKED_WORDS = 350_000
+# Groups of tasks whose sketches are merged before the last step.
+SKETCH_GROUPS = 100
 
 
 class LexiconTooLarge(ValueError):
@@ -126,15 +128,22 @@ def approx_term_counts(clean: DataFrame, min_share: float = 1e-3) -> DataFrame:
     """Counts of the words that make up at least ``min_share`` of all words, from a sketch.
 
     Every task keeps one frequent-items sketch of bounded size and only sketches are
-    merged, so the long tail of rare words never crosses the network. A count is high by
+    merged, so the long tail of rare words never crosses the network. They are merged in
+    two steps, first within ``SKETCH_GROUPS`` groups of tasks, so that the last task
+    receives no more sketches than there are groups. A count is high by
     at most 7e-6 of all words, and exact while there are fewer than ``TRACKED_WORDS``
     different ones.
     """
-    tokens = clean.select(F.explode(title_tokens("ad_title")).alias("term"))
-    sketch = tokens.agg(
-        F.expr(f"approx_top_k(term, {TRACKED_WORDS}, {TRACKED_WORDS})").alias("words"), F.count("*").alias("n_tokens")
+    titles = clean.select("ad_title", (F.spark_partition_id() % SKETCH_GROUPS).alias("tasks"))
+    tokens = titles.select("tasks", F.explode(title_tokens("ad_title")).alias("term"))
+    sketches = tokens.groupBy("tasks").agg(
+        F.expr(f"approx_top_k_accumulate(term, {TRACKED_WORDS})").alias("sketch"), F.count("*").alias("n_tokens")
     )
-    words = sketch.select("n_tokens", F.inline("words"))
+    # Grouped by a constant, since Spark cannot combine the sketch of a task without rows.
+    merged = sketches.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {TRACKED_WORDS})").alias("sketch"), F.sum("n_tokens").alias("n_tokens")
+    )
+    words = merged.select("n_tokens", F.inline(F.expr(f"approx_top_k_estimate(sketch, {TRACKED_WORDS})")))
     return words.where(F.col("count") >= F.lit(min_share) * F.col("n_tokens")).select(
         F.col("item").alias("term"), F.col("count").alias("term_count")
     )

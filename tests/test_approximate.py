@@ -1,6 +1,7 @@
 """Approximate summaries stay within their stated error bounds of the exact answers."""
 
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -28,6 +29,18 @@ def test_term_counts_bounds(spark, clean):
         assert abs(count - exact[term]) <= total / 2000
 
 
+def test_word_sketches_merge_in_two_steps(spark, monkeypatch, capsys):
+    monkeypatch.setattr(lexicon, "SKETCH_GROUPS", 3)
+    titles = spark.range(0, 700, 1, 7).selectExpr("concat('lamp w', id % 50, ' w', id % 20) as ad_title")
+    exact = {tuple(r) for r in lexicon.term_counts(titles).collect()}
+    assert {tuple(r) for r in lexicon.approx_term_counts(titles, min_share=0.0).collect()} == exact
+    capsys.readouterr()
+    lexicon.approx_term_counts(titles, min_share=0.0).explain()
+    # From tasks to their groups, and from the groups to the last task.
+    assert [keys == "tasks" for keys in re.findall(r"Exchange hashpartitioning\((\w+)", capsys.readouterr().out)] == [False, True]
+    assert lexicon.approx_term_counts(titles.where("ad_title is null")).count() == 0
+
+
 def test_lexicon_band_of_doubt(spark, clean):
     n = clean.count()
     exact = {r.term: r.term_count for r in lexicon.term_counts(clean).collect()}
