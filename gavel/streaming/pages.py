@@ -14,6 +14,8 @@ state off the JVM heap.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,7 +42,7 @@ QUARANTINE = T.StructType(
 )
 
 GROUP_KEY = ["ad_title", "n_bids", "price"]
-# Micro-batches between two compactions of the cleaned table.
+# Micro-batches between two compactions of a table whose newer rows replace older ones.
 COMPACT_EVERY = 20
 
 
@@ -71,6 +73,27 @@ def _run(query_builder, checkpoint: str, available_now: bool = True):
     return query
 
 
+def _keep_current(sink: CommitLogTable, merge: Callable[[DataFrame], DataFrame], compact_every: int):
+    """Write micro-batches to ``sink``, and every ``compact_every`` of them store what ``merge`` makes of all rows."""
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        sink.write_batch(batch, batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            sink.compact(merge, batch_id)
+
+    return process
+
+
+def _largest_counts(*keys: str) -> Callable[[DataFrame], DataFrame]:
+    """The newest row of every key in a table of running counts: counts only grow, so it has the largest ones."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        counts = [c for c in rows.columns if c not in (*keys, "_batch")]
+        return rows.groupBy(*keys).agg(*[F.max(c).alias(c) for c in counts])
+
+    return merge
+
+
 # ---------------------------------------------------------------- ingestion
 
 
@@ -141,11 +164,7 @@ def clean_stream(
     sink = CommitLogTable(spark, table, CLEAN_STATE)
     updates = _first_of_groups(_prepared(stream))
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        sink.write_batch(batch, batch_id)
-        if (batch_id + 1) % compact_every == 0:
-            sink.compact(_first_of_groups, batch_id)
-
+    process = _keep_current(sink, _first_of_groups, compact_every)
     return _run(updates.writeStream.outputMode("update").foreachBatch(process), checkpoint, available_now)
 
 
@@ -160,9 +179,12 @@ def read_clean(spark: SparkSession, table: str) -> DataFrame:
 # ---------------------------------------------------------------- running word counts
 
 TERM_STATE = T.StructType([T.StructField("term", T.StringType()), T.StructField("term_count", T.LongType())])
+_current_terms = _largest_counts("term")
 
 
-def term_count_stream(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True):
+def term_count_stream(
+    stream: DataFrame, table: str, checkpoint: str, available_now: bool = True, compact_every: int = COMPACT_EVERY
+):
     """Running occurrences of each title word over deduplicated listings.
 
     Streaming dedup on the listing group lets a repeated listing through
@@ -178,15 +200,12 @@ def term_count_stream(stream: DataFrame, table: str, checkpoint: str, available_
         .agg(F.count(F.lit(1)).alias("term_count"))
     )
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        sink.write_batch(batch, batch_id)
-
+    process = _keep_current(sink, _current_terms, compact_every)
     return _run(counts.writeStream.outputMode("update").foreachBatch(process), checkpoint, available_now)
 
 
 def read_term_counts(spark: SparkSession, table: str) -> DataFrame:
-    rows = CommitLogTable(spark, table, TERM_STATE).read()
-    return rows.groupBy("term").agg(F.max("term_count").alias("term_count"))
+    return _current_terms(CommitLogTable(spark, table, TERM_STATE).read())
 
 
 # ---------------------------------------------------------------- page-level counts over time
@@ -217,9 +236,12 @@ HOURLY_STATE = T.StructType(
         T.StructField("n_listings", T.LongType()),
     ]
 )
+_current_hours = _largest_counts("window_start")
 
 
-def hourly_quality_stream(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True):
+def hourly_quality_stream(
+    stream: DataFrame, table: str, checkpoint: str, available_now: bool = True, compact_every: int = COMPACT_EVERY
+):
     """Per UTC hour of fetch time: pages, unreadable pages, misaligned pages, listings."""
     spark = stream.sparkSession
     sink = CommitLogTable(spark, table, HOURLY_STATE)
@@ -235,18 +257,13 @@ def hourly_quality_stream(stream: DataFrame, table: str, checkpoint: str, availa
         .select(F.col("w.start").alias("window_start"), "n_pages", "n_null_html", "n_misaligned", "n_listings")
     )
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        sink.write_batch(batch, batch_id)
-
+    process = _keep_current(sink, _current_hours, compact_every)
     return _run(hourly.writeStream.outputMode("update").foreachBatch(process), checkpoint, available_now)
 
 
 def read_hourly_quality(spark: SparkSession, table: str) -> DataFrame:
     """The newest value of every hour (all counts only grow)."""
-    rows = CommitLogTable(spark, table, HOURLY_STATE).read()
-    return rows.groupBy("window_start").agg(
-        *[F.max(c).alias(c) for c in ("n_pages", "n_null_html", "n_misaligned", "n_listings")]
-    )
+    return _current_hours(CommitLogTable(spark, table, HOURLY_STATE).read())
 
 
 DAILY_STATE = T.StructType(
@@ -258,9 +275,12 @@ DAILY_STATE = T.StructType(
         T.StructField("n_sold", T.LongType()),
     ]
 )
+_current_days = _largest_counts("day", "search_term")
 
 
-def daily_sales_stream(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True):
+def daily_sales_stream(
+    stream: DataFrame, table: str, checkpoint: str, available_now: bool = True, compact_every: int = COMPACT_EVERY
+):
     """Per UTC fetch day and search term: pages with listings, listings, sold listings."""
     spark = stream.sparkSession
     sink = CommitLogTable(spark, table, DAILY_STATE)
@@ -275,17 +295,12 @@ def daily_sales_stream(stream: DataFrame, table: str, checkpoint: str, available
         )
     )
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        sink.write_batch(batch, batch_id)
-
+    process = _keep_current(sink, _current_days, compact_every)
     return _run(daily.writeStream.outputMode("update").foreachBatch(process), checkpoint, available_now)
 
 
 def read_daily_sales(spark: SparkSession, table: str) -> DataFrame:
-    rows = CommitLogTable(spark, table, DAILY_STATE).read()
-    return rows.groupBy("day", "search_term").agg(
-        *[F.max(c).alias(c) for c in ("n_pages", "n_listings", "n_sold")]
-    )
+    return _current_days(CommitLogTable(spark, table, DAILY_STATE).read())
 
 
 # ---------------------------------------------------------------- scoring

@@ -128,6 +128,24 @@ def test_cleaned_table_is_compacted_and_goes_on(spark, small_dir, arrival):
     assert canonical(streaming.read_clean(spark, table).collect()) == canonical(want.collect())
 
 
+def test_count_tables_are_compacted_and_go_on(spark, small_dir, arrival):
+    root, src, _ = arrival
+    jobs = {
+        "terms": (streaming.term_count_stream, streaming.TERM_STATE, streaming.read_term_counts, preparation.TERM_COUNTS_SQL),
+        "hours": (streaming.hourly_quality_stream, streaming.HOURLY_STATE, streaming.read_hourly_quality, streams.PAGE_QUALITY_HOURLY_SQL),
+        "days": (streaming.daily_sales_stream, streaming.DAILY_STATE, streaming.read_daily_sales, streams.DAILY_SALE_COUNTS_SQL),
+    }
+    for part in (1, 2, 3):
+        _deliver(root, src, part)
+        for name, (run, *_) in jobs.items():
+            run(_stream(spark, src), os.path.join(root, f"few-{name}"), os.path.join(root, f"ck-few-{name}"), compact_every=2)
+    for name, (_, state, read, sql) in jobs.items():
+        table = os.path.join(root, f"few-{name}")
+        rows = streaming.CommitLogTable(spark, table, state).read()
+        assert {r["_batch"] for r in rows.select("_batch").distinct().collect()} == {1, 2}
+        assert_same(read(spark, table), small_dir, sql)
+
+
 def test_clean_and_word_count_streams_match_batch(spark, small_dir, arrival):
     root, src, _ = arrival
     for part in (1, 2, 3):
