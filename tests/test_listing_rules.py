@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from gavel import schemas
+from gavel.functions.text import extract_bids, whole_bids
 from gavel.operators import clean, features, lexicon, parse
 
 WHEN = dt.datetime(2026, 3, 1, 12, 0, 0)
@@ -56,6 +57,17 @@ def test_null_markup_is_quarantined_and_empty_page_is_aligned(spark):
     assert parse.parse_listings(pages, on_mismatch="skip").count() == 0
 
 
+def test_bid_counts_of_any_length_and_place(spark):
+    # Made-up page ends: a long number, a line break before the mark, a count without a mark at the end.
+    long = "1234567890" * 5
+    html = f"{long} bids 1,024 bids 7\n bids 5 bid6 bid bid x{long},{long} bidders 12"
+    pages = pages_df(spark, [(1, "t", 1, html), (2, "t", 1, "3"), (3, "t", 1, None)])
+    found = {r.page_id: r.b for r in pages.select("page_id", extract_bids("html").alias("b")).collect()}
+    assert found == {1: [long, "024", "5", "6", long], 2: [], 3: None}
+    whole = pages_df(spark, [(1, "t", 1, "1,024 bids 1,,234 bids 9,111,222,333,444,555,666 bids ,8 bids 9")])
+    assert whole.select(whole_bids("html")).first()[0] == [1024, 234, 9111222333444555666, 8]
+
+
 def test_price_and_bid_patterns(spark):
     html = (
         "<b>$</b>1,250.00 <b>$</b>0.99 <b>$</b>x "
