@@ -16,7 +16,7 @@ from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
+from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
@@ -168,10 +168,36 @@ def spread(df: DataFrame, concurrent_fits: int = 1) -> DataFrame:
     return df
 
 
+def fit_classifier(rows: DataFrame, concurrent_fits: int = 1, **params):
+    """Fit the classifier on ``features`` (vector) and ``label``, one row per listing.
+
+    Listings alike in both always share a leaf, so each such group becomes one row
+    weighted by its size. The trees are those of the single listings, and a fit's time
+    follows the distinct rows, which grow more slowly than the table. The least
+    number of listings per leaf is then a least weight. A fit that draws a
+    subsample for every tree keeps the single listings.
+    """
+    learner = classifier(**params)
+    if learner.getSubsamplingRate() < 1:
+        return learner.fit(spread(rows, concurrent_fits))
+    groups = rows.groupBy(vector_to_array("features").alias("features"), "label").agg(F.count("*").alias("weight"))
+    weighted = groups.select(array_to_vector("features").alias("features"), "label", F.col("weight").cast("double"))
+    weighted = weighted.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n = weighted.agg(F.sum("weight")).first()[0] or 0
+        least = learner.getMinInstancesPerNode()
+        if n >= 2 * least:
+            # Half a listing less, so that rounding cannot refuse a leaf of exactly the least size.
+            share = max(learner.getMinWeightFractionPerNode(), (least - 0.5) / n)
+            learner.setMinInstancesPerNode(1).setMinWeightFractionPerNode(share)
+        return learner.setWeightCol("weight").fit(spread(weighted, concurrent_fits))
+    finally:
+        weighted.unpersist()
+
+
 def train_classifier(features: DataFrame, **params):
     """Fit the classifier on assembled rows (``features`` array<double>, ``label``)."""
-    data = features.withColumn("features", array_to_vector("features"))
-    return classifier(**params).fit(data)
+    return fit_classifier(features.withColumn("features", array_to_vector("features")), **params)
 
 
 def fit_sale_model(
@@ -182,8 +208,9 @@ def fit_sale_model(
     ``concurrent_fits`` tells how many fits share the cluster at once, which
     decides how widely this one spreads its rows.
     """
-    pipeline = Pipeline(stages=[TitleVectorizer(tfMin=tf_min, tfMax=tf_max), classifier(**params)])
-    return pipeline.fit(spread(labelled(clean), concurrent_fits))
+    vectorizer = TitleVectorizer(tfMin=tf_min, tfMax=tf_max).fit(clean)
+    rows = vectorizer.transform(labelled(clean)).select("features", "label")
+    return PipelineModel([vectorizer, fit_classifier(rows, concurrent_fits, **params)])
 
 
 def bundle_lexicon(model: PipelineModel) -> list[str]:
@@ -322,8 +349,10 @@ def fit_on_folds(
     trees by any MLlib classifier that outputs a ``probability`` column.
     """
     def fit(i: int):
-        learner = estimator.copy() if estimator is not None else classifier(**params)
-        return learner.fit(folded.where(F.col(fold_col) != i))
+        others = folded.where(F.col(fold_col) != i)
+        if estimator is not None:
+            return estimator.copy().fit(others)
+        return fit_classifier(others.select("features", "label"), min(parallelism, k), **params)
 
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, k))) as pool:
         return list(pool.map(fit, range(k)))

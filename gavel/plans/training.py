@@ -340,7 +340,7 @@ def boosting_learning_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     folded = ev.stratified_folds(clean, k=ROC_FOLDS)
     vectorizer = M.TitleVectorizer(tfMin=TRAIN_BAND[0], tfMax=TRAIN_BAND[1]).fit(clean)
     data = vectorizer.transform(M.labelled(folded)).select("fold", "label", "features")
-    gbt = M.classifier().fit(M.spread(data.where(F.col("fold") != 0)))
+    gbt = M.fit_classifier(data.where(F.col("fold") != 0).select("features", "label"))
     return M.learning_curve(gbt, data.where(F.col("fold") == 0))
 
 

@@ -71,6 +71,19 @@ def test_out_of_fold_scores_score_each_row_once(spark, clean, fitted):
     assert all(0.5 < a <= 1.0 for a in aucs)
 
 
+def test_a_fit_reads_listings_alike_once_and_gives_the_same_trees(spark, clean, monkeypatch):
+    rows = M.TitleVectorizer(tfMin=0.04, tfMax=0.8).fit(clean).transform(M.labelled(clean)).select("features", "label")
+    copies = rows.unionByName(rows).unionByName(rows)
+    read = []
+    monkeypatch.setattr(M, "spread", lambda df, fits=1: read.append(df.count()) or df.coalesce(1))
+    grouped = M.fit_classifier(copies, maxIter=3)
+    assert read == [rows.distinct().count()]
+    single = M.classifier(maxIter=3).fit(copies.coalesce(1))
+    assert grouped.trees[0].toDebugString.split("\n")[1:] == single.trees[0].toDebugString.split("\n")[1:]
+    few = rows.limit(19)
+    assert M.fit_classifier(few, maxIter=1).trees[0].numNodes == 1
+
+
 def test_equal_title_and_price_score_alike(spark, fitted):
     rows = spark.createDataFrame(
         [(1, "Vintage lamp", 40), (2, "Vintage lamp", 40), (3, "vintage lamp", 40)],
