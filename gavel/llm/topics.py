@@ -1,7 +1,9 @@
 """Topics learnt from the texts themselves.
 
-A sample of the texts gives marker words: frequent ones that many texts lack. Texts with
-similar markers form the topics, found by k-means. The markers and the centres are a few
+The texts give marker words: frequent ones that many texts lack. Texts with similar
+markers form the topics, found by k-means. Both steps read every whole text; texts with
+the same markers are one weighted point, so k-means has at most 2 to the power of
+``N_MARKERS`` points however many texts there are. The markers and the centres are a few
 hundred numbers, so any text gets its topic from expressions inside the plan.
 """
 
@@ -16,10 +18,9 @@ from pyspark.sql import functions as F
 
 N_TOPICS = 6
 N_MARKERS = 16
-# Topics are learnt from about this many texts, drawn by a hash, and from none longer than this many bytes.
-SAMPLED_TEXTS = 5_000
-SAMPLED_BYTES = 100_000
-# A marker stands in at most this share of the sampled texts.
+# Longer texts are split into words in pieces of about this many characters.
+PIECE = 1 << 16
+# A marker stands in at most this share of the texts.
 MOST_TEXTS = 0.5
 
 
@@ -56,18 +57,28 @@ class Topics:
         return F.get(F.transform(F.array(self.flags(text)), best), F.lit(0))
 
 
+def distinct_words(text: str = "text") -> Column:
+    """The different words of a text, split at spaces. A long text is taken in pieces, cut after a space."""
+    whole = F.col(text)
+    pieces = F.regexp_extract_all(whole, F.lit(f"(?s).{{1,{PIECE}}}+[^ ]*+"), 0)
+    collected = F.aggregate(
+        pieces, F.array().cast("array<string>"), lambda words, piece: F.array_union(words, F.split(piece, " "))
+    )
+    return F.when(F.octet_length(whole) <= PIECE, F.array_distinct(F.split(whole, " "))).otherwise(collected)
+
+
 def learn_topics(docs: DataFrame, n_topics: int = N_TOPICS, seed: int = 1) -> Topics:
     """Fit topics to ``text``. Without a word that some texts have and others lack there is one topic, 0."""
-    n = docs.count()
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(1 << 30)
-    some = docs.select("text").where((draw < SAMPLED_TEXTS / max(1, n)) & (F.octet_length("text") <= SAMPLED_BYTES))
-    words = some.select(F.explode(F.array_distinct(F.split("text", " "))).alias("word"))
-    frequent = words.where(F.col("word").rlike(r"^\p{Ll}+$")).groupBy("word").count()
-    frequent = frequent.where(F.col("count") <= MOST_TEXTS * some.count()).orderBy(F.desc("count"), "word")
+    n = docs.where(F.col("text").isNotNull()).count()
+    words = docs.select(F.explode(distinct_words()).alias("word"))
+    frequent = words.groupBy("word").count().where(F.col("word").rlike(r"^\p{Ll}+$"))
+    frequent = frequent.where(F.col("count") <= MOST_TEXTS * n).orderBy(F.desc("count"), "word")
     markers = [r["word"] for r in frequent.limit(N_MARKERS).collect()]
     if not markers:
         return Topics([], [])
-    flagged = some.select(array_to_vector(Topics(markers, []).flags()).alias("features")).coalesce(4).cache()
-    model = KMeans(k=n_topics, seed=seed, maxIter=10).fit(flagged)
-    flagged.unpersist()
+    flags = docs.where(F.col("text").isNotNull()).select(Topics(markers, []).flags().alias("flags"))
+    points = flags.groupBy("flags").agg(F.count("*").cast("double").alias("texts")).orderBy("flags")
+    points = points.select(array_to_vector("flags").alias("features"), "texts").coalesce(1).cache()
+    model = KMeans(k=n_topics, seed=seed, maxIter=10, weightCol="texts").fit(points)
+    points.unpersist()
     return Topics(markers, [c.tolist() for c in model.clusterCenters()])

@@ -10,7 +10,7 @@ from gavel.llm import language, vector_search
 from gavel.llm.language import fit_languages, held_out, identify_languages
 from gavel.llm.mixing import sample_to_targets, with_topic_and_tokens
 from gavel.llm.queries import MIX_KEEP, MIX_POWERS
-from gavel.llm.topics import learn_topics
+from gavel.llm.topics import distinct_words, learn_topics
 from gavel.llm.url_rules import judge_urls
 from gavel.llm.vector_search import top_matches
 
@@ -98,6 +98,16 @@ def test_topics_follow_the_words(spark):
     assert distance.argmin(axis=1).tolist() == [found[i] for i in range(62)]
 
 
+def test_topics_are_learnt_from_long_texts_too(spark):
+    # Made up for the test: texts of 240,000 bytes, in which one word stands only at the end.
+    rows = [(i, "and then " * 26_000 + ("soup", "boat")[i % 2] * 1_500 + " " + ("stir ", "sail ")[i % 2]) for i in range(6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = docs.where("doc_id = 0").select(distinct_words()).first()[0]
+    assert set(found) == {"", "and", "then", "soup" * 1_500, "stir"} and len(found) == 5
+    topics = learn_topics(docs, n_topics=2)
+    assert {"stir", "sail"} <= set(topics.markers) and "then" not in topics.markers
+
+
 def test_a_tiny_source_hardly_changes_the_share_kept(spark):
     docs = _mix(spark, 3000)
     stray = spark.createDataFrame([(10**6, "one", "stray", "l", 9)], docs.schema)
