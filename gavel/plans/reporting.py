@@ -94,7 +94,8 @@ FROM clean GROUP BY search_term
 
 def term_sale_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per lexicon word: listings whose title contains it and their sale share."""
-    clean = cleaned_once(spark, tables_dir)
+    ensure_checkpoint_dir(spark)
+    clean = cleaned(spark, tables_dir).select("ad_title", "sold_ind").checkpoint(eager=True)
     lex = select_lexicon(clean, *TRAIN_BAND).checkpoint(eager=True)
     return reports.term_sale_rates(clean, lex)
 

@@ -68,6 +68,16 @@ def test_bid_counts_of_any_length_and_place(spark):
     assert whole.select(whole_bids("html")).first()[0] == [1024, 234, 9111222333444555666, 8]
 
 
+def test_bid_counts_and_lots_take_one_search_of_the_page(spark):
+    html = "alt='a' /lot/x /lot/12 /lot/3 1 bid $</b>1 alt='b' al /lots/4 2 bids $</b>2 alt='/lot/5' /lot/007 3 bids $</b>3"
+    listings = parse.whole_listings(pages_df(spark, [(1, "t", 1, html)]))
+    assert [r.lot_id for r in listings.orderBy("pos").collect()] == [12, None, 7]
+    # Cutting the page into pieces copies its markup, once more for every listing.
+    for parsed in (listings, parse.parse_listings(pages_df(spark, [(1, "t", 1, html)]), on_mismatch="skip")):
+        plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+        assert "split(" not in plan and "[^a]*+" not in plan
+
+
 def test_price_and_bid_patterns(spark):
     html = (
         "<b>$</b>1,250.00 <b>$</b>0.99 <b>$</b>x "
