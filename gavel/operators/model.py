@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavel.functions.text import normalize_title
+from gavel.operators.boosting import fit_boosted_trees
 from gavel.operators.features import feature_array
 from gavel.operators.lexicon import DEFAULT_MAX_TERMS, collect_lexicon, select_lexicon
 
@@ -168,31 +169,30 @@ def spread(df: DataFrame, concurrent_fits: int = 1) -> DataFrame:
     return df
 
 
+def _grows_together(learner: GBTClassifier) -> bool:
+    """Whether :func:`fit_boosted_trees` knows these settings."""
+    plain = learner.getSubsamplingRate() == 1 and learner.getFeatureSubsetStrategy() in ("all", "1.0")
+    return plain and learner.getMinInfoGain() == 0 and learner.getMinWeightFractionPerNode() == 0
+
+
 def fit_classifier(rows: DataFrame, concurrent_fits: int = 1, **params):
     """Fit the classifier on ``features`` (vector) and ``label``, one row per listing.
 
     Listings alike in both always share a leaf, so each such group becomes one row
     weighted by its size. The trees are those of the single listings, and a fit's time
-    follows the distinct rows, which grow more slowly than the table. The least
-    number of listings per leaf is then a least weight. A fit that draws a
-    subsample for every tree keeps the single listings.
+    follows the distinct rows, which grow more slowly than the table. Settings that
+    :func:`fit_boosted_trees` does not know, such as a subsample for every tree, are
+    left to MLlib and the single listings.
     """
     learner = classifier(**params)
-    if learner.getSubsamplingRate() < 1:
+    if not _grows_together(learner):
         return learner.fit(spread(rows, concurrent_fits))
-    groups = rows.groupBy(vector_to_array("features").alias("features"), "label").agg(F.count("*").alias("weight"))
-    weighted = groups.select(array_to_vector("features").alias("features"), "label", F.col("weight").cast("double"))
-    weighted = weighted.persist(StorageLevel.MEMORY_AND_DISK)
+    groups = rows.groupBy(vector_to_array("features").alias("features"), "label").agg(F.array(F.count("*")).alias("weights"))
+    groups = groups.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        n = weighted.agg(F.sum("weight")).first()[0] or 0
-        least = learner.getMinInstancesPerNode()
-        if n >= 2 * least:
-            # Half a listing less, so that rounding cannot refuse a leaf of exactly the least size.
-            share = max(learner.getMinWeightFractionPerNode(), (least - 0.5) / n)
-            learner.setMinInstancesPerNode(1).setMinWeightFractionPerNode(share)
-        return learner.setWeightCol("weight").fit(spread(weighted, concurrent_fits))
+        return fit_boosted_trees(spread(groups, concurrent_fits), learner)[0]
     finally:
-        weighted.unpersist()
+        groups.unpersist()
 
 
 def train_classifier(features: DataFrame, **params):
@@ -343,11 +343,21 @@ def fit_on_folds(
 ) -> list:
     """Fit one classifier per fold on the rows of the other folds.
 
-    ``folded`` holds ``features`` (vector), ``label`` and ``fold_col``. Fits
-    are independent distributed jobs; a small pool submits several at once so
-    that short boosting stages overlap. ``estimator`` replaces the boosted
-    trees by any MLlib classifier that outputs a ``probability`` column.
+    ``folded`` holds ``features`` (vector), ``label`` and ``fold_col``. The boosted
+    trees of all folds grow together, each level of all of them in one Spark job.
+    ``estimator`` replaces them by any MLlib classifier that outputs a ``probability``
+    column; its fits are independent jobs, of which a small pool submits several at once.
     """
+    learner = classifier(**params)
+    if estimator is None and _grows_together(learner):
+        others = F.array(*[F.count_if(F.col(fold_col) != i) for i in range(k)])
+        groups = folded.groupBy(vector_to_array("features").alias("features"), "label").agg(others.alias("weights"))
+        groups = groups.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return fit_boosted_trees(groups, learner, k)
+        finally:
+            groups.unpersist()
+
     def fit(i: int):
         others = folded.where(F.col(fold_col) != i)
         if estimator is not None:

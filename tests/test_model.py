@@ -84,6 +84,25 @@ def test_a_fit_reads_listings_alike_once_and_gives_the_same_trees(spark, clean,
     assert M.fit_classifier(few, maxIter=1).trees[0].numNodes == 1
 
 
+def test_folds_grow_together_into_the_trees_of_single_fits(spark, clean, fitted):
+    folded = ev.stratified_folds(clean, k=4)
+    data = M.TitleVectorizerModel(lexicon=M.bundle_lexicon(fitted)).transform(M.labelled(folded)).select("fold", "label", "features").cache()
+
+    def newest_job():
+        spark.range(1).collect()
+        return max(spark.sparkContext.statusTracker().getJobIdsForGroup())
+
+    begun = newest_job()
+    M.fit_on_folds(data, 4, maxIter=1)
+    between = newest_job()
+    models = M.fit_on_folds(data, 4, maxIter=5)
+    # Four more trees of five levels for each of the four folds: a job per level, not per level and fold.
+    assert (newest_job() - between) - (between - begun) < 2 * 4 * 5
+    single = M.classifier(maxIter=1).fit(data.where("fold != 2").coalesce(1))
+    assert models[2].trees[0].toDebugString.split("\n")[1:] == single.trees[0].toDebugString.split("\n")[1:]
+    assert [len(m.trees) for m in models] == [5] * 4 and models[0].treeWeights == [1.0] + [0.1] * 4
+
+
 def test_equal_title_and_price_score_alike(spark, fitted):
     rows = spark.createDataFrame(
         [(1, "Vintage lamp", 40), (2, "Vintage lamp", 40), (3, "vintage lamp", 40)],
