@@ -103,6 +103,17 @@ def test_folds_grow_together_into_the_trees_of_single_fits(spark, clean, fitted)
     assert [len(m.trees) for m in models] == [5] * 4 and models[0].treeWeights == [1.0] + [0.1] * 4
 
 
+def test_a_model_splits_only_on_the_words_it_knows(spark, clean, fitted):
+    words = M.bundle_lexicon(fitted)
+    features = lambda terms: M.TitleVectorizerModel(lexicon=terms).transform(M.labelled(clean)).select("features", "label")
+    rows = features(words).select(M.vector_to_array("features").alias("features"), "label", F.array(F.lit(1), F.lit(1)).alias("weights"))
+    known = list(range(1, len(words), 3))
+    every, some = M.fit_boosted_trees(rows, M.classifier(maxIter=1), 2, [list(range(len(words))), known])
+    alone = M.classifier(maxIter=1).fit(features([words[i] for i in known]).coalesce(1))
+    assert (every.numFeatures, some.numFeatures) == (len(words) + 1, len(known) + 1)
+    assert some.trees[0].toDebugString.split("\n")[1:] == alone.trees[0].toDebugString.split("\n")[1:]
+
+
 def test_equal_title_and_price_score_alike(spark, fitted):
     rows = spark.createDataFrame(
         [(1, "Vintage lamp", 40), (2, "Vintage lamp", 40), (3, "vintage lamp", 40)],
