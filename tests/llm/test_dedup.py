@@ -174,6 +174,20 @@ def test_components(spark):
     assert got == {i: 100 for i in range(100, 161)} | {i: 7 for i in [*range(7, 60), 200]}
 
 
+def test_few_links_stay_in_few_partitions(spark):
+    settings = {"spark.sql.shuffle.partitions": "150", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = connected_components(spark.createDataFrame([(i, i + 1) for i in range(20)], "a long, b long"))
+        assert found.rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism
+        assert {tuple(r) for r in found.collect()} == {(i, 0) for i in range(21)}
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_rows_without_id_and_repeated_rows(spark, tmp_path):
     text = "the same seven words in every row"
     docs = spark.createDataFrame([(None, text), (None, "other"), (4, text), (4, text), (2, text)], "doc_id long, text string")
