@@ -5,11 +5,14 @@ of the operators, and the registered jobs keep the train mode's 150 trees.
 """
 
 import os
+import pickle
 import uuid
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from gavel.operators import boosting
 from gavel.operators import evaluate as ev
 from gavel.operators import model as M
 from gavel.plans.common import cleaned
@@ -175,3 +178,16 @@ def test_holdout_evaluation_counts_each_side(spark, small_dir):
     row = M.holdout_evaluation(model, train, test).collect()[0]
     assert (row.n_train, row.n_test, row.n_test_sold) == (train.count(), test.count(), test.where("sold_ind").count())
     assert 0.0 <= row.test_auc <= 1.0
+
+
+def test_views_of_many_models_stay_small():
+    n, bins = 5000, 128
+    rng = np.random.default_rng(5)
+    flags = np.packbits(rng.random((n, 24)) < 0.3, axis=1).T
+    side = boosting._Side(rng.integers(0, bins, n), flags, np.where(rng.random(n) < 0.5, 1, -1).astype(np.int8), np.full(n, 3), bins)
+    # The root splits by flag 9, its left child by price, its right child not at all.
+    levels = [(np.array([10]), np.array([bins])), (np.array([0, -1]), np.array([40, bins]))]
+    held = flags[1] & 64 > 0
+    assert side.nodes(levels).tolist() == np.where(held, 2, side.codes > 40).tolist()
+    side.add_tree(levels, np.array([0.1, 0.2, 0.3, 0.4]))
+    assert len(pickle.dumps(side, protocol=5)) < 16 * n
